@@ -26,9 +26,9 @@ TURNOVER_TYPE = T.DecimalType(28, 2)
 def decode_order(value: Column) -> Column:
     """Struct ``(valid, order_id, province_id, price)`` decoded from a message value."""
     parsed = F.try_parse_json(value.cast("string"))
-    oid_type = F.schema_of_variant(F.try_variant_get(parsed, "$.orderId"))
-    pid_type = F.schema_of_variant(F.try_variant_get(parsed, "$.provinceId"))
-    price_type = F.schema_of_variant(F.try_variant_get(parsed, "$.price"))
+    oid_type = F.schema_of_variant(F.try_variant_get(parsed, "$.orderId", "variant"))
+    pid_type = F.schema_of_variant(F.try_variant_get(parsed, "$.provinceId", "variant"))
+    price_type = F.schema_of_variant(F.try_variant_get(parsed, "$.price", "variant"))
     order_id = F.try_variant_get(parsed, "$.orderId", "string")
     province_id = F.try_variant_get(parsed, "$.provinceId", "int")
     price = F.try_variant_get(parsed, "$.price", PRICE_TYPE)

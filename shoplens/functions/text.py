@@ -34,7 +34,7 @@ def pad_code(code: Column) -> Column:
 
 def format_amount(amount: Column) -> Column:
     """'1,234.5' style text of a number: grouped, at most three decimals, half-even."""
-    return F.format_number(amount, AMOUNT_PATTERN)
+    return F.call_function("format_number", amount, F.lit(AMOUNT_PATTERN))
 
 
 def normalized_keyword(text: Column) -> Column:
