@@ -28,9 +28,10 @@ def hour_bucket_text(text: Column) -> Column:
     fewer than two pieces the bucket is '', otherwise it is the first piece,
     '_' and the second piece up to its first ':'. NULL stays NULL.
     """
-    pieces = F.split(F.rtrim(text), " ")
+    trimmed = F.rtrim(text)
+    pieces = F.split(trimmed, " ")
     return (F.when(text.isNull(), F.lit(None).cast("string"))
-            .when(F.size(pieces) < 2, F.lit(""))
+            .when((trimmed == "") | (F.size(pieces) < 2), F.lit(""))
             .otherwise(F.concat(F.get(pieces, 0), F.lit("_"),
                                 F.substring_index(F.get(pieces, 1), ":", 1))))
 

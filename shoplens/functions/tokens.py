@@ -29,8 +29,10 @@ WHITE_SPACE_RUN = r"(?U)\s+"
 
 def line_tokens(value: Column) -> Column:
     """Array of tokens of a line split at single spaces (NULL line -> NULL)."""
+    trimmed = F.rtrim(value)
     return (F.when(value == "", F.array(F.lit("")))
-            .otherwise(F.split(F.rtrim(value), " ")))
+            .when(trimmed == "", F.array().cast("array<string>"))
+            .otherwise(F.split(trimmed, " ")))
 
 
 @F.pandas_udf(T.StringType())
