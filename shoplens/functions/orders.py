@@ -22,28 +22,43 @@ ORDER_SCHEMA = T.StructType([
 PRICE_TYPE = "decimal(18,2)"
 TURNOVER_TYPE = T.DecimalType(28, 2)
 
+# JSON text that parses and starts with '{' (after white space) is an object.
+OBJECT_START = r"^[ \t\r\n]*\{"
 
-def decode_order(value: Column) -> Column:
-    """Struct ``(valid, order_id, province_id, price)`` decoded from a message value."""
-    parsed = F.try_parse_json(value.cast("string"))
-    oid_type = F.schema_of_variant(F.try_variant_get(parsed, "$.orderId", "variant"))
-    pid_type = F.schema_of_variant(F.try_variant_get(parsed, "$.provinceId", "variant"))
-    price_type = F.schema_of_variant(F.try_variant_get(parsed, "$.price", "variant"))
+
+def _json_type(parsed: Column, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+
+
+def order_fields(text: Column, parsed: Column) -> Column:
+    """Struct ``(valid, order_id, province_id, price)`` from message text and its VARIANT.
+
+    ``parsed`` must be a single evaluation of ``try_parse_json(text)`` (for
+    example a lambda variable), since every field reads it.
+    """
+    price_type = _json_type(parsed, "$.price")
+    is_number = ((price_type == "BIGINT") | price_type.startswith("DECIMAL")
+                 | (price_type == "DOUBLE") | (price_type == "FLOAT"))
     order_id = F.try_variant_get(parsed, "$.orderId", "string")
     province_id = F.try_variant_get(parsed, "$.provinceId", "int")
     price = F.try_variant_get(parsed, "$.price", PRICE_TYPE)
-    is_number = ((price_type == "BIGINT") | price_type.startswith("DECIMAL")
-                 | (price_type == "DOUBLE") | (price_type == "FLOAT"))
-    valid = (parsed.isNotNull()
-             & F.schema_of_variant(parsed).startswith("OBJECT")
-             & (oid_type == "STRING") & order_id.isNotNull()
-             & (pid_type == "BIGINT") & province_id.isNotNull()
+    valid = (parsed.isNotNull() & text.rlike(OBJECT_START)
+             & (_json_type(parsed, "$.orderId") == "STRING") & order_id.isNotNull()
+             & (_json_type(parsed, "$.provinceId") == "BIGINT") & province_id.isNotNull()
              & is_number & price.isNotNull())
-    valid = F.coalesce(valid, F.lit(False))
-    return F.struct(valid.alias("valid"),
-                    F.when(valid, order_id).alias("order_id"),
-                    F.when(valid, province_id).alias("province_id"),
-                    F.when(valid, price).alias("price"))
+    return F.struct(F.coalesce(valid, F.lit(False)).alias("valid"), order_id.alias("order_id"),
+                    province_id.alias("province_id"), price.alias("price"))
+
+
+def decoded_order(value: Column) -> Column:
+    """``order_fields`` of a message value, parsing the JSON exactly once.
+
+    The parse is bound to a lambda variable, so the several field checks
+    reuse one VARIANT rather than each re-parsing the text.
+    """
+    text = value.cast("string")
+    return F.get(F.transform(F.array(F.struct(text.alias("t"), F.try_parse_json(text).alias("j"))),
+                             lambda s: order_fields(s["t"], s["j"])), 0)
 
 
 def encode_order(order_id: Column, province_id: Column, price: Column) -> Column:

@@ -46,6 +46,16 @@ def normalized_text(value: Column) -> Column:
     return F.lower(nfc(value))
 
 
+def white_space_pieces(value: Column) -> Column:
+    """Pieces of a line between runs of white space (may include '' at the edges)."""
+    return F.split(value, WHITE_SPACE_RUN)
+
+
+def normalized_piece(piece: Column) -> Column:
+    """A white-space-free piece in NFC, lower case, edge punctuation removed (may be '')."""
+    return F.regexp_replace(normalized_text(piece), EDGE_PUNCTUATION, "")
+
+
 def normalized_words(value: Column) -> Column:
     """Array of normalised words of a line (NULL line -> NULL)."""
     pieces = F.split(normalized_text(value), WHITE_SPACE_RUN)

@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.orders import TURNOVER_TYPE, decode_order
+from shoplens.functions.orders import TURNOVER_TYPE, order_fields
 
 
 def with_order(messages: DataFrame) -> DataFrame:
-    """Messages plus a decoded ``order`` struct (valid, order_id, province_id, price)."""
-    return messages.withColumn("order", decode_order(F.col("value")))
+    """Messages plus a decoded ``order`` struct (valid, order_id, province_id, price).
+
+    The struct is produced by a generator (``inline`` of a one-element
+    array), which Catalyst does not inline into later filters, so each
+    message's JSON is parsed once however many fields are read.
+    """
+    cols = [F.col(c) for c in messages.columns]
+    text = F.col("value").cast("string")
+    parsed = messages.select(*cols, text.alias("_text"), F.try_parse_json(text).alias("_json"))
+    order = order_fields(F.col("_text"), F.col("_json")).alias("order")
+    return parsed.select(*cols, F.inline(F.array(F.struct(order))))
 
 
 def valid_orders(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -29,17 +29,26 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("actions")))
 
 
-def daily_unique_users_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Per log date, distinct users estimated with a HyperLogLog++ sketch."""
-    return (_actions(spark, root).groupBy("date")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users")))
+def approx_distinct(column: str, lg_k: int = 14):
+    """Distinct non-NULL values estimated with a mergeable HLL sketch.
+
+    2^14 buckets give a relative standard error of about 0.8%, so estimates
+    stay within 5% of the exact count; the sketch is merged across tasks, so
+    a group holding a large share of rows is summarised on the map side.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
 
+def daily_unique_users_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per log date, distinct users estimated with an HLL sketch."""
+    return _actions(spark, root).groupBy("date").agg(approx_distinct("user_id").alias("users"))
 
-def category_unique_users_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Per clicked category, distinct clicking users estimated with HyperLogLog++."""
+
+def category_unique_users_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per clicked category, distinct clicking users estimated with an HLL sketch."""
     clicks = _actions(spark, root).where(F.col("user_id").isNotNull() & is_click())
     return (clicks.groupBy(F.col("click_category_id").alias("category_id"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users")))
+            .agg(approx_distinct("user_id").alias("users")))
 
 
 def first_seen_users(spark: SparkSession, root: str) -> DataFrame:
@@ -108,10 +117,17 @@ def top_users_by_actions(spark: SparkSession, root: str, k: int = 20) -> DataFra
 
 
 def search_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Searches per keyword with case, padding, inner spacing and Unicode form ignored."""
-    kw = _actions(spark, root).select(normalized_keyword(F.col("search_keyword")).alias("keyword"))
+    """Searches per keyword with case, padding, inner spacing and Unicode form ignored.
+
+    Raw keywords are counted first (a partial aggregate in the JVM); only the
+    distinct raw keywords then pass through Unicode normalisation, which is
+    the one step that runs in Python, before counts are merged per keyword.
+    """
+    raw = (_actions(spark, root).where(F.col("search_keyword").isNotNull())
+           .groupBy("search_keyword").agg(F.count(F.lit(1)).alias("n")))
+    kw = raw.select(normalized_keyword(F.col("search_keyword")).alias("keyword"), "n")
     kept = kw.where(F.col("keyword").isNotNull() & ~F.col("keyword").isin("", "null"))
-    return kept.groupBy("keyword").agg(F.count(F.lit(1)).alias("searches"))
+    return kept.groupBy("keyword").agg(F.sum("n").cast("bigint").alias("searches"))
 
 
 def duplicate_user_profiles(spark: SparkSession, root: str) -> DataFrame:

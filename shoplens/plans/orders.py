@@ -22,7 +22,7 @@ from shoplens.sources.tables import read_table
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "order_messages")
+    return read_table(spark, root, "order_messages", spread_rows=True)
 
 
 def decoded_orders(spark: SparkSession, root: str, output: str | None = None,

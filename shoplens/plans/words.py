@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.ranking import top_k
-from shoplens.operators.words import drop_stop_words, normalized_tokens, stop_list, tokens, word_count
+from shoplens.functions.tokens import normalized_piece, white_space_pieces
+from shoplens.operators.words import (drop_stop_words, small_enough_to_broadcast, stop_list, tokens,
+                                      word_count)
 from shoplens.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, root: str, channel: str | None = None) -> DataFrame:
-    lines = read_table(spark, root, "text_lines")
+    lines = read_table(spark, root, "text_lines", spread_rows=True)
     if channel:
         lines = lines.where(F.col("channel") == channel)
     return lines.select("value")
@@ -29,25 +31,40 @@ def top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 
 def normalized_word_count(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of normalised words of both feeds, normalised stop words removed."""
-    words = normalized_tokens(_lines(spark, root).where(F.col("value").isNotNull()))
+    """Counts of normalised words of both feeds, normalised stop words removed.
+
+    Lines are split at white space and the raw pieces counted in the JVM
+    first; only distinct pieces go through Unicode normalisation (the one
+    Python step), and their counts are then merged per normalised word.
+    """
+    lines = _lines(spark, root).where(F.col("value").isNotNull())
+    raw = word_count(lines.select(F.explode(white_space_pieces(F.col("value"))).alias("word")))
+    normal = (raw.select(normalized_piece(F.col("word")).alias("word"), F.col("count"))
+              .where(F.col("word") != ""))
     stop = _stop(spark, root, normalize=True).where(F.col("word") != "")
-    return word_count(drop_stop_words(words, stop))
+    return (drop_stop_words(normal, stop).groupBy("word")
+            .agg(F.sum("count").cast("bigint").alias("count")))
 
 
 def stop_word_hits(spark: SparkSession, root: str, channel: str = "socket") -> DataFrame:
     """Per distinct stop word, the tokens of the feed exactly equal to it (0 if none)."""
     stop = _stop(spark, root)
-    hits = (tokens(_lines(spark, root, channel)).join(F.broadcast(stop), "word", "left_semi")
+    small = small_enough_to_broadcast(stop)
+    hits = (tokens(_lines(spark, root, channel)).join(F.broadcast(stop) if small else stop, "word", "left_semi")
             .groupBy("word").agg(F.count(F.lit(1)).alias("hits")))
     return (stop.join(hits, "word", "left")
             .select("word", F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits")))
 
 
-def distinct_words_approx(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """Distinct tokens of both feeds, estimated with HyperLogLog++ in one pass."""
+def distinct_words_approx(spark: SparkSession, root: str, lg_k: int = 16) -> DataFrame:
+    """Distinct tokens of both feeds, estimated in one pass with a mergeable HLL sketch.
+
+    With 2^16 buckets the relative standard error is about 0.4%, so the
+    estimate stays well within 3% of the exact count.
+    """
+    sketch = F.hll_sketch_agg("word", lg_k)
     return (tokens(_lines(spark, root))
-            .agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_words")))
 
 
 def frequent_words_approx(spark: SparkSession, root: str, report_share: float = 0.0015,

@@ -83,13 +83,35 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from folder ``root`` with its declared schema."""
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all task slots when it arrives in fewer splits.
+
+    A large table is read in many more splits than there are cores, and this
+    is a no-op; a small one stored as a single Parquet row group would
+    otherwise be processed by one task. Column pruning and filters still
+    reach the scan below the round-robin exchange.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Read table ``name`` from folder ``root`` with its declared schema.
+
+    With ``spread_rows`` a table read in fewer splits than task slots is
+    spread over all of them (see ``spread``); jobs with heavy per-row work
+    (JSON decoding, tokenising long lines) ask for it.
+    """
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread(df) if spread_rows else df
 
 
 def register_tables(spark: SparkSession, root: str, names: list[str]) -> None:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.ids import id_list, ids_valid
-from shoplens.functions.orders import decode_order, encode_order
+from shoplens.functions.orders import decoded_order, encode_order
 from shoplens.functions.records import pack_fields, unpack_long, update_field
 from shoplens.functions.text import (format_amount, is_empty, is_not_empty, normalized_keyword,
                                      pad_code, trim_list_commas)
@@ -134,7 +134,7 @@ def test_decode_order_checks_json_types(spark):
         '{"orderId":"a","provinceId":99999999999,"price":1}',
     ]
     df = spark.createDataFrame([(None if v is None else v.encode(),) for v in values], "v binary")
-    got = [tuple(r[0]) for r in df.select(decode_order(F.col("v"))).collect()]
+    got = [tuple(r[0]) for r in df.select(decoded_order(F.col("v"))).collect()]
     assert got[0] == (True, "a", 1, decimal.Decimal("100.50"))
     assert got[1] == (True, "b", 3, decimal.Decimal("2.00"))
     assert all(not g[0] and g[1:] == (None, None, None) for g in got[2:])
@@ -143,5 +143,5 @@ def test_decode_order_checks_json_types(spark):
 def test_encode_order_round_trips(spark):
     df = spark.createDataFrame([("a", 1, decimal.Decimal("100.50"))], "o string, p int, x decimal(18,2)")
     text = df.select(encode_order(F.col("o"), F.col("p"), F.col("x"))).first()[0]
-    back = spark.createDataFrame([(text.encode(),)], "v binary").select(decode_order(F.col("v"))).first()[0]
+    back = spark.createDataFrame([(text.encode(),)], "v binary").select(decoded_order(F.col("v"))).first()[0]
     assert tuple(back) == (True, "a", 1, decimal.Decimal("100.50"))
