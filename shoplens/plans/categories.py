@@ -170,3 +170,28 @@ def table_preview(spark: SparkSession, root: str, table: str = "visit_actions",
     """Up to ``n`` rows of a catalog table (registered over ``root``)."""
     register_tables(spark, root, [table])
     return spark.table(table).limit(n)
+
+
+def top_sessions_per_top_category(spark: SparkSession, root: str, start: str = COHORT_START,
+                                  end: str = COHORT_END, min_age: int = MIN_AGE,
+                                  max_age: int = MAX_AGE, k_categories: int = 10,
+                                  k_sessions: int = 10) -> DataFrame:
+    """For each of the cohort's leading categories, the sessions that clicked it most.
+
+    The leading categories are at most ``k_categories`` rows, so they are
+    broadcast; clicks are totalled per (session, user, category) before any
+    join, and weighted by the user's matching profiles like the ranking.
+    """
+    actions, users = _tables(spark, root)
+    kept = in_date_range(actions, start, end).where(F.col("user_id").isNotNull())
+    mult = profile_multiplicity(users, min_age, max_age)
+    leaders = (top_k(cohort_item_counts(kept, mult, id_name="category_id"), k_categories, "category_id")
+               .select(F.col("rank").alias("category_rank"), "category_id"))
+    clicks = (kept.where(F.col("click_category_id").isNotNull() & (F.col("click_category_id") != 0))
+              .groupBy("session_id", "user_id", F.col("click_category_id").alias("category_id"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    joined = clicks.join(F.broadcast(leaders), "category_id").join(mult, "user_id")
+    per_session = (joined.groupBy("category_rank", "category_id", "session_id")
+                   .agg(F.sum(F.col("n") * F.col("profiles")).cast("bigint").alias("clicks")))
+    return top_k_per_group(per_session, ["category_rank", "category_id"], k_sessions, "session_id",
+                           metrics=("clicks",))

@@ -23,6 +23,7 @@ JOBS = {
     "category_conversion_rates": categories.category_conversion_rates,
     "category_co_orders": categories.category_co_orders,
     "packed_category_metrics": categories.packed_category_metrics,
+    "top_sessions_per_top_category": categories.top_sessions_per_top_category,
     "normalize_times": columns.normalize_times,
     "filter_by_time": columns.filter_by_time,
     "elapsed_seconds": columns.elapsed_seconds,
