@@ -24,7 +24,7 @@ from shoplens.functions.orders import TURNOVER_TYPE
 from shoplens.functions.text import format_amount
 from shoplens.operators.orders import with_order
 from shoplens.sources.sinks import hash_sink, print_report
-from shoplens.sources.streams import read_table_stream
+from shoplens.sources.streams import read_table_stream, read_topics
 from shoplens.streaming.runner import StreamRun, await_all, start_foreach_batch
 
 HASH_NAME = "order:turnover:province"
@@ -172,3 +172,48 @@ def turnover_per_second(spark: SparkSession, root: str) -> DataFrame:
     """Orders and turnover per province in each one-second interval of message time."""
     w = windowed_turnover(spark, root, "1 second")
     return w.select(F.col("window_start").alias("second"), "province_id", "orders", "turnover")
+
+
+def start_turnover_service(spark: SparkSession, servers: str, run: StreamRun, topic: str = "orders",
+                           client_factory=None, starting_offsets: str = "latest",
+                           interval: str = "1 second"):
+    """Service: running province turnover from a Kafka order topic, every second."""
+    messages = read_topics(spark, servers, topic, starting_offsets)
+    return start_province_turnover(messages, run, interval=interval, client_factory=client_factory)
+
+
+FIRST_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()),
+                             T.StructField("first", T.StructType([
+                                 T.StructField("timestamp", T.TimestampType()),
+                                 T.StructField("partition", T.IntegerType()),
+                                 T.StructField("offset", T.LongType()),
+                                 T.StructField("province_id", T.IntegerType()),
+                                 T.StructField("price", T.DecimalType(18, 2))]))])
+
+
+def start_deduplicated_turnover(messages: DataFrame, run: StreamRun, interval: str | None = "1 second"):
+    """Stream job: the first delivery of each order id, kept as per-batch partial minima.
+
+    Each batch writes, per order id, its earliest (timestamp, partition,
+    offset) message; the first delivery overall is the minimum over batches,
+    so redeliveries in later batches, late or not, are never counted twice.
+    """
+    firsts = run.table("firsts")
+
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        orders = batch.where(F.col("order.valid")).select(
+            "timestamp", "partition", "offset", F.col("order.order_id").alias("order_id"),
+            F.col("order.province_id").alias("province_id"), F.col("order.price").alias("price"))
+        pick = F.min(F.struct("timestamp", "partition", "offset", "province_id", "price"))
+        firsts.write(orders.groupBy("order_id").agg(pick.alias("first")), batch_id)
+
+    return start_foreach_batch(with_order(messages), keep_first, run.checkpoint("firsts"), interval=interval)
+
+
+def deduplicated_turnover(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Orders and turnover per province of a deduplicating run, each order id once."""
+    rows = run.table("firsts").all(spark, FIRST_SCHEMA)
+    first = rows.groupBy("order_id").agg(F.min("first").alias("first"))
+    return (first.groupBy(F.col("first.province_id").alias("province_id"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum("first.price").cast(TURNOVER_TYPE).alias("turnover")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.words import drop_stop_words, small_enough_to_broadcast, stop_list, tokens
-from shoplens.sources.streams import read_table_stream
+from shoplens.sources.streams import message_values, read_socket, read_table_stream, read_topics
 from shoplens.sources.tables import read_table
 from shoplens.streaming.runner import StreamRun, await_all, start_foreach_batch
 
@@ -132,3 +132,20 @@ def daily_word_count(spark: SparkSession, root: str, run: StreamRun | None = Non
     stop = stop_list(read_table(spark, root, "stop_words"))
     await_all([start_daily_word_count(_channel_lines(spark, root, None), stop, run, interval=None)])
     return run.table("days").summed(spark, DAY_SCHEMA, ["day", "word"], {"count": "bigint"})
+
+
+def start_topic_word_count(spark: SparkSession, servers: str, topics: str | list[str], run: StreamRun,
+                           starting_offsets: str = "latest", interval: str = "1 second"):
+    """Service: running counts over a Kafka text topic (newest offset first, 1 s batches)."""
+    lines = message_values(read_topics(spark, servers, topics, starting_offsets))
+    return start_running_word_count(lines, run, interval=interval)
+
+
+def start_socket_word_count(spark: SparkSession, host: str, port: int, run: StreamRun,
+                            stop: DataFrame | None = None, interval: str = "5 seconds"):
+    """Service: running counts over a TCP text feed, optionally without stop-list tokens.
+
+    A socket cannot be replayed, so after a restart the counts resume from
+    the checkpointed state but lines sent while the job was down are lost.
+    """
+    return start_running_word_count(read_socket(spark, host, port), run, stop=stop, interval=interval)

@@ -136,3 +136,15 @@ def test_table_preview_rows_come_from_the_table(spark):
 def test_run_date_stamp(spark):
     got = columns.run_date_stamp(spark, data_dir("odd"))
     assert {r.run_date for r in got.collect()} == {"2017-10-29"}
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_streamed_deduplicated_turnover_equals_batch(spark, tables):
+    from shoplens.sources.streams import read_table_stream
+    from shoplens.streaming.runner import StreamRun, await_all
+    root = data_dir(tables)
+    run = StreamRun.fresh(spark, "dedup-test")
+    await_all([turnover.start_deduplicated_turnover(read_table_stream(spark, root, "order_messages"), run,
+                                                    interval=None)])
+    got = bag(turnover.deduplicated_turnover(spark, run).collect())
+    assert got == bag(orders.province_turnover_deduplicated(spark, root).collect())

@@ -145,3 +145,21 @@ def test_streaming_cohort_counts_weight_duplicate_profiles(spark, scratch):
                                        {"click_count": "bigint", "order_count": "bigint",
                                         "pay_count": "bigint"})
     assert bag(got.collect()) == bag([(7, 1, 0, 0), (6, 2, 0, 0), (9, 0, 2, 0), (0, 0, 0, 2)])
+
+
+def test_deduplicated_turnover_counts_each_order_once_across_restarts(spark, scratch):
+    from shoplens.streaming.turnover import deduplicated_turnover, start_deduplicated_turnover
+    landing, run = f"{scratch}/in", StreamRun(f"{scratch}/run")
+
+    def consume():
+        stream = read_files_stream(spark, landing, ORDER_MESSAGES)
+        await_all([start_deduplicated_turnover(stream, run, interval=None)])
+        return {r.province_id: (r.orders, r.turnover) for r in deduplicated_turnover(spark, run).collect()}
+
+    land(spark, landing, [order("a", 1, 100.5, 5), order("b", 1, 100.5, 6)], ORDER_MESSAGES)
+    assert consume() == {1: (2, decimal.Decimal("201.00"))}
+    # A redelivery of "a" (later offset) and an earlier-stamped copy of "b" moved to province 2.
+    land(spark, landing, [order("a", 1, 100.5, 7), order("b", 2, 100.5, 1), order("c", 3, 1.0, 8)],
+         ORDER_MESSAGES)
+    assert consume() == {1: (1, decimal.Decimal("100.50")), 2: (1, decimal.Decimal("100.50")),
+                         3: (1, decimal.Decimal("1.00"))}
