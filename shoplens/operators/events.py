@@ -1,10 +1,10 @@
 """Expanding action rows into click, order and payment events and counting them.
 
 A row gives a click for its clicked id unless NULL or 0, an order for each id
-of its ordered-id list and a payment for each id of its paid-id list (see
-``shoplens.functions.ids``). The three kinds are produced in one array and
-expanded with a single ``inline``, so the table is scanned once however many
-kinds are counted.
+of its ordered-id list and a payment for each id of its paid-id list (tokens
+trimmed, empty ones skipped, repeats kept, a non-integer failing the job). All
+three kinds come out of one expansion, so the table is scanned once however
+many kinds are counted.
 """
 
 from __future__ import annotations
@@ -12,30 +12,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.ids import id_list
+from shoplens.functions.ids import INTEGER_TEXT
 
 CLICK, ORDER, PAY = 0, 1, 2
 
 CATEGORY_COLUMNS = ("click_category_id", "order_category_ids", "pay_category_ids")
 PRODUCT_COLUMNS = ("click_product_id", "order_product_ids", "pay_product_ids")
 
-EVENT_TYPE = "array<struct<item_id:bigint,kind:int>>"
-
-
-def event_array(click: Column, orders: Column, pays: Column) -> Column:
-    """``array<struct<item_id, kind>>`` of a row's click, order and payment events."""
-    def tagged(ids: Column, kind: int) -> Column:
-        return F.transform(ids, lambda x: F.struct(x.alias("item_id"), F.lit(kind).alias("kind")))
-    clicked = F.when(click.isNotNull() & (click != 0),
-                     F.array(F.struct(click.alias("item_id"), F.lit(CLICK).alias("kind"))))
-    clicked = F.coalesce(clicked, F.array().cast(EVENT_TYPE))
-    return F.concat(clicked, tagged(id_list(orders), ORDER), tagged(id_list(pays), PAY))
-
 
 def action_events(actions: DataFrame, keep: list[str], columns=CATEGORY_COLUMNS) -> DataFrame:
-    """One row per event: the ``keep`` columns plus ``item_id`` and ``kind``."""
+    """One row per event: the ``keep`` columns plus ``item_id`` and ``kind``.
+
+    Each action first becomes three rows (clicked id as text, ordered-id list,
+    paid-id list; the position is the kind), each of which is split at commas
+    and exploded. Both steps are plain generators, so the whole expansion,
+    trimming and integer check run inside one generated JVM stage.
+    """
     click, orders, pays = (F.col(c) for c in columns)
-    return actions.select(*keep, F.inline(event_array(click, orders, pays)))
+    clicked = F.when(click.isNotNull() & (click != 0), click.cast("string"))
+    lists = actions.select(*keep, F.posexplode(F.array(clicked, orders.cast("string"), pays.cast("string")))
+                           .alias("kind", "ids"))
+    pieces = lists.select(*keep, "kind", F.explode(F.split("ids", ",")).alias("piece"))
+    tokens = pieces.select(*keep, "kind", F.trim("piece").alias("token")).where(F.col("token") != "")
+    item = F.when(F.col("token").rlike(INTEGER_TEXT), F.col("token").cast("bigint")).otherwise(
+        F.raise_error(F.concat(F.lit("not an integer id: "), F.col("token"))).cast("bigint"))
+    return tokens.select(*keep, item.alias("item_id"), F.col("kind").cast("int").alias("kind"))
 
 
 def count_events(events: DataFrame, keys: list[str], weight: Column | None = None,

@@ -6,7 +6,7 @@ per day, per city, per age band, rank products, or report conversion rates
 and co-ordered pairs over the whole log.
 
 Plan shape (category_metrics): scan the action columns with the date filter
-pushed into Parquet -> expand events with one ``inline`` -> partial aggregate
+pushed into Parquet -> expand events with two generators -> partial aggregate
 per (user, category) -> shuffle partial counts -> join to one row per user with
 its number of matching profiles (broadcast when the profile side is small,
 sort-merge otherwise) -> weighted aggregate per category (tiny shuffle).

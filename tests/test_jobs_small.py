@@ -64,3 +64,17 @@ def test_per_group_counts_keep_groups_apart(spark, cohort_tables):
     got = {(r.date, r.category_id): r.click_count for r in per_day.collect() if r.click_count}
     assert got == {("2017-10-15", 7): 1, ("2017-10-18", 7): 1, ("2017-10-17", 6): 2,
                    ("2017-10-14", 7): 1, ("2017-10-19", 7): 1}
+
+
+def test_non_integer_list_token_fails_the_job(spark):
+    from shoplens.operators.events import action_events
+    bad = spark.createDataFrame([action("2017-10-16", 1, None, "1,x")], VISIT_ACTIONS)
+    with pytest.raises(Exception):
+        action_events(bad, ["user_id"]).collect()
+
+
+def test_events_trim_skip_empties_and_keep_repeats(spark):
+    from shoplens.operators.events import action_events
+    rows = spark.createDataFrame([action("2017-10-16", 1, 0, " 1, ,1,", ",2 ")], VISIT_ACTIONS)
+    got = sorted((r.item_id, r.kind) for r in action_events(rows, []).collect())
+    assert got == [(1, 1), (1, 1), (2, 2)]
