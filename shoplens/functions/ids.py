@@ -1,4 +1,9 @@
-"""Comma-separated id lists, as the action log stores ordered and paid ids."""
+"""Comma-separated id lists, as the action log stores ordered and paid ids.
+
+A list is well formed when every comma-separated token, with surrounding
+spaces trimmed, is empty or an integer ('1,2,', ',1, 2', '' and NULL are well
+formed; '1,x' is not). The check is a single regular expression.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +12,15 @@ from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
+# Every token is spaces, optionally around one integer.
+_TOKEN = r" *(?:[+-]?[0-9]+ *)?"
+WELL_FORMED_LIST = rf"^{_TOKEN}(?:,{_TOKEN})*$"
+
+
+def ids_valid(ids: Column) -> Column:
+    """True if every token of the list is empty or an integer after trimming (NULL is valid)."""
+    return F.coalesce(ids.rlike(WELL_FORMED_LIST), F.lit(True))
+
 
 def id_tokens(ids: Column) -> Column:
     """Trimmed, non-empty comma-separated tokens; NULL or '' gives []."""
@@ -14,21 +28,12 @@ def id_tokens(ids: Column) -> Column:
     return F.coalesce(F.filter(tokens, lambda t: t != ""), F.array().cast("array<string>"))
 
 
-def id_list(ids: Column, strict: bool = True) -> Column:
-    """The ids of a comma-separated list as ``array<bigint>``, in order, repeats kept.
+def id_list(ids: Column) -> Column:
+    """The ids of a list as ``array<bigint>``, in order, repeats kept; NULL or '' gives [].
 
-    Spaces around ids and empty tokens (``1,,2``, a leading or trailing comma)
-    are skipped. With ``strict`` a token that is not an integer fails the job
-    rather than being dropped silently; otherwise it becomes NULL.
+    A token that is not an integer fails the job rather than losing ids.
     """
     def to_long(t: Column) -> Column:
-        if strict:
-            return F.when(t.rlike(INTEGER_TEXT), t.cast("bigint")).otherwise(
-                F.raise_error(F.concat(F.lit("not an integer id: "), t)).cast("bigint"))
-        return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
+        return F.when(t.rlike(INTEGER_TEXT), t.cast("bigint")).otherwise(
+            F.raise_error(F.concat(F.lit("not an integer id: "), t)).cast("bigint"))
     return F.transform(id_tokens(ids), to_long)
-
-
-def ids_valid(ids: Column) -> Column:
-    """True if every token of the list is empty or an integer after trimming."""
-    return F.forall(id_tokens(ids), lambda t: t.rlike(INTEGER_TEXT) & t.try_cast("bigint").isNotNull())

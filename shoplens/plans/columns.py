@@ -141,7 +141,7 @@ def cleaned_visit_actions(spark: SparkSession, root: str, output: str | None = N
 
     Returns the written clean table.
     """
-    clean, bad = clean_actions(_actions(spark, root))
+    clean, bad = clean_actions(read_table(spark, root, "visit_actions", spread_rows=True))
     base = run_dir(spark, "cleaned_visit_actions")
     output = output or f"{base}/clean"
     quarantine = quarantine or f"{base}/quarantine"

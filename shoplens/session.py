@@ -27,14 +27,31 @@ DEFAULT_CONF = {
 }
 
 
+# Streaming state kept in RocksDB on executors' local disks, with changelog
+# checkpoints to the shared folder: suits large key sets (vocabularies,
+# categories x windows) that should not live on the JVM heap.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "shoplens",
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a SparkSession with the settings the jobs expect."""
+                  conf: dict[str, str] | None = None,
+                  large_state: bool | None = None) -> SparkSession:
+    """Create (or reuse) a SparkSession with the settings the jobs expect.
+
+    ``large_state`` selects the RocksDB state store for streaming jobs; by
+    default it is on for cluster masters and off for local ones.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if large_state if large_state is not None else not (master or "").startswith("local"):
+        settings.update(LARGE_STATE_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})

@@ -40,8 +40,8 @@ def test_normalized_keyword(spark):
 
 
 def test_id_list_skips_empties_and_spaces_and_keeps_repeats(spark):
-    got = one_col(spark, ["7,8,8", "9,", ",1,,2", "1, 2", "", None, "0"], id_list)
-    assert got == [[7, 8, 8], [9], [1, 2], [1, 2], [], [], [0]]
+    got = one_col(spark, ["7,8,8", "9,", ",1,,2", "1, 2", "", None, "0", " , ", "+3, -4 ,"], id_list)
+    assert got == [[7, 8, 8], [9], [1, 2], [1, 2], [], [], [0], [], [3, -4]]
 
 
 def test_id_list_fails_on_non_integer(spark):
@@ -51,7 +51,8 @@ def test_id_list_fails_on_non_integer(spark):
 
 
 def test_ids_valid(spark):
-    assert one_col(spark, ["1, 2,", "1,x", None, ""], ids_valid) == [True, False, True, True]
+    got = one_col(spark, ["1, 2,", "1,x", None, "", "1 2", "1,\t2", ",,", "x"], ids_valid)
+    assert got == [True, False, True, True, False, False, True, False]
 
 
 def test_parse_time_is_strict(spark):
