@@ -21,8 +21,8 @@ from shoplens.sources.sinks import print_report, write_topic
 from shoplens.sources.tables import read_table
 
 
-def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "order_messages", spread_rows=True)
+def _messages(spark: SparkSession, root: str, spread_rows: bool = True) -> DataFrame:
+    return read_table(spark, root, "order_messages", spread_rows=spread_rows)
 
 
 def decoded_orders(spark: SparkSession, root: str, output: str | None = None,
@@ -87,7 +87,9 @@ def province_turnover_deduplicated(spark: SparkSession, root: str) -> DataFrame:
 
 def late_order_messages(spark: SparkSession, root: str, threshold_seconds: int = 60) -> DataFrame:
     """Messages whose timestamp lags more than ``threshold_seconds`` behind earlier ones."""
-    lagged = partition_lag(_messages(spark, root))
+    # The lag is computed after a shuffle by (partition, block) anyway, so the
+    # input is not spread first.
+    lagged = partition_lag(_messages(spark, root, spread_rows=False))
     return lagged.where(F.col("lag_seconds") > threshold_seconds)
 
 
