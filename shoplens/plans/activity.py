@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.text import normalized_keyword
 from shoplens.functions.times import HOUR_FORMAT, parse_time
-from shoplens.operators.sessions import banded_histogram, has_list, is_click, session_stats
+from shoplens.operators.sessions import (banded_histogram, consecutive_pairs, has_list, is_click,
+                                        session_stats)
 from shoplens.operators.ranking import top_k
 from shoplens.sources.tables import read_table
 
@@ -168,3 +169,21 @@ def session_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
              .agg(F.timestamp_diff("SECOND", F.min(t), F.max(t)).alias("seconds"))
              .where(F.col("seconds").isNotNull()))
     return banded_histogram(spark, spans, "seconds", DURATION_BANDS)
+
+
+def page_jump_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per page pair A -> B: how often a session's next action after A was on B.
+
+    Actions are ordered by parsed action time (then page) within a session;
+    rows whose time does not parse are left out. ``rate`` is the jumps from A
+    to B over all views of A.
+    """
+    actions = _actions(spark, root).select(
+        "session_id", "page_id", parse_time(F.col("action_time")).alias("t")).where(F.col("t").isNotNull())
+    pairs = consecutive_pairs(actions, "session_id", "t", "page_id", "page_id")
+    jumps = (pairs.groupBy(F.col("prev_value").alias("from_page"), F.col("page_id").alias("to_page"))
+             .agg(F.count(F.lit(1)).alias("jumps")))
+    views = actions.groupBy(F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("from_views"))
+    return (jumps.join(views, "from_page")
+            .select("from_page", "to_page", "jumps", "from_views",
+                    (F.col("jumps") / F.col("from_views")).cast("double").alias("rate")))
