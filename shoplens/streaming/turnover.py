@@ -29,14 +29,13 @@ from shoplens.streaming.runner import StreamRun, await_all, start_foreach_batch
 
 HASH_NAME = "order:turnover:province"
 
-TOTALS_SCHEMA = T.StructType([T.StructField("province_id", T.IntegerType()),
-                              T.StructField("turnover", TURNOVER_TYPE)])
-SERVED_SCHEMA = T.StructType([T.StructField("field", T.StringType()),
-                              T.StructField("value", T.StringType())])
-REPORT_SCHEMA = T.StructType([T.StructField("batch_time", T.StringType()),
-                              T.StructField("province_id", T.IntegerType()),
-                              T.StructField("turnover", TURNOVER_TYPE),
-                              T.StructField("line", T.StringType())])
+# One row per province and batch: the total, its served hash value and its
+# printed report line, written once per batch.
+SNAPSHOT_SCHEMA = T.StructType([T.StructField("batch_time", T.StringType()),
+                                T.StructField("province_id", T.IntegerType()),
+                                T.StructField("turnover", TURNOVER_TYPE),
+                                T.StructField("value", T.StringType()),
+                                T.StructField("line", T.StringType())])
 QUARANTINE_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()),
                                   T.StructField("offset", T.LongType()),
                                   T.StructField("value", T.StringType())])
@@ -56,9 +55,10 @@ def served_pairs(totals: DataFrame) -> DataFrame:
 
 
 def report_lines(totals: DataFrame) -> DataFrame:
-    return totals.select("province_id", "turnover",
-                         F.concat(F.col("province_id").cast("string"), F.lit("--->"),
-                                  format_amount(F.col("turnover"))).alias("line"))
+    """Totals with their served value and ``province--->total`` report line."""
+    value = format_amount(F.col("turnover"))
+    return totals.select("province_id", "turnover", value.alias("value"),
+                         F.concat(F.col("province_id").cast("string"), F.lit("--->"), value).alias("line"))
 
 
 def start_province_turnover(messages: DataFrame, run: StreamRun, interval: str | None = "1 second",
@@ -67,9 +67,9 @@ def start_province_turnover(messages: DataFrame, run: StreamRun, interval: str |
 
     ``messages`` is a stream with the topic message columns (a Kafka source
     or landed files). ``client_factory`` makes hash clients on executors;
-    without it the served pairs are only kept in the ``served`` table.
+    without it the served values are only kept in the ``snapshots`` table.
     """
-    snapshots, served, reports = run.table("totals"), run.table("served"), run.table("reports")
+    snapshots = run.table("snapshots")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch_time = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
@@ -78,9 +78,7 @@ def start_province_turnover(messages: DataFrame, run: StreamRun, interval: str |
             print_report(lines, batch_time)
         if client_factory is not None:
             hash_sink(served_pairs(batch), hash_name, "field", "value", client_factory)
-        snapshots.write(batch, batch_id)
-        served.write(served_pairs(batch), batch_id)
-        reports.write(lines.select(F.lit(batch_time).alias("batch_time"), "*"), batch_id)
+        snapshots.write(lines.select(F.lit(batch_time).alias("batch_time"), "*"), batch_id)
 
     totals_query = start_foreach_batch(running_totals(messages), publish, run.checkpoint("totals"),
                                        output_mode="complete", interval=interval)
@@ -106,19 +104,21 @@ def province_turnover(spark: SparkSession, root: str, run: StreamRun | None = No
                       client_factory=None) -> DataFrame:
     """Consume the landed order topic as a stream; return the final totals."""
     run = _consume(spark, root, run, client_factory)
-    return run.table("totals").latest(spark, TOTALS_SCHEMA)
+    return run.table("snapshots").latest(spark, SNAPSHOT_SCHEMA).select("province_id", "turnover")
 
 
 def turnover_hash(spark: SparkSession, root: str, run: StreamRun | None = None,
                   client_factory=None) -> DataFrame:
     """Consume the landed order topic as a stream; return the served hash contents."""
     run = _consume(spark, root, run, client_factory, report=False)
-    return run.table("served").latest(spark, SERVED_SCHEMA)
+    served = run.table("snapshots").latest(spark, SNAPSHOT_SCHEMA)
+    return served.select(F.col("province_id").cast("string").alias("field"), "value")
 
 
 def turnover_reports(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Every printed report of a run: batch id and time, province, total, line."""
-    return run.table("reports").all(spark, REPORT_SCHEMA)
+    return run.table("snapshots").all(spark, SNAPSHOT_SCHEMA).select(
+        "batch_id", "batch_time", "province_id", "turnover", "line")
 
 
 def quarantined(spark: SparkSession, run: StreamRun) -> DataFrame:

@@ -15,7 +15,7 @@ from shoplens.sources.tables import ORDER_MESSAGES, TEXT_LINES, VISIT_ACTIONS
 from shoplens.streaming.category_counts import (COUNTS_SCHEMA, current_category_counts, start_category_counts,
                                                 start_cohort_category_counts)
 from shoplens.streaming.runner import StreamRun, await_all
-from shoplens.streaming.turnover import (HASH_NAME, TOTALS_SCHEMA, quarantined, start_province_turnover,
+from shoplens.streaming.turnover import (HASH_NAME, SNAPSHOT_SCHEMA, quarantined, start_province_turnover,
                                         turnover_reports)
 from shoplens.streaming.word_counts import (BATCH_SCHEMA, current_counts, start_batch_word_count,
                                             start_running_word_count)
@@ -97,7 +97,8 @@ def test_turnover_serves_hash_and_resumes_without_loss_or_double_count(spark, sc
     assert consume() == {"1": "201", "2": "199.5"}
     land(spark, landing, [order("a", 1, 100.5, 4), order("d", 3, 1234.5, 5)], ORDER_MESSAGES)
     assert consume() == {"1": "301.5", "2": "199.5", "3": "1,234.5"}
-    totals = {r.province_id: r.turnover for r in run.table("totals").latest(spark, TOTALS_SCHEMA).collect()}
+    snapshot = run.table("snapshots").latest(spark, SNAPSHOT_SCHEMA)
+    totals = {r.province_id: r.turnover for r in snapshot.collect()}
     assert totals == {1: decimal.Decimal("301.50"), 2: decimal.Decimal("199.50"), 3: decimal.Decimal("1234.50")}
     reports = turnover_reports(spark, run)
     assert reports.select("batch_id").distinct().count() == 2
