@@ -73,25 +73,27 @@ def consecutive_pairs(rows: DataFrame, group: str, time: str, tiebreak: str, val
     """``(group, prev_value, value)`` for every row and the row just before it in its group.
 
     Rows are ordered by ``time`` then ``tiebreak`` inside each group. A group
-    is cut into chunks of ``chunk_seconds`` of its time line, and ``lag`` runs
+    is cut into chunks of ``chunk_seconds`` of its time line and ``lag`` runs
     per (group, chunk), so one very long session is spread over many tasks
-    instead of sorting in one. The pair that straddles two chunks is
-    stitched from each chunk's first and last row; that edge table has one
-    row per (group, chunk), far fewer than the rows.
+    instead of sorting in one. The same window pass marks each chunk's first
+    and last row; the pair that straddles two chunks is stitched from those
+    edge rows (at most two per chunk) with a second, much smaller window.
     """
     chunk = F.floor(F.unix_micros(F.col(time).cast("timestamp")) / (chunk_seconds * 1_000_000))
     keyed = rows.select(F.col(group).alias("_g"), F.col(time).alias("_t"), F.col(tiebreak).alias("_k"),
                         F.col(value).alias("_v"), chunk.alias("_chunk"))
     inner = Window.partitionBy("_g", "_chunk").orderBy("_t", "_k")
-    prev = F.lag(F.struct(F.col("_v").alias("v")), 1).over(inner)
-    interior = (keyed.select("_g", prev.alias("_prev"), "_v").where(F.col("_prev").isNotNull())
-                .select(F.col("_g").alias(group), F.col("_prev.v").alias("prev_value"),
+    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = keyed.select("_g", "_chunk", "_v",
+                          F.lag(F.struct(F.col("_v").alias("v")), 1).over(inner).alias("_prev"),
+                          F.row_number().over(inner).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_n"))
+    interior = (marked.where(F.col("_prev").isNotNull())
+                .select(F.col("_g").alias(group), F.col("_prev.v").alias("prev_value"), F.col("_v").alias(value)))
+    edges = marked.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_n")))
+    across = Window.partitionBy("_g").orderBy("_chunk", "_rn")
+    stitched = (edges.select("_g", "_rn", "_v", F.lag("_v").over(across).alias("_before"),
+                             F.lag("_chunk").over(across).alias("_before_chunk"), "_chunk")
+                .where((F.col("_rn") == 1) & F.col("_before_chunk").isNotNull())
+                .select(F.col("_g").alias(group), F.col("_before").alias("prev_value"),
                         F.col("_v").alias(value)))
-    point = F.struct("_t", "_k", "_v")
-    edges = keyed.groupBy("_g", "_chunk").agg(F.min(point).alias("_first"), F.max(point).alias("_last"))
-    across = Window.partitionBy("_g").orderBy("_chunk")
-    stitched = (edges.select("_g", F.lag("_last").over(across).alias("_before"), "_first")
-                .where(F.col("_before").isNotNull())
-                .select(F.col("_g").alias(group), F.col("_before._v").alias("prev_value"),
-                        F.col("_first._v").alias(value)))
     return interior.unionByName(stitched)
