@@ -42,3 +42,8 @@ def cohort_actions(actions: DataFrame, users: DataFrame, start: str, end: str,
     kept = in_date_range(actions, start, end).where(F.col("user_id").isNotNull())
     band = in_age_band(users, min_age, max_age).select("user_id")
     return kept.join(band, "user_id", "inner").select(*columns)
+
+
+def session_details(actions: DataFrame) -> DataFrame:
+    """Each action keyed by its session id (the session id first, then the action's columns)."""
+    return actions.select("session_id", *[c for c in actions.columns if c != "session_id"])

@@ -83,3 +83,20 @@ def cohort_item_counts(actions: DataFrame, multiplicity: DataFrame, keys: list[s
     events = action_events(users, ["user_id", *keys], columns)
     per_user = count_events(events, ["user_id", *keys], id_name=id_name)
     return weighted_counts(per_user, multiplicity, keys, id_name)
+
+
+def clicks(actions: DataFrame, column: str = "click_category_id") -> DataFrame:
+    """Actions that are real clicks: the clicked id is neither NULL nor 0."""
+    return actions.where(F.col(column).isNotNull() & (F.col(column) != 0))
+
+
+def kind_counts(actions: DataFrame, kind: int, columns=CATEGORY_COLUMNS,
+                id_name: str = "category_id") -> DataFrame:
+    """``(id, count)`` of one event kind (CLICK, ORDER or PAY) over the actions."""
+    events = action_events(actions, [], columns).where(F.col("kind") == kind)
+    return events.groupBy(F.col("item_id").alias(id_name)).agg(F.count(F.lit(1)).alias("count"))
+
+
+def touched_items(actions: DataFrame, columns=CATEGORY_COLUMNS, id_name: str = "category_id") -> DataFrame:
+    """Distinct ids that were clicked, ordered or paid for."""
+    return action_events(actions, [], columns).select(F.col("item_id").alias(id_name)).distinct()

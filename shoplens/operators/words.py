@@ -47,3 +47,13 @@ def drop_stop_words(words: DataFrame, stop: DataFrame, checked_small: bool | Non
 def word_count(words: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Occurrences per ``keys + [word]`` (partial aggregation before the shuffle)."""
     return words.groupBy(*(keys or []), "word").agg(F.count(F.lit(1)).alias("count"))
+
+
+# The stop list the plain-text word count has always used, in its original order.
+DEFAULT_STOP_WORDS = [".", "?", "@", "#", "$", "!", ",", "=", "*", "%"]
+
+
+def stop_list_from_words(spark, words: list[str] | None = None) -> DataFrame:
+    """A stop-list table (``word``) from literal words; the default list when None."""
+    chosen = DEFAULT_STOP_WORDS if words is None else words
+    return spark.createDataFrame([(w,) for w in dict.fromkeys(chosen)], "word string")

@@ -195,3 +195,33 @@ def top_sessions_per_top_category(spark: SparkSession, root: str, start: str = C
                    .agg(F.sum(F.col("n") * F.col("profiles")).cast("bigint").alias("clicks")))
     return top_k_per_group(per_session, ["category_rank", "category_id"], k_sessions, "session_id",
                            metrics=("clicks",))
+
+
+def _kind_counts(spark: SparkSession, root: str, metric: str, start: str, end: str, min_age: int,
+                 max_age: int) -> DataFrame:
+    counts = category_metrics(spark, root, start, end, min_age, max_age)
+    return counts.where(F.col(metric) > 0).select("category_id", F.col(metric).alias("count"))
+
+
+def click_counts(spark: SparkSession, root: str, start: str = COHORT_START, end: str = COHORT_END,
+                 min_age: int = MIN_AGE, max_age: int = MAX_AGE) -> DataFrame:
+    """Clicks per category among the cohort's actions (one per matching profile)."""
+    return _kind_counts(spark, root, "click_count", start, end, min_age, max_age)
+
+
+def order_counts(spark: SparkSession, root: str, start: str = COHORT_START, end: str = COHORT_END,
+                 min_age: int = MIN_AGE, max_age: int = MAX_AGE) -> DataFrame:
+    """Orders per category among the cohort's actions; an id listed twice counts twice."""
+    return _kind_counts(spark, root, "order_count", start, end, min_age, max_age)
+
+
+def pay_counts(spark: SparkSession, root: str, start: str = COHORT_START, end: str = COHORT_END,
+               min_age: int = MIN_AGE, max_age: int = MAX_AGE) -> DataFrame:
+    """Payments per category among the cohort's actions."""
+    return _kind_counts(spark, root, "pay_count", start, end, min_age, max_age)
+
+
+def touched_categories(spark: SparkSession, root: str, start: str = COHORT_START, end: str = COHORT_END,
+                       min_age: int = MIN_AGE, max_age: int = MAX_AGE) -> DataFrame:
+    """Distinct categories the cohort clicked, ordered or paid for."""
+    return category_metrics(spark, root, start, end, min_age, max_age).select("category_id")

@@ -94,3 +94,18 @@ def test_consecutive_pairs_stitch_across_chunks(spark):
     ordered = sorted(r for r in rows if r[0] == "s1")
     expected = sorted(("s1", a[2], b[2]) for a, b in zip(ordered, ordered[1:]))
     assert got == expected
+
+
+def test_kind_counts_and_touched_items(spark, cohort_tables):
+    from shoplens.operators.events import CLICK, ORDER, PAY, kind_counts, touched_items
+    actions, _ = cohort_tables
+    kept = actions.where("date between '2017-10-15' and '2017-10-18' and user_id in (1, 2)")
+    assert {(r.category_id, r["count"]) for r in kind_counts(kept, CLICK).collect()} == {(7, 2)}
+    assert {(r.category_id, r["count"]) for r in kind_counts(kept, ORDER).collect()} == {(7, 1), (8, 2), (9, 1)}
+    assert {(r.category_id, r["count"]) for r in kind_counts(kept, PAY).collect()} == {(8, 1), (0, 1)}
+    assert {r.category_id for r in touched_items(kept).collect()} == {0, 7, 8, 9}
+
+
+def test_default_stop_list(spark):
+    from shoplens.operators.words import stop_list_from_words
+    assert [r.word for r in stop_list_from_words(spark).collect()] == list(".?@#$!,=*%")

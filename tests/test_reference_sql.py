@@ -23,6 +23,10 @@ JOBS = {
     "category_conversion_rates": categories.category_conversion_rates,
     "category_co_orders": categories.category_co_orders,
     "packed_category_metrics": categories.packed_category_metrics,
+    "click_counts": categories.click_counts,
+    "order_counts": categories.order_counts,
+    "pay_counts": categories.pay_counts,
+    "touched_categories": categories.touched_categories,
     "top_sessions_per_top_category": categories.top_sessions_per_top_category,
     "normalize_times": columns.normalize_times,
     "filter_by_time": columns.filter_by_time,
