@@ -20,12 +20,11 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {}
-    # Tests run locally; give them their own work folder only when none is configured.
-    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
-        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="shoplens-test-")
-    session = build_session("local[8]", app_name="shoplens-tests", shuffle_partitions=8, conf=conf)
+    session = build_session("local[8]", app_name="shoplens-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    # Tests run locally; give them their own work folder only when none is configured.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoplens-test-"))
     yield session
 
 
