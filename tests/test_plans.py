@@ -41,3 +41,16 @@ def test_word_counts_stay_in_the_jvm(spark):
     plan = plan_text(words.top_words(spark, data_dir("sf0.01")))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_without_broadcast_the_cohort_join_still_avoids_raw_row_shuffles(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(categories.category_metrics(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    # The join's left input is the per-user partial counts, not the action rows.
+    join_inputs = plan.split("SortMergeJoin")[1]
+    assert "HashAggregate" in join_inputs
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
