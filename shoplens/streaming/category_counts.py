@@ -6,6 +6,7 @@ emits only the changed totals (update mode) to a changelog.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -47,12 +48,23 @@ def start_cohort_category_counts(actions: DataFrame, multiplicity: DataFrame, ru
 
     Each batch runs the batch operator: events are totalled per user before
     the join to profile multiplicities, so a hot user is collapsed on the map
-    side, and the partial counts are summed on read.
+    side, and the partial counts are summed on read. The multiplicities are
+    written once into the run's folder when the job first starts and read
+    from there by every batch (and after a restart), so the profile table is
+    not re-aggregated per batch and all batches see the same cohort.
     """
     partials = run.table("partials")
+    spark = actions.sparkSession
+    frozen = f"{run.root}/cohort"
+    try:
+        cohort = spark.read.schema(multiplicity.schema).parquet(frozen)
+        cohort.limit(1).collect()
+    except AnalysisException:
+        multiplicity.write.mode("overwrite").parquet(frozen)
+        cohort = spark.read.schema(multiplicity.schema).parquet(frozen)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        partials.write(cohort_item_counts(batch, multiplicity, id_name="category_id"), batch_id)
+        partials.write(cohort_item_counts(batch, cohort, id_name="category_id"), batch_id)
 
     return start_foreach_batch(actions, count_batch, run.checkpoint("partials"), interval=interval)
 
