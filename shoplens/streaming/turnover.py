@@ -25,7 +25,7 @@ from shoplens.functions.text import format_amount
 from shoplens.operators.orders import with_order
 from shoplens.sources.sinks import hash_sink, print_report
 from shoplens.sources.streams import read_table_stream, read_topics
-from shoplens.streaming.runner import StreamRun, await_all, start_foreach_batch
+from shoplens.streaming.runner import StreamRun, await_all, start_foreach_batch, trigger_options
 
 HASH_NAME = "order:turnover:province"
 
@@ -86,8 +86,7 @@ def start_province_turnover(messages: DataFrame, run: StreamRun, interval: str |
            .select("partition", "offset", F.col("value").cast("string").alias("value")))
     quarantine_query = (bad.writeStream.format("parquet").option("path", f"{run.root}/quarantine")
                         .option("checkpointLocation", run.checkpoint("quarantine"))
-                        .trigger(**({"availableNow": True} if interval is None
-                                    else {"processingTime": interval})).start())
+                        .trigger(**trigger_options(interval)).start())
     return [totals_query, quarantine_query]
 
 

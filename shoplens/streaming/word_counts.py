@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from shoplens.operators.words import drop_stop_words, small_enough_to_broadcast, stop_list, tokens
 from shoplens.sources.streams import message_values, read_socket, read_table_stream, read_topics
 from shoplens.sources.tables import read_table
+from shoplens.streaming.aggregates import running_count
 from shoplens.streaming.runner import StreamRun, await_all, start_foreach_batch
 
 COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
@@ -39,8 +40,7 @@ def _without_stop_words(words: DataFrame, stop: DataFrame | None) -> DataFrame:
 def start_running_word_count(lines: DataFrame, run: StreamRun, stop: DataFrame | None = None,
                              interval: str | None = "5 seconds", show: int = 10):
     """Running count per token over a stream of ``value`` lines; returns the query."""
-    words = _without_stop_words(tokens(lines), stop)
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    counts = running_count(_without_stop_words(tokens(lines), stop), "word")
     changes = run.table("changes")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
