@@ -29,6 +29,14 @@ def console_sink(df: DataFrame, n: int = 10) -> None:
     df.show(n, truncate=False)
 
 
+def start_console(stream: DataFrame, checkpoint: str, n: int = 10, output_mode: str = "update",
+                  interval: str = "5 seconds"):
+    """Print ``n`` rows of every micro-batch of a streaming result; returns the query."""
+    return (stream.writeStream.format("console").option("numRows", n).option("truncate", "false")
+            .outputMode(output_mode).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=interval).start())
+
+
 def write_topic(messages: DataFrame, servers: str, topic: str,
                 checkpoint: str | None = None, trigger: dict | None = None):
     """Write ``(key, value)`` string messages to a Kafka topic (batch or stream).

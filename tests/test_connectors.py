@@ -43,3 +43,17 @@ def test_kafka_source_needs_the_connector(spark):
         assert "kafka" in str(error).lower()
     else:
         pytest.skip("the Kafka connector is on the classpath")
+
+
+def test_spread_only_when_fewer_splits_than_slots(spark):
+    from shoplens.sources.tables import spread
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    many = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(many) is many
+
+
+def test_work_dir_reads_the_session_setting(spark):
+    from shoplens.session import run_dir, work_dir
+    assert work_dir(spark) == spark.conf.get("spark.checkpoint.dir")
+    assert run_dir(spark, "x") != run_dir(spark, "x")
