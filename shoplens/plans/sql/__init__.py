@@ -1,20 +1,33 @@
-"""Reference SQL for the batch jobs, in a dialect both DuckDB and Spark read.
+"""SQL that states, in DuckDB's dialect, what each job returns.
 
 Each ``<name>.sql`` states, independently of the DataFrame code, what the job
 of the same name returns over the raw tables registered as views under their
-table names. The test suite runs them in DuckDB and compares.
+table names. Batch jobs keep theirs here, stream jobs in
+``shoplens/streaming/sql``. The test suite runs them in DuckDB and compares.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+FOLDERS = ("shoplens.plans.sql", "shoplens.streaming.sql")
 
-def reference_sql(name: str) -> str:
+
+def _files():
+    for package in FOLDERS:
+        for path in resources.files(package).iterdir():
+            if path.name.endswith(".sql"):
+                yield path
+
+
+def job_sql(name: str) -> str:
     """Text of ``<name>.sql``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    for path in _files():
+        if path.name == f"{name}.sql":
+            return path.read_text()
+    raise KeyError(name)
 
 
 def available() -> list[str]:
-    """Names of all reference SQL files."""
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    """Names of all result SQL files."""
+    return sorted(p.name[:-4] for p in _files())

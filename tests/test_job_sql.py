@@ -1,4 +1,4 @@
-"""Every job that SQL can state is compared with its reference SQL run in DuckDB,
+"""Every job whose result SQL can state is compared with that SQL run in DuckDB,
 on the sf0.01 tables and on the odd tables (nulls, repeats, dirty values)."""
 
 from __future__ import annotations
@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from shoplens.plans import activity, categories, columns, orders, words
-from shoplens.plans.sql import available, reference_sql
+from shoplens.plans.sql import available, job_sql
 from shoplens.streaming import category_counts, turnover, word_counts
 from tests.conftest import data_dir
 from tests.helpers import bag, duck
@@ -75,14 +75,14 @@ JOBS = {
 }
 
 
-def test_every_reference_sql_has_a_job():
+def test_every_job_sql_names_a_job():
     assert set(available()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(available()))
-def test_job_matches_reference_sql(spark, name, tables):
+def test_job_matches_job_sql(spark, name, tables):
     root = data_dir(tables)
     got = bag(JOBS[name](spark, root).collect())
-    expected = bag(duck(root).execute(reference_sql(name)).fetchall())
+    expected = bag(duck(root).execute(job_sql(name)).fetchall())
     assert got == expected

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force results, exact round
+"""Jobs without result SQL, checked against brute-force results, exact round
 trips or their stated error bounds on the sf0.01 and odd tables."""
 
 from __future__ import annotations
