@@ -27,7 +27,7 @@ def start_category_counts(actions: DataFrame, run: StreamRun, interval: str | No
     counts = count_events(action_events(actions, []), [], id_name="category_id")
     changes = run.table("changes")
     return start_foreach_batch(counts, lambda b, i: changes.write(b, i), run.checkpoint("counts"),
-                               output_mode="update", interval=interval)
+                               output_mode="update", interval=interval, reused=False)
 
 
 def current_category_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -66,7 +66,8 @@ def start_cohort_category_counts(actions: DataFrame, multiplicity: DataFrame, ru
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         partials.write(cohort_item_counts(batch, cohort, id_name="category_id"), batch_id)
 
-    return start_foreach_batch(actions, count_batch, run.checkpoint("partials"), interval=interval)
+    return start_foreach_batch(actions, count_batch, run.checkpoint("partials"), interval=interval,
+                               reused=False)
 
 
 def streaming_cohort_category_counts(spark: SparkSession, root: str, min_age: int = 20,

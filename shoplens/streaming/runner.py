@@ -82,9 +82,16 @@ def trigger_options(interval: str | None) -> dict:
 
 def start_foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                         output_mode: str = "append", interval: str | None = None,
-                        name: str | None = None) -> StreamingQuery:
-    """Start ``df`` with a ``foreachBatch`` handler; the batch is persisted around it."""
+                        name: str | None = None, reused: bool = True) -> StreamingQuery:
+    """Start ``df`` with a ``foreachBatch`` handler.
+
+    When the handler reads the batch more than once (``reused``), the batch
+    is persisted around it so that it is computed once.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
+        if not reused:
+            handler(batch, batch_id)
+            return
         batch.persist()
         try:
             handler(batch, batch_id)

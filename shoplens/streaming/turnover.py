@@ -141,7 +141,8 @@ def _windowed_partials(messages: DataFrame, run: StreamRun, window: F.Column, na
                            "province_id", "orders", "turnover"))
         table.write(partial, batch_id)
 
-    return [start_foreach_batch(orders, write_partials, run.checkpoint(name), interval=interval)]
+    return [start_foreach_batch(orders, write_partials, run.checkpoint(name), interval=interval,
+                                reused=False)]
 
 
 PARTIAL_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
@@ -206,7 +207,8 @@ def start_deduplicated_turnover(messages: DataFrame, run: StreamRun, interval: s
         pick = F.min(F.struct("timestamp", "partition", "offset", "province_id", "price"))
         firsts.write(orders.groupBy("order_id").agg(pick.alias("first")), batch_id)
 
-    return start_foreach_batch(with_order(messages), keep_first, run.checkpoint("firsts"), interval=interval)
+    return start_foreach_batch(with_order(messages), keep_first, run.checkpoint("firsts"),
+                               interval=interval, reused=False)
 
 
 def deduplicated_turnover(spark: SparkSession, run: StreamRun) -> DataFrame:

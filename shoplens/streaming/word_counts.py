@@ -123,7 +123,7 @@ def start_daily_word_count(lines: DataFrame, stop: DataFrame, run: StreamRun,
         table.write(kept.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count")), batch_id)
 
     return start_foreach_batch(lines.select("received_at", "value"), count_batch,
-                               run.checkpoint("days"), interval=interval)
+                               run.checkpoint("days"), interval=interval, reused=False)
 
 
 def daily_word_count(spark: SparkSession, root: str, run: StreamRun | None = None) -> DataFrame:
