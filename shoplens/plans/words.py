@@ -49,8 +49,8 @@ def normalized_word_count(spark: SparkSession, root: str) -> DataFrame:
 def stop_word_hits(spark: SparkSession, root: str, channel: str = "socket") -> DataFrame:
     """Per distinct stop word, the tokens of the feed exactly equal to it (0 if none)."""
     stop = _stop(spark, root)
-    small = small_enough_to_broadcast(stop)
-    hits = (tokens(_lines(spark, root, channel)).join(F.broadcast(stop) if small else stop, "word", "left_semi")
+    listed = F.broadcast(stop) if small_enough_to_broadcast(stop) else stop
+    hits = (tokens(_lines(spark, root, channel)).join(listed, "word", "left_semi")
             .groupBy("word").agg(F.count(F.lit(1)).alias("hits")))
     return (stop.join(hits, "word", "left")
             .select("word", F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits")))
