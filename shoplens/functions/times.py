@@ -2,8 +2,8 @@
 
 Times are wall-clock ``yyyy-MM-dd HH:mm:ss`` strings with no zone. They are
 parsed strictly (no leading or trailing text, no rolled-over impossible dates)
-into zone-free timestamps. The session time zone should be UTC, as
-``build_session`` sets it, so that no wall-clock time falls in a DST gap.
+into zone-free timestamps, built from their digits, so the result does not
+depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -16,9 +16,19 @@ DAY_KEY_FORMAT = "yyyyMMdd"
 HOUR_FORMAT = "yyyy-MM-dd_HH"
 
 
+EXACT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
 def parse_time(text: Column) -> Column:
-    """TIMESTAMP_NTZ of an exact 'yyyy-MM-dd HH:mm:ss' string; NULL on anything else."""
-    return F.try_to_timestamp(text, F.lit(TIME_FORMAT)).cast("timestamp_ntz")
+    """TIMESTAMP_NTZ of an exact 'yyyy-MM-dd HH:mm:ss' string; NULL on anything else.
+
+    Impossible calendar values (February 30, hour 24) give NULL rather than
+    rolling over.
+    """
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+    return F.when(text.rlike(EXACT_TIME), F.try_make_timestamp_ntz(
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(16,6)")))
 
 
 def hour_bucket_text(text: Column) -> Column:

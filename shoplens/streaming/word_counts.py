@@ -31,6 +31,11 @@ DAY_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
                            T.StructField("count", T.LongType())])
 
 
+def utc_day(ts) -> F.Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def _without_stop_words(words: DataFrame, stop: DataFrame | None) -> DataFrame:
     if stop is None:
         return words
@@ -118,7 +123,7 @@ def start_daily_word_count(lines: DataFrame, stop: DataFrame, run: StreamRun,
     small = small_enough_to_broadcast(stop)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        words = tokens(batch, keep=[F.to_date("received_at").alias("day")])
+        words = tokens(batch, keep=[utc_day(F.col("received_at")).alias("day")])
         kept = drop_stop_words(words, stop, checked_small=small)
         table.write(kept.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count")), batch_id)
 

@@ -146,3 +146,13 @@ def test_encode_order_round_trips(spark):
     text = df.select(encode_order(F.col("o"), F.col("p"), F.col("x"))).first()[0]
     back = spark.createDataFrame([(text.encode(),)], "v binary").select(decoded_order(F.col("v"))).first()[0]
     assert tuple(back) == (True, "a", 1, decimal.Decimal("100.50"))
+
+
+def test_parse_time_ignores_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York (clocks jump forward).
+        got = one_col(spark, ["2017-03-12 02:30:00"], parse_time)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [datetime.datetime(2017, 3, 12, 2, 30, 0)]
