@@ -57,3 +57,14 @@ def test_work_dir_reads_the_session_setting(spark):
     from shoplens.session import run_dir, work_dir
     assert work_dir(spark) == spark.conf.get("spark.checkpoint.dir")
     assert run_dir(spark, "x") != run_dir(spark, "x")
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys, tmp_path):
+    from shoplens.__main__ import main
+    from tests.conftest import data_dir
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "top_categories" in listed and "province_turnover" in listed
+    out = str(tmp_path / "out")
+    assert main(["run", "top_provinces_by_turnover", data_dir("odd"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 5
