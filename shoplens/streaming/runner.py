@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -39,11 +40,19 @@ class BatchTable:
         """Every batch's rows with their ``batch_id``."""
         return self._read(spark, schema)
 
+    def batch_ids(self, spark: SparkSession, schema) -> list[int]:
+        """Ids of the batches written so far, from the file listing (no data is read)."""
+        files = self._read(spark, schema).inputFiles()
+        found = {int(m.group(1)) for f in files for m in [re.search(rf"{BATCH_COLUMN}=(\d+)", f)] if m}
+        return sorted(found)
+
     def latest(self, spark: SparkSession, schema) -> DataFrame:
-        """Rows of the newest batch (the current snapshot)."""
+        """Rows of the newest batch (the current snapshot); only that folder is scanned."""
         rows = self._read(spark, schema)
-        newest = rows.agg(F.max(BATCH_COLUMN)).first()[0]
-        return rows.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
+        ids = self.batch_ids(spark, schema)
+        if not ids:
+            return rows.drop(BATCH_COLUMN)
+        return rows.where(F.col(BATCH_COLUMN) == F.lit(ids[-1])).drop(BATCH_COLUMN)
 
     def latest_per_key(self, spark: SparkSession, schema, keys: list[str]) -> DataFrame:
         """Newest row of each key across batches (the current state of a changelog)."""
