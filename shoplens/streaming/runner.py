@@ -54,18 +54,63 @@ class BatchTable:
             return rows.drop(BATCH_COLUMN)
         return rows.where(F.col(BATCH_COLUMN) == F.lit(ids[-1])).drop(BATCH_COLUMN)
 
+    # Compaction: a merged copy of all batches up to some id, kept beside the
+    # batch folders, so that reads merge that copy with the newer batches
+    # only. Batch folders are left in place.
+
+    @property
+    def compacted_path(self) -> str:
+        return f"{self.path}_compacted"
+
+    def _base(self, spark: SparkSession, schema) -> tuple[DataFrame | None, int]:
+        """The newest compacted copy and the last batch id it covers (-1 if none)."""
+        base = BatchTable(self.compacted_path)
+        ids = base.batch_ids(spark, schema)
+        if not ids:
+            return None, -1
+        return base._read(spark, schema).where(F.col(BATCH_COLUMN) == F.lit(ids[-1])), ids[-1]
+
+    def _since_base(self, spark: SparkSession, schema) -> DataFrame:
+        base, upto = self._base(spark, schema)
+        rows = self._read(spark, schema).where(F.col(BATCH_COLUMN) > F.lit(upto))
+        return rows if base is None else base.unionByName(rows)
+
     def latest_per_key(self, spark: SparkSession, schema, keys: list[str]) -> DataFrame:
         """Newest row of each key across batches (the current state of a changelog)."""
-        rows = self._read(spark, schema)
+        rows = self._since_base(spark, schema)
         values = [c for c in schema.fieldNames() if c not in keys and c != BATCH_COLUMN]
         latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")
         return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
     def summed(self, spark: SparkSession, schema, keys: list[str], sums: dict[str, str]) -> DataFrame:
         """Totals per key of additive per-batch partials (``sums``: column -> type)."""
-        rows = self._read(spark, schema)
+        rows = self._since_base(spark, schema)
         return rows.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
 
+    def compact(self, spark: SparkSession, schema, keys: list[str],
+                sums: dict[str, str] | None = None) -> int:
+        """Write the merged state of all batches so far; returns the last batch id covered.
+
+        ``sums`` merges additive partials; without it the newest row per key
+        wins (a changelog). Later reads merge this copy with newer batches only.
+        """
+        ids = self.batch_ids(spark, schema)
+        if not ids:
+            return -1
+        upto = ids[-1]
+        covered = self._read(spark, schema).where(F.col(BATCH_COLUMN) <= F.lit(upto))
+        base, done = self._base(spark, schema)
+        covered = covered.where(F.col(BATCH_COLUMN) > F.lit(done))
+        rows = covered if base is None else base.unionByName(covered)
+        if sums is None:
+            values = [c for c in schema.fieldNames() if c not in keys]
+            merged = (rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v"))
+                      .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]))
+        else:
+            merged = rows.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
+        BatchTable(self.compacted_path).write(merged.select(*schema.fieldNames()), upto)
+        return upto
+
 
 @dataclass
 class StreamRun:

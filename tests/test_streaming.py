@@ -164,3 +164,23 @@ def test_deduplicated_turnover_counts_each_order_once_across_restarts(spark, scr
          ORDER_MESSAGES)
     assert consume() == {1: (1, decimal.Decimal("100.50")), 2: (1, decimal.Decimal("100.50")),
                          3: (1, decimal.Decimal("1.00"))}
+
+
+def test_compacted_changelog_and_partials_read_the_same(spark, scratch):
+    from pyspark.sql import types as T
+    from shoplens.streaming.runner import BatchTable
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    changes, partials = BatchTable(f"{scratch}/changes"), BatchTable(f"{scratch}/partials")
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("b", 5)], [("a", 4)]]
+    for i, rows in enumerate(batches[:3]):
+        changes.write(spark.createDataFrame(rows, schema), i)
+        partials.write(spark.createDataFrame(rows, schema), i)
+    assert changes.compact(spark, schema, ["k"]) == 2
+    assert partials.compact(spark, schema, ["k"], {"n": "bigint"}) == 2
+    changes.write(spark.createDataFrame(batches[3], schema), 3)
+    partials.write(spark.createDataFrame(batches[3], schema), 3)
+    assert partials.compact(spark, schema, ["k"], {"n": "bigint"}) == 3
+    assert {tuple(r) for r in changes.latest_per_key(spark, schema, ["k"]).collect()} == \
+        {("a", 4), ("b", 5), ("c", 1)}
+    assert {tuple(r) for r in partials.summed(spark, schema, ["k"], {"n": "bigint"}).collect()} == \
+        {("a", 8), ("b", 7), ("c", 1)}
