@@ -22,10 +22,20 @@ def with_order(messages: DataFrame) -> DataFrame:
     return parsed.select(*cols, F.inline(F.array(F.struct(order))))
 
 
-def valid_orders(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Valid messages as ``keep`` columns plus order_id, province_id and price."""
+def valid_orders(messages: DataFrame, keep: list[str] | None = None, on_bad: str = "drop") -> DataFrame:
+    """Valid messages as ``keep`` columns plus order_id, province_id and price.
+
+    ``on_bad="drop"`` leaves bad messages out (see ``bad_messages`` to land
+    them); ``on_bad="fail"`` fails the job at the first bad message instead.
+    """
     keep = keep if keep is not None else ["partition", "offset", "timestamp"]
     decoded = with_order(messages)
+    if on_bad == "fail":
+        check = F.when(~F.col("order.valid"), F.raise_error(
+            F.concat(F.lit("bad order message: "), F.col("value").cast("string"))))
+        decoded = decoded.withColumn("_check", check).where(F.col("_check").isNull())
+    elif on_bad != "drop":
+        raise ValueError("on_bad must be 'drop' or 'fail'")
     return (decoded.where(F.col("order.valid"))
             .select(*keep, "order.order_id", "order.province_id", "order.price"))
 

@@ -62,12 +62,17 @@ def report_lines(totals: DataFrame) -> DataFrame:
 
 
 def start_province_turnover(messages: DataFrame, run: StreamRun, interval: str | None = "1 second",
-                            client_factory=None, hash_name: str = HASH_NAME, report: bool = True):
+                            client_factory=None, hash_name: str = HASH_NAME, report: bool = True,
+                            all_keys: bool = True):
     """Start the turnover service and its quarantine; returns the two queries.
 
     ``messages`` is a stream with the topic message columns (a Kafka source
     or landed files). ``client_factory`` makes hash clients on executors;
     without it the served values are only kept in the ``snapshots`` table.
+    With ``all_keys`` every total is printed and upserted each batch
+    (complete mode); otherwise only the totals that changed (update mode,
+    for large key sets), and ``snapshots`` becomes a changelog to be read
+    with ``latest_per_key``.
     """
     snapshots = run.table("snapshots")
 
@@ -81,7 +86,7 @@ def start_province_turnover(messages: DataFrame, run: StreamRun, interval: str |
         snapshots.write(lines.select(F.lit(batch_time).alias("batch_time"), "*"), batch_id)
 
     totals_query = start_foreach_batch(running_totals(messages), publish, run.checkpoint("totals"),
-                                       output_mode="complete", interval=interval)
+                                       output_mode="complete" if all_keys else "update", interval=interval)
     bad = (with_order(messages).where(~F.col("order.valid"))
            .select("partition", "offset", F.col("value").cast("string").alias("value")))
     quarantine_query = (bad.writeStream.format("parquet").option("path", f"{run.root}/quarantine")

@@ -156,3 +156,12 @@ def test_parse_time_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [datetime.datetime(2017, 3, 12, 2, 30, 0)]
+
+
+def test_valid_orders_can_fail_on_bad_messages(spark):
+    from shoplens.operators.orders import valid_orders
+    good = '{"orderId":"a","provinceId":1,"price":1}'.encode()
+    df = spark.createDataFrame([(good, 0), (b"ping", 1)], "value binary, offset long")
+    assert valid_orders(df, keep=["offset"]).count() == 1
+    with pytest.raises(Exception):
+        valid_orders(df, keep=["offset"], on_bad="fail").collect()

@@ -184,3 +184,20 @@ def test_compacted_changelog_and_partials_read_the_same(spark, scratch):
         {("a", 4), ("b", 5), ("c", 1)}
     assert {tuple(r) for r in partials.summed(spark, schema, ["k"], {"n": "bigint"}).collect()} == \
         {("a", 8), ("b", 7), ("c", 1)}
+
+
+def test_turnover_in_update_mode_keeps_a_changelog(spark, scratch):
+    landing, run = f"{scratch}/in", StreamRun(f"{scratch}/run")
+
+    def consume():
+        stream = read_files_stream(spark, landing, ORDER_MESSAGES)
+        await_all(start_province_turnover(stream, run, interval=None, report=False, all_keys=False))
+
+    land(spark, landing, [order("a", 1, 100.5, 0), order("c", 2, 199.5, 1)], ORDER_MESSAGES)
+    consume()
+    land(spark, landing, [order("b", 1, 100.5, 2)], ORDER_MESSAGES)
+    consume()
+    snapshots = run.table("snapshots")
+    assert [r.province_id for r in snapshots.latest(spark, SNAPSHOT_SCHEMA).collect()] == [1]
+    current = snapshots.latest_per_key(spark, SNAPSHOT_SCHEMA, ["province_id"])
+    assert {r.province_id: r.value for r in current.collect()} == {1: "201", 2: "199.5"}
