@@ -59,18 +59,22 @@ def ranked_categories(spark: SparkSession, root: str, **params) -> DataFrame:
 
 def top_categories(spark: SparkSession, root: str, start: str = COHORT_START,
                    end: str = COHORT_END, min_age: int = MIN_AGE, max_age: int = MAX_AGE,
-                   k: int = 10, preview_rows: int = 10) -> DataFrame:
+                   k: int = 10, preview_rows: int = 10, preview_scan: int = 100_000) -> DataFrame:
     """The ``k`` leading categories of the cohort.
 
     Both tables are read from the session catalog by name with named columns
     (they are registered as views over ``root`` first). ``preview_rows`` of
-    the kept action rows are printed as a check of the join; 0 skips it.
+    the kept action rows are printed as a check of the join (0 skips it).
+    The preview joins only the first ``preview_scan`` actions of the date
+    range, so it never shuffles the whole action log; the rows it prints are
+    kept rows, though on a very sparse cohort it may print fewer.
     """
     register_tables(spark, root, ["visit_actions", "user_profiles"])
     actions = catalog_table(spark, "visit_actions", ACTION_COLUMNS)
     users = catalog_table(spark, "user_profiles", ["user_id", "age"])
     if preview_rows:
-        cohort_actions(actions, users, start, end, min_age, max_age).show(preview_rows, truncate=False)
+        sample = in_date_range(actions, start, end).limit(preview_scan)
+        cohort_actions(sample, users, start, end, min_age, max_age).show(preview_rows, truncate=False)
     counts = cohort_category_counts(actions, users, start, end, min_age, max_age)
     return top_k(counts, k, "category_id")
 
