@@ -24,7 +24,7 @@ from shoplens.operators.events import (PRODUCT_COLUMNS, action_events, cohort_it
                                        count_events, weighted_counts)
 from shoplens.operators.ranking import rank_all, top_k, top_k_per_group
 from shoplens.session import run_dir
-from shoplens.sources.tables import ACTION_COLUMNS, catalog_table, read_table, register_tables
+from shoplens.sources.tables import ACTION_COLUMNS, catalog_table, preview, read_table, register_tables
 
 COHORT_START, COHORT_END = "2017-10-15", "2017-10-18"
 MIN_AGE, MAX_AGE = 20, 40
@@ -170,10 +170,17 @@ def write_cohort_actions(spark: SparkSession, root: str, output: str | None = No
 
 
 def table_preview(spark: SparkSession, root: str, table: str = "visit_actions",
-                  n: int = 20) -> DataFrame:
-    """Up to ``n`` rows of a catalog table (registered over ``root``)."""
+                  n: int = 20, show: bool = True) -> DataFrame:
+    """Up to ``n`` rows of a catalog table (registered over ``root``), printed when ``show``.
+
+    A connectivity and content check: which rows come back is left to Spark
+    (the first splits it reads), so nothing beyond ``n`` rows is scanned.
+    """
     register_tables(spark, root, [table])
-    return spark.table(table).limit(n)
+    rows = preview(spark, table, n)
+    if show:
+        rows.show(n, truncate=False)
+    return rows
 
 
 def top_sessions_per_top_category(spark: SparkSession, root: str, start: str = COHORT_START,
