@@ -11,9 +11,10 @@ from shoplens.functions.orders import TURNOVER_TYPE, order_fields
 def with_order(messages: DataFrame) -> DataFrame:
     """Messages plus a decoded ``order`` struct (valid, order_id, province_id, price).
 
-    The struct is produced by a generator (``inline`` of a one-element
-    array), which Catalyst does not inline into later filters, so each
-    message's JSON is parsed once however many fields are read.
+    The JSON is parsed in a projection and its fields are read by a
+    generator (``inline`` of a one-element array) above it. Catalyst neither
+    merges a projection into a generator nor pushes later filters below one,
+    so each message is parsed once however many fields and filters read it.
     """
     cols = [F.col(c) for c in messages.columns]
     text = F.col("value").cast("string")
@@ -57,7 +58,8 @@ def turnover(orders: DataFrame, keys: list[str]) -> DataFrame:
 def first_delivery(orders: DataFrame) -> DataFrame:
     """One message per order id: earliest timestamp, then partition, then offset.
 
-    ``min_by`` over a struct is an algebraic aggregate, so redelivered
+    ``min`` over a (timestamp, partition, offset, ...) struct is an algebraic
+    aggregate, so redelivered
     copies collapse on the map side and a hot order id cannot skew a task.
     """
     pick = F.min(F.struct("timestamp", "partition", "offset", "province_id", "price"))
