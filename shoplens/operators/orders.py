@@ -59,8 +59,8 @@ def first_delivery(orders: DataFrame) -> DataFrame:
     """One message per order id: earliest timestamp, then partition, then offset.
 
     ``min`` over a (timestamp, partition, offset, ...) struct is an algebraic
-    aggregate, so redelivered
-    copies collapse on the map side and a hot order id cannot skew a task.
+    aggregate, so redelivered copies collapse on the map side and a hot order
+    id cannot skew a task.
     """
     pick = F.min(F.struct("timestamp", "partition", "offset", "province_id", "price"))
     return (orders.groupBy("order_id").agg(pick.alias("m"))
