@@ -54,3 +54,29 @@ def test_without_broadcast_the_cohort_join_still_avoids_raw_row_shuffles(spark):
     join_inputs = plan.split("SortMergeJoin")[1]
     assert "HashAggregate" in join_inputs
     assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+
+
+def test_adaptive_execution_splits_a_hot_join_key(spark):
+    from pyspark.sql import functions as F
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.shuffle.partitions": "64",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # One key holds a tenth of the left side's rows.
+        left = spark.range(400000).select(F.when(F.col("id") % 10 == 0, F.lit(7)).otherwise(F.col("id"))
+                                          .alias("k"), F.col("id").alias("v"))
+        right = spark.range(400000).select(F.col("id").alias("k"))
+        joined = left.join(right, "k")
+        assert joined.count() == 400000
+        joined.collect()
+        plan = plan_text(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
