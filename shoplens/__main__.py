@@ -1,8 +1,10 @@
 """Command line: ``python -m shoplens list`` or
-``python -m shoplens run JOB FOLDER [--show N | --output PATH]``.
+``python -m shoplens run JOB FOLDER [--param NAME=VALUE ...] [--show N | --output PATH]``.
 
-``FOLDER`` holds the tables as ``<name>.parquet``. Results are shown (default
-20 rows) or written as Parquet to ``--output``.
+``FOLDER`` holds the tables as ``<name>.parquet``. ``--param`` passes a job
+argument (for example ``--param start=2017-10-01 --param k=20``; whole
+numbers are passed as integers). Results are shown (default 20 rows) or
+written as Parquet to ``--output``.
 """
 
 from __future__ import annotations
@@ -24,13 +26,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--output")
     run.add_argument("--master")
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
             print(f"{name}{'  (stream)' if name in STREAM_JOBS else ''}")
         return 0
     spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.folder)
+    params = {}
+    for item in args.param:
+        name, _, value = item.partition("=")
+        params[name] = int(value) if value.lstrip("-").isdigit() else value
+    result = JOBS[args.job](spark, args.folder, **params)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -66,5 +66,5 @@ def test_command_line_lists_and_runs_jobs(spark, capsys, tmp_path):
     listed = capsys.readouterr().out.split()
     assert "top_categories" in listed and "province_turnover" in listed
     out = str(tmp_path / "out")
-    assert main(["run", "top_provinces_by_turnover", data_dir("odd"), "--output", out]) == 0
-    assert spark.read.parquet(out).count() == 5
+    assert main(["run", "top_provinces_by_turnover", data_dir("odd"), "--param", "k=3", "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 3
