@@ -44,24 +44,34 @@ def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def topic_options(servers: str, topics: str | list[str], starting_offsets: str = "latest",
-                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
-    """Kafka source options: subscribe to topics from the newest offset by default."""
+                  max_offsets_per_trigger: int | None = None,
+                  min_partitions: int | None = None) -> dict[str, str]:
+    """Kafka source options: subscribe to topics from the newest offset by default.
+
+    ``max_offsets_per_trigger`` caps a batch (a total across topic
+    partitions). ``min_partitions`` splits the offset ranges of a topic with
+    few partitions over more tasks, so decoding is not limited to one task
+    per topic partition.
+    """
     names = topics if isinstance(topics, str) else ",".join(topics)
     options = {"kafka.bootstrap.servers": servers, "subscribe": names,
                "startingOffsets": starting_offsets, "failOnDataLoss": "true"}
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     return options
 
 
 def read_topics(spark: SparkSession, servers: str, topics: str | list[str],
                 starting_offsets: str = "latest",
-                max_offsets_per_trigger: int | None = None) -> DataFrame:
+                max_offsets_per_trigger: int | None = None,
+                min_partitions: int | None = None) -> DataFrame:
     """Messages of Kafka topics (key, value, topic, partition, offset, timestamp, ...).
 
     Needs the Spark Kafka connector on the classpath.
     """
-    options = topic_options(servers, topics, starting_offsets, max_offsets_per_trigger)
+    options = topic_options(servers, topics, starting_offsets, max_offsets_per_trigger, min_partitions)
     return spark.readStream.format("kafka").options(**options).load()
 
 

@@ -19,6 +19,7 @@ def test_topic_options_start_from_newest_offset_by_default():
     assert opts["kafka.bootstrap.servers"] == "broker:9092"
     assert "maxOffsetsPerTrigger" not in opts
     assert topic_options("b", "t", "earliest", 10000)["maxOffsetsPerTrigger"] == "10000"
+    assert topic_options("b", "t", min_partitions=2000)["minPartitions"] == "2000"
 
 
 def test_message_values_drop_the_key(spark):
