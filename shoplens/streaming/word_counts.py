@@ -140,9 +140,11 @@ def daily_word_count(spark: SparkSession, root: str, run: StreamRun | None = Non
 
 
 def start_topic_word_count(spark: SparkSession, servers: str, topics: str | list[str], run: StreamRun,
-                           starting_offsets: str = "latest", interval: str = "1 second"):
+                           starting_offsets: str = "latest", interval: str = "1 second",
+                           min_partitions: int | None = None):
     """Service: running counts over a Kafka text topic (newest offset first, 1 s batches)."""
-    lines = message_values(read_topics(spark, servers, topics, starting_offsets))
+    lines = message_values(read_topics(spark, servers, topics, starting_offsets,
+                                       min_partitions=min_partitions))
     return start_running_word_count(lines, run, interval=interval)
 
 
