@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
         params[name] = int(value) if value.lstrip("-").isdigit() else value
     result = JOBS[args.job](spark, args.folder, **params)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

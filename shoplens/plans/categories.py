@@ -165,7 +165,7 @@ def write_cohort_actions(spark: SparkSession, root: str, output: str | None = No
     actions, users = _tables(spark, root)
     rows = cohort_actions(actions, users, start, end, min_age, max_age)
     output = output or run_dir(spark, "cohort_actions")
-    rows.write.mode("overwrite").parquet(output)
+    rows.write.parquet(output)
     return spark.read.parquet(output)
 
 

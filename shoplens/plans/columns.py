@@ -153,6 +153,6 @@ def cleaned_visit_actions(spark: SparkSession, root: str, output: str | None = N
     base = run_dir(spark, "cleaned_visit_actions")
     output = output or f"{base}/clean"
     quarantine = quarantine or f"{base}/quarantine"
-    clean.write.mode("overwrite").partitionBy("date").parquet(output)
-    bad.write.mode("overwrite").parquet(quarantine)
+    clean.write.partitionBy("date").parquet(output)
+    bad.write.parquet(quarantine)
     return spark.read.schema(clean.schema).parquet(output).select(*clean.columns)

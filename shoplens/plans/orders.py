@@ -39,8 +39,8 @@ def decoded_orders(spark: SparkSession, root: str, output: str | None = None,
         "partition", "offset", "order.order_id", "order.province_id", "order.price",
         F.col("timestamp").alias("ts"))
     bad = decoded.where(~F.col("order.valid")).drop("order")
-    good.write.mode("overwrite").parquet(output)
-    bad.write.mode("overwrite").parquet(quarantine)
+    good.write.parquet(output)
+    bad.write.parquet(quarantine)
     return spark.read.schema(good.schema).parquet(output)
 
 
@@ -140,5 +140,5 @@ def publish_orders(spark: SparkSession, root: str, servers: str | None = None,
         write_topic(messages, servers, topic)
         return messages
     output = output or run_dir(spark, "published_orders")
-    messages.write.mode("overwrite").parquet(output)
+    messages.write.parquet(output)
     return spark.read.schema(messages.schema).parquet(output)

@@ -60,7 +60,7 @@ def start_cohort_category_counts(actions: DataFrame, multiplicity: DataFrame, ru
         cohort = spark.read.schema(multiplicity.schema).parquet(frozen)
         cohort.limit(1).collect()
     except AnalysisException:
-        multiplicity.write.mode("overwrite").parquet(frozen)
+        multiplicity.write.parquet(frozen)
         cohort = spark.read.schema(multiplicity.schema).parquet(frozen)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:

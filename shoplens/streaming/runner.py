@@ -25,7 +25,13 @@ class BatchTable:
     path: str
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows, replacing any earlier attempt of the same batch."""
+        """Write one batch's rows into its own folder.
+
+        The folder belongs to this table alone: a batch replayed after a
+        failure replaces the folder its own earlier attempt wrote, which is
+        what makes the output exactly-once. Nothing outside the table's
+        ``batch_id=<n>`` folders is ever replaced.
+        """
         df.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
 
     def _read(self, spark: SparkSession, schema) -> DataFrame:
