@@ -68,20 +68,48 @@ def banded_histogram(spark: SparkSession, values: DataFrame, column: str,
             .orderBy("band_order").drop("band_order"))
 
 
+# Largest number of a group's rows one task orders by itself.
+MAX_ROWS_PER_CHUNK = 1_000_000
+
+
+def with_time_chunks(rows: DataFrame, group: str, time: str,
+                     max_rows: int = MAX_ROWS_PER_CHUNK) -> DataFrame:
+    """``rows`` plus ``_chunk``: a slice of its group's time line holding about ``max_rows`` rows.
+
+    Ordinary groups are one chunk (0). A group with more than ``max_rows``
+    timed rows has its time span cut into equal slices, as many as it has
+    multiples of ``max_rows``, so its rows spread over many keys. Only such
+    hot groups are looked up, and there can be at most (rows / ``max_rows``)
+    of them, so their table is broadcast. Rows without a time get no chunk.
+    """
+    micros = F.unix_micros(F.col(time).cast("timestamp"))
+    stats = (rows.where(F.col(time).isNotNull()).groupBy(group)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1")))
+    slices = F.ceil(F.col("_n") / max_rows)
+    hot = (stats.where(F.col("_n") > max_rows)
+           .select(group, "_t0", F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / slices))
+                   .alias("_len")))
+    joined = rows.join(F.broadcast(hot), group, "left")
+    chunk = (F.when(F.col(time).isNull(), F.lit(None))
+             .when(F.col("_len").isNull(), F.lit(0))
+             .otherwise(F.floor((micros - F.col("_t0")) / F.col("_len"))))
+    return joined.withColumn("_chunk", chunk.cast("bigint")).drop("_t0", "_len")
+
+
 def consecutive_pairs(rows: DataFrame, group: str, time: str, tiebreak: str, value: str,
-                      chunk_seconds: int = 3600) -> DataFrame:
+                      max_rows: int = MAX_ROWS_PER_CHUNK) -> DataFrame:
     """``(group, prev_value, value)`` for every row and the row just before it in its group.
 
-    Rows are ordered by ``time`` then ``tiebreak`` inside each group. A group
-    is cut into chunks of ``chunk_seconds`` of its time line and ``lag`` runs
-    per (group, chunk), so one very long session is spread over many tasks
-    instead of sorting in one. The same window pass marks each chunk's first
-    and last row; the pair that straddles two chunks is stitched from those
-    edge rows (at most two per chunk) with a second, much smaller window.
+    Rows are ordered by ``time`` then ``tiebreak`` inside each group, and
+    ``lag`` runs per (group, chunk) (see ``with_time_chunks``), so a session
+    far larger than the others is ordered by many tasks instead of one. The
+    same window pass marks each chunk's first and last row; the pair that
+    straddles two chunks is stitched from those edge rows (at most two per
+    chunk) with a second, much smaller window.
     """
-    chunk = F.floor(F.unix_micros(F.col(time).cast("timestamp")) / (chunk_seconds * 1_000_000))
-    keyed = rows.select(F.col(group).alias("_g"), F.col(time).alias("_t"), F.col(tiebreak).alias("_k"),
-                        F.col(value).alias("_v"), chunk.alias("_chunk"))
+    chunked = with_time_chunks(rows.select(group, time, tiebreak, value), group, time, max_rows)
+    keyed = chunked.select(F.col(group).alias("_g"), F.col(time).alias("_t"), F.col(tiebreak).alias("_k"),
+                           F.col(value).alias("_v"), "_chunk")
     inner = Window.partitionBy("_g", "_chunk").orderBy("_t", "_k")
     whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = keyed.select("_g", "_chunk", "_v",

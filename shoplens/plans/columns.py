@@ -7,7 +7,7 @@ job is a single narrow projection (no shuffle), fused into one generated stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.ids import id_list, ids_valid
@@ -48,26 +48,21 @@ def filter_by_time(spark: SparkSession, root: str, after: str | None = "2017-10-
     return df.where(cond)
 
 
-def elapsed_seconds(spark: SparkSession, root: str, chunk_seconds: int = 3600) -> DataFrame:
+def elapsed_seconds(spark: SparkSession, root: str) -> DataFrame:
     """Add signed seconds since the first parsed action time of the row's session.
 
-    Rows are keyed by (session, hour of their time): the earliest time of each
-    such chunk is a partial aggregate, the session's start is a window over
-    its chunks (at most one row per hour of the log), and the start is joined
-    back on (session, chunk). A session holding a huge share of the log is
-    thus spread over as many join keys as it has active hours instead of
-    forming one giant key. Rows whose time does not parse get NULL.
+    Session starts are a partial aggregate (one row per session) joined back
+    to the rows. The join's right side is unique per session, so a session
+    holding a large share of the log only makes one partition of the left
+    side large, and adaptive execution splits that partition into pieces of
+    the advisory size (each joined with the session's one start row). Rows
+    whose time does not parse get NULL.
     """
     df = _actions(spark, root)
     t = parse_time(F.col("action_time"))
-    chunk = F.floor(F.unix_micros(t.cast("timestamp")) / (chunk_seconds * 1_000_000))
-    rows = df.select("*", t.alias("_t"), chunk.alias("_chunk"))
-    chunks = (rows.where(F.col("_t").isNotNull()).groupBy("session_id", "_chunk")
-              .agg(F.min("_t").alias("_chunk_start")))
-    starts = chunks.select("session_id", "_chunk",
-                           F.min("_chunk_start").over(Window.partitionBy("session_id")).alias("_start"))
-    joined = rows.join(starts, ["session_id", "_chunk"], "left")
-    return joined.select(*df.columns, F.timestamp_diff("SECOND", F.col("_start"), F.col("_t"))
+    starts = df.groupBy("session_id").agg(F.min(t).alias("_start"))
+    joined = df.join(starts, "session_id", "left")
+    return joined.select(*df.columns, F.timestamp_diff("SECOND", F.col("_start"), t)
                          .alias("seconds_from_start"))
 
 

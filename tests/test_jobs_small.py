@@ -84,13 +84,13 @@ def test_consecutive_pairs_stitch_across_chunks(spark):
     import datetime
     from shoplens.operators.sessions import consecutive_pairs
     base = datetime.datetime(2017, 10, 15, 0, 0, 0)
-    # One long session crossing many one-second chunks (some empty), a short one, ties on time.
+    # One long session cut into chunks of about two rows (some slices empty), a short one, ties on time.
     rows = ([("s1", base + datetime.timedelta(seconds=s), p) for s, p in
              [(0, 1), (0, 2), (1, 3), (5, 4), (5, 4), (9, 1), (30, 7)]]
             + [("s2", base, 9)])
     df = spark.createDataFrame(rows, "session string, t timestamp_ntz, page long")
     got = sorted(tuple(r) for r in consecutive_pairs(df, "session", "t", "page", "page",
-                                                      chunk_seconds=1).collect())
+                                                      max_rows=2).collect())
     ordered = sorted(r for r in rows if r[0] == "s1")
     expected = sorted(("s1", a[2], b[2]) for a, b in zip(ordered, ordered[1:]))
     assert got == expected
