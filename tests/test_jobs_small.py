@@ -109,3 +109,18 @@ def test_kind_counts_and_touched_items(spark, cohort_tables):
 def test_default_stop_list(spark):
     from shoplens.operators.words import stop_list_from_words
     assert [r.word for r in stop_list_from_words(spark).collect()] == list(".?@#$!,=*%")
+
+
+def test_time_chunks_cut_only_large_groups(spark):
+    import collections
+    import datetime
+    from shoplens.operators.sessions import with_time_chunks
+    base = datetime.datetime(2017, 10, 15)
+    rows = ([("big", base + datetime.timedelta(seconds=s)) for s in range(12)]
+            + [("small", base), ("small", base + datetime.timedelta(hours=5)), ("big", None)])
+    df = spark.createDataFrame(rows, "g string, t timestamp_ntz")
+    got = with_time_chunks(df, "g", "t", max_rows=3).collect()
+    big = collections.Counter(r._chunk for r in got if r.g == "big" and r.t is not None)
+    assert len(big) == 4 and max(big.values()) <= 3
+    assert {r._chunk for r in got if r.g == "small"} == {0}
+    assert [r._chunk for r in got if r.t is None] == [None]
