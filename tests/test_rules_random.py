@@ -80,3 +80,19 @@ def test_packed_records_match_the_piece_rules(spark):
     assert got == [expected_unpack(v, "orderCount") for v in values]
     got = collect(spark, values, lambda c: update_field(c, "orderCount", "0"))
     assert got == [expected_update(v, "orderCount", "0") for v in values]
+
+
+def test_id_lists_match_the_token_rule(spark):
+    from shoplens.functions.ids import id_list, ids_valid
+    rng = random.Random(5)
+    pieces = ["1", "23", "0", "+4", "", " ", " 7 ", "-2"]
+    values = [",".join(rng.choice(pieces) for _ in range(rng.randint(0, 5))) for _ in range(400)] + [None]
+
+    def tokens(v):
+        return [] if v is None else [t.strip(" ") for t in v.split(",") if t.strip(" ")]
+    assert collect(spark, values, id_list) == [[int(t) for t in tokens(v)] for v in values]
+    odd = [random_text(rng, ["1", ",", " ", "x", "\t"], 6) for _ in range(300)]
+
+    def valid(v):
+        return all(re.fullmatch(r"[+-]?[0-9]+", t) for t in tokens(v))
+    assert collect(spark, odd, ids_valid) == [valid(v) for v in odd]
