@@ -96,3 +96,68 @@ def test_id_lists_match_the_token_rule(spark):
     def valid(v):
         return all(re.fullmatch(r"[+-]?[0-9]+", t) for t in tokens(v))
     assert collect(spark, odd, ids_valid) == [valid(v) for v in odd]
+
+
+def test_order_messages_match_the_validity_rule(spark):
+    import decimal
+    import json
+
+    from shoplens.operators.orders import with_order
+    rng = random.Random(13)
+    ids = ['"a1"', "7", "null", '"x"', "true"]
+    provinces = ["3", "-1", '"3"', "3.5", "null", "2147483648", "false"]
+    prices = ["100.5", "12", "0.25", '"9.5"', "null", "1e2", "[1]"]
+    values = []
+    for _ in range(400):
+        fields = [f'"orderId": {rng.choice(ids)}', f'"provinceId": {rng.choice(provinces)}',
+                  f'"price": {rng.choice(prices)}', '"extra": {"k": 1}']
+        rng.shuffle(fields)
+        kept = [f for f in fields if rng.random() > 0.15]
+        text = "{" + ", ".join(kept) + "}"
+        values.append(rng.choice([text, text, text, text[:-3], "[" + text + "]", "", "ping"]))
+
+    def rule(v):
+        try:
+            body = json.loads(v)
+        except ValueError:
+            return (False, None, None, None)
+        if not isinstance(body, dict):
+            return (False, None, None, None)
+        oid, pid, price = body.get("orderId"), body.get("provinceId"), body.get("price")
+        ok = (isinstance(oid, str) and isinstance(pid, int) and not isinstance(pid, bool)
+              and -2**31 <= pid < 2**31 and isinstance(price, (int, float)) and not isinstance(price, bool))
+        if not ok:
+            return (False, None, None, None)
+        return (True, oid, pid, decimal.Decimal(str(price)).quantize(decimal.Decimal("0.01")))
+    df = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
+    got = [(r.order.valid,) + ((r.order.order_id, r.order.province_id, r.order.price) if r.order.valid
+                               else (None, None, None)) for r in with_order(df).collect()]
+    assert got == [rule(v) for v in values]
+
+
+def test_normalized_words_match_the_forgiving_rule(spark):
+    import string
+    import unicodedata
+
+    from shoplens.functions.tokens import normalized_words
+    rng = random.Random(17)
+    # "e" followed by a combining acute accent is the decomposed form of "é".
+    letters = ["a", "B", "é", "é", " ", "\t", "  ", ",", "!", "=", "~", "-", "　"]
+    values = [random_text(rng, letters, 10) for _ in range(400)]
+    punctuation = set(string.punctuation)
+
+    def is_punct(ch):
+        return ch in punctuation or unicodedata.category(ch).startswith("P")
+
+    def rule(v):
+        words = []
+        for piece in unicodedata.normalize("NFC", v).lower().split():
+            start, end = 0, len(piece)
+            while start < end and is_punct(piece[start]):
+                start += 1
+            while end > start and is_punct(piece[end - 1]):
+                end -= 1
+            if piece[start:end]:
+                words.append(piece[start:end])
+        return words
+    assert collect(spark, values, normalized_words) == [rule(v) for v in values]
