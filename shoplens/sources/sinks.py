@@ -30,11 +30,15 @@ def console_sink(df: DataFrame, n: int = 10) -> None:
 
 
 def start_console(stream: DataFrame, checkpoint: str, n: int = 10, output_mode: str = "update",
-                  interval: str = "5 seconds"):
-    """Print ``n`` rows of every micro-batch of a streaming result; returns the query."""
+                  interval: str | None = "5 seconds"):
+    """Print ``n`` rows of every micro-batch of a streaming result; returns the query.
+
+    ``interval=None`` processes what is available and stops.
+    """
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (stream.writeStream.format("console").option("numRows", n).option("truncate", "false")
             .outputMode(output_mode).option("checkpointLocation", checkpoint)
-            .trigger(processingTime=interval).start())
+            .trigger(**trigger).start())
 
 
 def write_topic(messages: DataFrame, servers: str, topic: str,

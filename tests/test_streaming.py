@@ -201,3 +201,15 @@ def test_turnover_in_update_mode_keeps_a_changelog(spark, scratch):
     assert [r.province_id for r in snapshots.latest(spark, SNAPSHOT_SCHEMA).collect()] == [1]
     current = snapshots.latest_per_key(spark, SNAPSHOT_SCHEMA, ["province_id"])
     assert {r.province_id: r.value for r in current.collect()} == {1: "201", 2: "199.5"}
+
+
+def test_console_sink_runs_a_running_count(spark, scratch):
+    from shoplens.sources.sinks import start_console
+    from shoplens.streaming.aggregates import running_count
+    landing = f"{scratch}/in"
+    land(spark, landing, lines(1, ["a b a"]), TEXT_LINES)
+    stream = read_files_stream(spark, landing, TEXT_LINES)
+    query = start_console(running_count(stream.select("value"), "value"), f"{scratch}/ck", interval=None)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert query.lastProgress["numInputRows"] == 1
