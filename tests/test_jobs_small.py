@@ -124,3 +124,22 @@ def test_time_chunks_cut_only_large_groups(spark):
     assert len(big) == 4 and max(big.values()) <= 3
     assert {r._chunk for r in got if r.g == "small"} == {0}
     assert [r._chunk for r in got if r.t is None] == [None]
+
+
+def test_session_details_and_clicks(spark, cohort_tables):
+    from shoplens.operators.cohort import session_details
+    from shoplens.operators.events import clicks
+    actions, _ = cohort_tables
+    keyed = session_details(actions)
+    assert keyed.columns[0] == "session_id" and sorted(keyed.columns) == sorted(actions.columns)
+    assert clicks(actions).count() == 10
+
+
+def test_running_sum_is_exact(spark):
+    import decimal
+    from shoplens.streaming.aggregates import running_count, running_sum
+    df = spark.createDataFrame([(1, decimal.Decimal("0.10"))] * 3 + [(2, decimal.Decimal("1.25"))],
+                               "k int, v decimal(18,2)")
+    assert {r.k: r.total for r in running_sum(df, "k", "v").collect()} == \
+        {1: decimal.Decimal("0.30"), 2: decimal.Decimal("1.25")}
+    assert {r.k: r["count"] for r in running_count(df, "k").collect()} == {1: 3, 2: 1}
