@@ -34,11 +34,12 @@ def normalize_times(spark: SparkSession, root: str, column: str = "action_time")
                      F.date_format(t, DAY_KEY_FORMAT).alias("day_key"))
 
 
-def filter_by_time(spark: SparkSession, root: str, after: str | None = "2017-10-15 00:00:00",
-                   before: str | None = "2017-10-16 00:00:00",
-                   column: str = "action_time") -> DataFrame:
-    """Rows whose parsed time is strictly after ``after`` and strictly before ``before``."""
-    df = _actions(spark, root)
+def between_times(df: DataFrame, column: str, after: str | None, before: str | None) -> DataFrame:
+    """Rows whose parsed ``column`` is strictly after ``after`` and strictly before ``before``.
+
+    Equal times and rows whose time does not parse are dropped; a bound of
+    None is open.
+    """
     t = parse_time(F.col(column))
     cond = t.isNotNull()
     if after is not None:
@@ -48,6 +49,13 @@ def filter_by_time(spark: SparkSession, root: str, after: str | None = "2017-10-
     return df.where(cond)
 
 
+def filter_by_time(spark: SparkSession, root: str, after: str | None = "2017-10-15 00:00:00",
+                   before: str | None = "2017-10-16 00:00:00",
+                   column: str = "action_time") -> DataFrame:
+    """Actions strictly after ``after`` and strictly before ``before``."""
+    return between_times(_actions(spark, root), column, after, before)
+
+
 def elapsed_seconds(spark: SparkSession, root: str) -> DataFrame:
     """Add signed seconds since the first parsed action time of the row's session.
 

@@ -165,3 +165,13 @@ def test_valid_orders_can_fail_on_bad_messages(spark):
     assert valid_orders(df, keep=["offset"]).count() == 1
     with pytest.raises(Exception):
         valid_orders(df, keep=["offset"], on_bad="fail").collect()
+
+
+def test_between_times_is_strict_on_both_ends(spark):
+    from shoplens.plans.columns import between_times
+    df = spark.createDataFrame([(v,) for v in ["2017-10-15 00:00:00", "2017-10-15 00:00:01",
+                                              "2017-10-15 23:59:59", "2017-10-16 00:00:00", "junk", None]],
+                               "t string")
+    got = [r.t for r in between_times(df, "t", "2017-10-15 00:00:00", "2017-10-16 00:00:00").collect()]
+    assert got == ["2017-10-15 00:00:01", "2017-10-15 23:59:59"]
+    assert between_times(df, "t", None, None).count() == 4
