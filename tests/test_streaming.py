@@ -213,3 +213,12 @@ def test_console_sink_runs_a_running_count(spark, scratch):
     query.awaitTermination()
     assert query.exception() is None
     assert query.lastProgress["numInputRows"] == 1
+
+
+def test_tables_of_a_stream_without_input_read_empty(spark, scratch):
+    from shoplens.streaming.runner import BatchTable
+    empty = BatchTable(f"{scratch}/never_written")
+    assert empty.latest(spark, SNAPSHOT_SCHEMA).count() == 0
+    assert empty.batch_ids(spark, SNAPSHOT_SCHEMA) == []
+    assert empty.compact(spark, SNAPSHOT_SCHEMA, ["province_id"]) == -1
+    assert empty.latest_per_key(spark, SNAPSHOT_SCHEMA, ["province_id"]).count() == 0
