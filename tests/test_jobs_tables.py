@@ -148,3 +148,28 @@ def test_streamed_deduplicated_turnover_equals_batch(spark, tables):
                                                     interval=None)])
     got = bag(turnover.deduplicated_turnover(spark, run).collect())
     assert got == bag(orders.province_turnover_deduplicated(spark, root).collect())
+
+
+def test_stream_results_do_not_depend_on_batching(spark, tmp_path):
+    from shoplens.operators.events import action_events, count_events
+    from shoplens.operators.words import tokens, word_count
+    from shoplens.sources.streams import read_files_stream
+    from shoplens.sources.tables import TEXT_LINES, VISIT_ACTIONS
+    from shoplens.streaming.category_counts import current_category_counts, start_category_counts
+    from shoplens.streaming.runner import StreamRun, await_all
+    from shoplens.streaming.word_counts import current_counts, start_running_word_count
+    root = data_dir("odd")
+    actions, lines = read_table(spark, root, "visit_actions"), read_table(spark, root, "text_lines")
+    # The odd tables re-laid as five landed files each, consumed one file per batch.
+    actions.repartition(5).write.parquet(str(tmp_path / "actions"))
+    lines.repartition(5).write.parquet(str(tmp_path / "lines"))
+    run_a, run_w = StreamRun(str(tmp_path / "run_a")), StreamRun(str(tmp_path / "run_w"))
+    await_all([
+        start_category_counts(read_files_stream(spark, str(tmp_path / "actions"), VISIT_ACTIONS, 1), run_a,
+                              interval=None),
+        start_running_word_count(read_files_stream(spark, str(tmp_path / "lines"), TEXT_LINES, 1)
+                                 .select("value"), run_w, interval=None, show=0)])
+    assert len(run_a.table("changes").batch_ids(spark, VISIT_ACTIONS)) == 5
+    batch_counts = count_events(action_events(actions, []), [], id_name="category_id")
+    assert bag(current_category_counts(spark, run_a).collect()) == bag(batch_counts.collect())
+    assert bag(current_counts(spark, run_w).collect()) == bag(word_count(tokens(lines)).collect())
