@@ -7,6 +7,7 @@ operators   DataFrame-to-DataFrame building blocks (cohort filter, event expansi
 sources     table, stream, topic and socket readers, plus sinks (console, topic, key-value hash)
 plans       end-to-end batch jobs that read the tables under a folder and return a result
 streaming   Structured Streaming jobs (running totals, per-batch counts, windows) and their runner
+jobs        name -> job catalogue behind the command line (``python -m shoplens``)
 """
 
 from shoplens.session import build_session, work_dir
