@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplens.session import run_dir
 
@@ -16,3 +16,14 @@ def landed(df: DataFrame, purpose: str) -> DataFrame:
     path = run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Columns row (all of ``docs``), row_id and text_hash; the last two tell rows apart and are never null."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), row_id("doc_id").alias("row_id"),
+                       F.xxhash64("text").alias("text_hash"))
+
+
+def row_id(doc_id: str) -> Column:
+    """The doc_id as a join key: a null one gets the smallest number."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from shoplens.llm.components import component_roots
-from shoplens.llm.landing import landed
-from shoplens.llm.textbytes import TextSlice, mixed, running_sum, span_hashes, text_slices
+from shoplens.llm.landing import keyed_rows, landed, row_id
+from shoplens.llm.textbytes import TextSlice, mixed, ranges, running_sum, span_hashes, text_slices
 
 DIVISIONS = 2
 
@@ -41,7 +41,7 @@ def _ngrams(texts: TextSlice, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
     n_words = np.diff(first)
     count = np.where(n_words > 0, np.maximum(n_words - size + 1, 1), 0)
     bounds = np.concatenate([[0], np.cumsum(count)])
-    at = np.arange(bounds[-1]) + np.repeat(first[:-1] - bounds[:-1], count)
+    at = ranges(first[:-1], count)
     grams = span_hashes(total, at, np.minimum(at + size, np.repeat(first[1:], count)))
     return grams, bounds, mixed(span_hashes(total, first[:-1], first[1:]), 1)
 
@@ -163,13 +163,14 @@ def _compare_sorted(similarity: float, runs: int):
 
 def ngram_classes(docs: DataFrame, size: int = 5, similarity: float = 0.8, recall: float = 0.995,
                   bucket_rows: int = 4096) -> DataFrame:
-    """One row per document: doc_id, text_hash, class_id and links.
+    """One row per document: doc_id, text_hash, class_id, links and class_key.
 
     ``links`` counts the other documents whose n-gram sets have a Jaccard
     similarity of at least ``similarity``; ``class_id`` is the smallest doc_id
     among all documents connected by such links (its own without any).
     Repeated rows count as documents of their own. ``text_hash`` tells rows
-    with the same doc_id apart.
+    with the same doc_id apart, ``class_key`` classes; it is null for texts
+    without words, which are alike to nothing.
     """
     runs = runs_for(similarity, recall)
     orders = runs * DIVISIONS
@@ -218,7 +219,19 @@ def ngram_classes(docs: DataFrame, size: int = 5, similarity: float = 0.8, recal
              .select("key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
                      F.coalesce("root", "key").alias("root"), "doc_id"))
     classes = texts.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    by_key = texts.join(classes, "root").select("key", "class_id", "links")
+    by_key = texts.join(classes, "root").select("key", "class_id", "links", F.col("root").alias("class_key"))
     return (signatures.select("doc_id", "text_hash", "key").join(by_key, "key", "left")
             .select("doc_id", "text_hash", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-                    F.coalesce("links", F.lit(0).cast("long")).alias("links")))
+                    F.coalesce("links", F.lit(0).cast("long")).alias("links"), "class_key"))
+
+
+def one_of_each(docs: DataFrame, **how) -> DataFrame:
+    """``docs`` with only the document of the smallest doc_id of each class of near duplicates.
+
+    Texts without words stay, a repeated row once.
+    """
+    classes = ngram_classes(docs, **how).select(row_id("doc_id").alias("row_id"), "text_hash", "class_key")
+    first = (classes.where("class_key IS NOT NULL").groupBy("class_key")
+             .agg(F.min(F.struct("row_id", "text_hash")).alias("first")).select("first.*"))
+    kept = first.unionAll(classes.where("class_key IS NULL").select("row_id", "text_hash"))
+    return keyed_rows(docs).join(kept, ["row_id", "text_hash"], "left_semi").dropDuplicates(["row_id", "text_hash"]).select("row.*")

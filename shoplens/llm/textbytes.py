@@ -42,6 +42,11 @@ def mixed(hashes: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ``counts[i]`` numbers from each ``starts[i]`` on, one range after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
 def running_sum(values: np.ndarray) -> np.ndarray:
     """Sums that ``span_hashes`` takes differences of; one longer than ``values``."""
     total = np.zeros(len(values) + 1, dtype=np.uint64)
@@ -72,9 +77,9 @@ class TextSlice:
             self._total.append(running_sum(self.data))
         return self._total[0]
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end byte of every word, and the index of the first word of each text."""
-        solid = SOLID[self.data]
+    def words(self, signs: np.ndarray = SOLID) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end byte of every word (run of ``signs``), and the index of the first word of each text."""
+        solid = signs[self.data]
         begins, closes = solid.copy(), solid.copy()
         begins[1:] &= ~solid[:-1]
         closes[:-1] &= ~solid[1:]

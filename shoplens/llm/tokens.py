@@ -12,7 +12,7 @@ import base64
 
 import numpy as np
 
-from shoplens.llm.textbytes import SOLID, TextSlice, span_hashes
+from shoplens.llm.textbytes import SOLID, TextSlice, ranges, span_hashes
 
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 END_OF_TEXT = "<|endoftext|>"
@@ -82,7 +82,7 @@ class PieceEncoder:
         begin = np.cumsum(length) - length
         count = length[which]
         total = np.concatenate([[0], np.cumsum(count)])
-        at = np.arange(total[-1]) + np.repeat(begin[which] - total[:-1], count)
+        at = ranges(begin[which], count)
         return np.frombuffer(b"".join(ids), np.uint32)[at], total[np.searchsorted(starts, bounds)]
 
 
