@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shoplens.llm.labelled import held_out, labelled_texts
 from shoplens.llm.textbytes import TextSlice, mixed, span_hashes, text_slices
@@ -111,5 +112,4 @@ def scored(docs: DataFrame, score) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "score"])
 
     rows = docs.select(*columns, held_out().alias("held_out"))
-    schema = rows.schema.add("score", "double")
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, StructType([*rows.schema, StructField("score", DoubleType())]))
