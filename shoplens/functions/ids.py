@@ -2,7 +2,7 @@
 
 A list is well formed when every comma-separated token, with surrounding
 spaces trimmed, is empty or an integer ('1,2,', ',1, 2', '' and NULL are well
-formed; '1,x' is not). The check is a single regular expression.
+formed; '1,x' is not). Tokens are checked one by one, so lists of any length do.
 """
 
 from __future__ import annotations
@@ -10,16 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-# Every token is spaces, optionally around one integer.
-_TOKEN = r" *(?:[+-]?[0-9]+ *)?"
-WELL_FORMED_LIST = rf"^{_TOKEN}(?:,{_TOKEN})*$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def ids_valid(ids: Column) -> Column:
     """True if every token of the list is empty or an integer after trimming (NULL is valid)."""
-    return F.coalesce(ids.rlike(WELL_FORMED_LIST), F.lit(True))
+    return F.forall(id_tokens(ids), lambda token: token.rlike(INTEGER_TEXT))
 
 
 def id_tokens(ids: Column) -> Column:

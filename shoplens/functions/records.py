@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def pack_fields(fields: list[tuple[str, Column]], delimiter: str = "|") -> Column:
@@ -16,7 +16,7 @@ def pack_fields(fields: list[tuple[str, Column]], delimiter: str = "|") -> Colum
 
 def _pieces(record: Column, delimiter_regex: str) -> Column:
     """Pieces of a record split by a regex, trailing empty pieces dropped."""
-    return F.split(F.regexp_replace(record, f"({delimiter_regex})+$", ""), delimiter_regex)
+    return F.split(F.regexp_replace(record, f"({delimiter_regex})+\\z", ""), delimiter_regex)
 
 
 def unpack_field(record: Column, key: str, delimiter_regex: str = r"\|") -> Column:
@@ -27,7 +27,7 @@ def unpack_field(record: Column, key: str, delimiter_regex: str = r"\|") -> Colu
     and 'a=1=' gives '1'. Keys match exactly, with no trimming.
     """
     parts = F.transform(_pieces(record, delimiter_regex),
-                        lambda p: F.split(F.regexp_replace(p, "=+$", ""), "="))
+                        lambda p: F.split(F.regexp_replace(p, r"=+\z", ""), "="))
     matching = F.filter(parts, lambda a: (F.size(a) == 2) & (F.get(a, 0) == F.lit(key)))
     return F.get(F.get(matching, 0), 1)
 

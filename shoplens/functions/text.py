@@ -23,7 +23,7 @@ def is_not_empty(text: Column) -> Column:
 
 def trim_list_commas(text: Column) -> Column:
     """Remove one leading and one trailing comma (',,a,,' -> ',a,')."""
-    return F.regexp_replace(text, "^,|,$", "")
+    return F.regexp_replace(text, r"^,|,\z", "")
 
 
 def pad_code(code: Column) -> Column:

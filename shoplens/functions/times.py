@@ -16,7 +16,8 @@ DAY_KEY_FORMAT = "yyyyMMdd"
 HOUR_FORMAT = "yyyy-MM-dd_HH"
 
 
-EXACT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Second 60 is excluded here, as the timestamp constructor would roll it over.
+EXACT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def parse_time(text: Column) -> Column:

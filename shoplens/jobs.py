@@ -64,6 +64,7 @@ BATCH_JOBS = {
     "late_order_messages": orders.late_order_messages,
     "order_price_quantiles_approx": orders.order_price_quantiles_approx,
     "turnover_report": orders.turnover_report,
+    "per_batch_turnover_report": orders.per_batch_turnover_report,
     "publish_orders": orders.publish_orders,
     "top_words": words.top_words,
     "normalized_word_count": words.normalized_word_count,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.orders import TURNOVER_TYPE, order_fields
+from shoplens.functions.orders import TURNOVER_TYPE, order_fields, parse_message
 
 
 def with_order(messages: DataFrame) -> DataFrame:
@@ -16,9 +16,11 @@ def with_order(messages: DataFrame) -> DataFrame:
     merges a projection into a generator nor pushes later filters below one,
     so each message is parsed once however many fields and filters read it.
     """
+    # An extra field may repeat a key without making the order bad.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     cols = [F.col(c) for c in messages.columns]
     text = F.col("value").cast("string")
-    parsed = messages.select(*cols, text.alias("_text"), F.try_parse_json(text).alias("_json"))
+    parsed = messages.select(*cols, text.alias("_text"), parse_message(text).alias("_json"))
     order = order_fields(F.col("_text"), F.col("_json")).alias("order")
     return parsed.select(*cols, F.inline(F.array(F.struct(order))))
 

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.tokens import line_tokens, normalized_word, normalized_words
 
-# Largest stop list that is shipped whole to every task; a longer one is
-# joined with a shuffle instead.
-BROADCAST_STOP_LIST_ROWS = 1_000_000
-
-
 def tokens(lines: DataFrame, keep: list[str] | None = None, value: str = "value") -> DataFrame:
     """One row per token (``word``) of each line, single-space rule."""
     return lines.select(*(keep or []), F.explode(line_tokens(F.col(value))).alias("word"))
@@ -29,19 +24,9 @@ def stop_list(stop_words: DataFrame, normalize: bool = False) -> DataFrame:
     return stop_words.select(word.alias("word")).where(F.col("word").isNotNull()).distinct()
 
 
-def small_enough_to_broadcast(df: DataFrame, max_rows: int = BROADCAST_STOP_LIST_ROWS) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows (checked with a bounded count)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def drop_stop_words(words: DataFrame, stop: DataFrame, checked_small: bool | None = None) -> DataFrame:
-    """Tokens that are not exactly a stop word ('hi,' survives the stop word ',').
-
-    The stop list is broadcast after a bounded row count confirms it is small;
-    a larger list falls back to a shuffled anti join.
-    """
-    small = small_enough_to_broadcast(stop) if checked_small is None else checked_small
-    return words.join(F.broadcast(stop) if small else stop, "word", "left_anti")
+def drop_stop_words(words: DataFrame, stop: DataFrame) -> DataFrame:
+    """Tokens that are not exactly a stop word ('hi,' survives the stop word ',')."""
+    return words.join(stop, "word", "left_anti")
 
 
 def word_count(words: DataFrame, keys: list[str] | None = None) -> DataFrame:

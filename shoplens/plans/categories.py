@@ -23,6 +23,7 @@ from shoplens.operators.cohort import cohort_actions, in_date_range, profile_mul
 from shoplens.operators.events import (PRODUCT_COLUMNS, action_events, cohort_item_counts,
                                        count_events, weighted_counts)
 from shoplens.operators.ranking import rank_all, top_k, top_k_per_group
+from shoplens.operators.skew import splittable
 from shoplens.session import run_dir
 from shoplens.sources.tables import ACTION_COLUMNS, catalog_table, preview, read_table, register_tables
 
@@ -59,22 +60,24 @@ def ranked_categories(spark: SparkSession, root: str, **params) -> DataFrame:
 
 def top_categories(spark: SparkSession, root: str, start: str = COHORT_START,
                    end: str = COHORT_END, min_age: int = MIN_AGE, max_age: int = MAX_AGE,
-                   k: int = 10, preview_rows: int = 10, preview_scan: int = 100_000) -> DataFrame:
+                   k: int = 10, preview_rows: int = 10) -> DataFrame:
     """The ``k`` leading categories of the cohort.
 
     Both tables are read from the session catalog by name with named columns
     (they are registered as views over ``root`` first). ``preview_rows`` of
     the kept action rows are printed as a check of the join (0 skips it).
-    The preview joins only the first ``preview_scan`` actions of the date
-    range, so it never shuffles the whole action log; the rows it prints are
-    kept rows, though on a very sparse cohort it may print fewer.
+    They come from the whole date range: as many active users of the cohort
+    are found first, and then their rows are read with a pushed filter, so the
+    log's rows are not shuffled for it.
     """
     register_tables(spark, root, ["visit_actions", "user_profiles"])
     actions = catalog_table(spark, "visit_actions", ACTION_COLUMNS)
     users = catalog_table(spark, "user_profiles", ["user_id", "age"])
     if preview_rows:
-        sample = in_date_range(actions, start, end).limit(preview_scan)
-        cohort_actions(sample, users, start, end, min_age, max_age).show(preview_rows, truncate=False)
+        active = in_date_range(actions, start, end).select("user_id").distinct()
+        found = active.join(profile_multiplicity(users, min_age, max_age), "user_id").limit(preview_rows).collect()
+        theirs = actions.where(F.col("user_id").isin([row["user_id"] for row in found]))
+        cohort_actions(theirs, users, start, end, min_age, max_age).show(preview_rows, truncate=False)
     counts = cohort_category_counts(actions, users, start, end, min_age, max_age)
     return top_k(counts, k, "category_id")
 
@@ -142,7 +145,10 @@ def category_co_orders(spark: SparkSession, root: str) -> DataFrame:
     are shuffled.
     """
     actions = read_table(spark, root, "visit_actions").select("order_category_ids")
-    ids = F.array_sort(F.array_distinct(id_list(F.col("order_category_ids"))))
+    # The generator keeps the list from being parsed again for each of its ids.
+    listed = F.array_sort(F.array_distinct(id_list(F.col("order_category_ids"))))
+    actions = actions.select(listed.alias("ids")).select(F.inline(F.array(F.struct("ids"))))
+    ids = F.col("ids")
     pairs = F.flatten(F.transform(ids, lambda a, i: F.transform(
         F.slice(ids, i + 2, F.greatest(F.size(ids) - i - 1, F.lit(0))),
         lambda b: F.struct(a.alias("category_a"), b.alias("category_b")))))
@@ -201,16 +207,25 @@ def top_sessions_per_top_category(spark: SparkSession, root: str, start: str = C
     clicks = (kept.where(F.col("click_category_id").isNotNull() & (F.col("click_category_id") != 0))
               .groupBy("session_id", "user_id", F.col("click_category_id").alias("category_id"))
               .agg(F.count(F.lit(1)).alias("n")))
-    joined = clicks.join(F.broadcast(leaders), "category_id").join(mult, "user_id")
+    # A crawler's many sessions share one user: let its partition be split.
+    joined = (splittable(clicks.join(F.broadcast(leaders), "category_id"), "user_id")
+              .join(splittable(mult, "user_id"), "user_id"))
     per_session = (joined.groupBy("category_rank", "category_id", "session_id")
                    .agg(F.sum(F.col("n") * F.col("profiles")).cast("bigint").alias("clicks")))
     return top_k_per_group(per_session, ["category_rank", "category_id"], k_sessions, "session_id",
                            metrics=("clicks",))
 
 
+METRIC_COLUMNS = {"click_count": "click_category_id", "order_count": "order_category_ids",
+                  "pay_count": "pay_category_ids"}
+
+
 def _kind_counts(spark: SparkSession, root: str, metric: str, start: str, end: str, min_age: int,
                  max_age: int) -> DataFrame:
-    counts = category_metrics(spark, root, start, end, min_age, max_age)
+    actions, users = _tables(spark, root)
+    used = METRIC_COLUMNS[metric]
+    others = {c: F.lit(None).cast(dict(actions.dtypes)[c]) for c in METRIC_COLUMNS.values() if c != used}
+    counts = cohort_category_counts(actions.withColumns(others), users, start, end, min_age, max_age)
     return counts.where(F.col(metric) > 0).select("category_id", F.col(metric).alias("count"))
 
 

@@ -14,6 +14,7 @@ from shoplens.functions.ids import id_list, ids_valid
 from shoplens.functions.records import unpack_long, update_field
 from shoplens.functions.text import is_empty, is_not_empty, pad_code, trim_list_commas as trim_commas
 from shoplens.functions.times import DAY_KEY_FORMAT, TIME_FORMAT, hour_bucket_text, parse_time
+from shoplens.operators.skew import splittable
 from shoplens.session import run_dir
 from shoplens.sources.tables import read_table
 
@@ -42,10 +43,11 @@ def between_times(df: DataFrame, column: str, after: str | None, before: str | N
     """
     t = parse_time(F.col(column))
     cond = t.isNotNull()
+    # Exact times sort as text, so the same bounds on the raw column reach the scan.
     if after is not None:
-        cond = cond & (t > F.lit(after).cast("timestamp_ntz"))
+        cond = cond & (F.col(column) > after) & (t > F.lit(after).cast("timestamp_ntz"))
     if before is not None:
-        cond = cond & (t < F.lit(before).cast("timestamp_ntz"))
+        cond = cond & (F.col(column) < before) & (t < F.lit(before).cast("timestamp_ntz"))
     return df.where(cond)
 
 
@@ -68,7 +70,7 @@ def elapsed_seconds(spark: SparkSession, root: str) -> DataFrame:
     """
     df = _actions(spark, root)
     t = parse_time(F.col("action_time"))
-    starts = df.groupBy("session_id").agg(F.min(t).alias("_start"))
+    starts = splittable(df.groupBy("session_id").agg(F.min(t).alias("_start")), "session_id")
     joined = df.join(starts, "session_id", "left")
     return joined.select(*df.columns, F.timestamp_diff("SECOND", F.col("_start"), t)
                          .alias("seconds_from_start"))

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.orders import PRICE_TYPE, encode_order
+from shoplens.functions.orders import PRICE_TYPE, TURNOVER_TYPE, encode_order
 from shoplens.functions.text import format_amount
 from shoplens.operators.orders import (bad_messages, first_delivery, partition_lag, turnover,
                                        valid_orders, with_order)
@@ -142,3 +142,25 @@ def publish_orders(spark: SparkSession, root: str, servers: str | None = None,
     output = output or run_dir(spark, "published_orders")
     messages.write.parquet(output)
     return spark.read.schema(messages.schema).parquet(output)
+
+
+def per_batch_turnover_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report of every one-second batch: all provinces' totals so far, as the running job prints them.
+
+    Messages belong to the second of their timestamp. Prices are totalled per
+    second and province first, so the running sums and the repeated lines of
+    provinces without new orders are made from those few rows.
+    """
+    orders = valid_orders(read_table(spark, root, "order_messages"), ["timestamp"])
+    sums = (orders.groupBy(F.date_trunc("second", "timestamp").alias("batch_time"), "province_id")
+            .agg(F.sum("price").alias("added")))
+    seconds = (sums.select("batch_time").distinct()
+               .withColumn("batch", F.row_number().over(Window.orderBy("batch_time")).cast("long")))
+    last = seconds.agg(F.max("batch").alias("last")).first()["last"] or 0
+    history = Window.partitionBy("province_id").orderBy("batch")
+    totals = (sums.join(seconds, "batch_time")
+              .select("province_id", "batch", F.sum("added").over(history).cast(TURNOVER_TYPE).alias("turnover"),
+                      F.lead("batch", 1, last + 1).over(history).alias("next"))
+              .select("province_id", "turnover", F.explode(F.sequence("batch", F.col("next") - 1)).alias("batch")))
+    line = F.concat(F.col("province_id").cast("string"), F.lit("--->"), format_amount(F.col("turnover")))
+    return totals.join(seconds, "batch").select("batch_time", "province_id", "turnover", line.alias("line"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.ranking import top_k
 from shoplens.functions.tokens import normalized_piece, white_space_pieces
-from shoplens.operators.words import (drop_stop_words, small_enough_to_broadcast, stop_list, tokens,
+from shoplens.operators.words import (drop_stop_words, stop_list, tokens,
                                       word_count)
 from shoplens.sources.tables import read_table
 
@@ -49,8 +49,7 @@ def normalized_word_count(spark: SparkSession, root: str) -> DataFrame:
 def stop_word_hits(spark: SparkSession, root: str, channel: str = "socket") -> DataFrame:
     """Per distinct stop word, the tokens of the feed exactly equal to it (0 if none)."""
     stop = _stop(spark, root)
-    listed = F.broadcast(stop) if small_enough_to_broadcast(stop) else stop
-    hits = (tokens(_lines(spark, root, channel)).join(listed, "word", "left_semi")
+    hits = (tokens(_lines(spark, root, channel)).join(stop, "word", "left_semi")
             .groupBy("word").agg(F.count(F.lit(1)).alias("hits")))
     return (stop.join(hits, "word", "left")
             .select("word", F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits")))

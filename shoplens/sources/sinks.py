@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 
 def print_report(lines: DataFrame, batch_time: str, column: str = "line",
-                 order_by: str = "province_id", limit: int = 1000) -> None:
+                 order_by: str = "province_id") -> None:
     """Print report lines under a batch-time header, like a console stream sink."""
     print("-------------------------------------------")
     print(f"Time: {batch_time}")
     print("-------------------------------------------")
-    for row in lines.orderBy(order_by).select(column).limit(limit).toLocalIterator():
+    for row in lines.orderBy(order_by).select(column).toLocalIterator():
         print(row[0])
 
 

@@ -39,8 +39,10 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
 
 
 def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Lines of text from a TCP socket as ``value STRING`` (cannot be replayed)."""
-    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+    """Lines of text from a TCP socket with their arrival time: value, received_at (cannot be replayed)."""
+    lines = (spark.readStream.format("socket").option("host", host).option("port", port)
+             .option("includeTimestamp", "true").load())
+    return lines.withColumnRenamed("timestamp", "received_at")
 
 
 def topic_options(servers: str, topics: str | list[str], starting_offsets: str = "latest",

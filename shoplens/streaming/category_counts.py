@@ -6,8 +6,11 @@ emits only the changed totals (update mode) to a changelog.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.cohort import profile_multiplicity
@@ -42,6 +45,26 @@ def streaming_category_counts(spark: SparkSession, root: str, run: StreamRun | N
     return current_category_counts(spark, run)
 
 
+def _frozen_cohort(spark: SparkSession, multiplicity: DataFrame, run: StreamRun) -> DataFrame:
+    """The run's cohort, written at its first start.
+
+    A list of finished copies is appended to only after a copy is complete, so
+    a start that was interrupted leaves nothing that a later one would read.
+    """
+    finished = f"{run.root}/finished_cohorts"
+    try:
+        name = spark.read.schema("name string").parquet(finished).agg({"name": "min"}).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        name = None
+    if name is None:
+        name = f"cohort-{uuid.uuid4().hex}"
+        multiplicity.write.parquet(f"{run.root}/{name}")
+        spark.range(1).select(F.lit(name).alias("name")).write.mode("append").parquet(finished)
+    return spark.read.schema(multiplicity.schema).parquet(f"{run.root}/{name}")
+
+
 def start_cohort_category_counts(actions: DataFrame, multiplicity: DataFrame, run: StreamRun,
                                  interval: str | None = "5 seconds"):
     """Start cohort category counts as additive per-batch partials.
@@ -51,17 +74,12 @@ def start_cohort_category_counts(actions: DataFrame, multiplicity: DataFrame, ru
     side, and the partial counts are summed on read. The multiplicities are
     written once into the run's folder when the job first starts and read
     from there by every batch (and after a restart), so the profile table is
-    not re-aggregated per batch and all batches see the same cohort.
+    not re-aggregated per batch and all batches see the same cohort. Profiles
+    added later count from the next run on.
     """
     partials = run.table("partials")
     spark = actions.sparkSession
-    frozen = f"{run.root}/cohort"
-    try:
-        cohort = spark.read.schema(multiplicity.schema).parquet(frozen)
-        cohort.limit(1).collect()
-    except AnalysisException:
-        multiplicity.write.parquet(frozen)
-        cohort = spark.read.schema(multiplicity.schema).parquet(frozen)
+    cohort = _frozen_cohort(spark, multiplicity, run)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         partials.write(cohort_item_counts(batch, cohort, id_name="category_id"), batch_id)

@@ -38,7 +38,9 @@ class BatchTable:
         full = T.StructType(list(schema.fields)).add(BATCH_COLUMN, "long")
         try:
             return spark.read.schema(full).option("basePath", self.path).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             # No batch has written yet (the stream had no input).
             return spark.createDataFrame([], full)
 

@@ -181,9 +181,10 @@ def turnover_per_second(spark: SparkSession, root: str) -> DataFrame:
 
 def start_turnover_service(spark: SparkSession, servers: str, run: StreamRun, topic: str = "orders",
                            client_factory=None, starting_offsets: str = "latest",
-                           interval: str = "1 second", min_partitions: int | None = None):
+                           interval: str = "1 second", min_partitions: int | None = None,
+                           max_offsets_per_trigger: int | None = None):
     """Service: running province turnover from a Kafka order topic, every second."""
-    messages = read_topics(spark, servers, topic, starting_offsets, min_partitions=min_partitions)
+    messages = read_topics(spark, servers, topic, starting_offsets, max_offsets_per_trigger, min_partitions)
     return start_province_turnover(messages, run, interval=interval, client_factory=client_factory)
 
 

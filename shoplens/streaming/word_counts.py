@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.operators.words import drop_stop_words, small_enough_to_broadcast, stop_list, tokens
+from shoplens.operators.words import drop_stop_words, stop_list, tokens
 from shoplens.sources.streams import message_values, read_socket, read_table_stream, read_topics
 from shoplens.sources.tables import read_table
 from shoplens.streaming.aggregates import running_count
@@ -39,7 +39,7 @@ def utc_day(ts) -> F.Column:
 def _without_stop_words(words: DataFrame, stop: DataFrame | None) -> DataFrame:
     if stop is None:
         return words
-    return drop_stop_words(words, stop, checked_small=small_enough_to_broadcast(stop))
+    return drop_stop_words(words, stop)
 
 
 def start_running_word_count(lines: DataFrame, run: StreamRun, stop: DataFrame | None = None,
@@ -105,7 +105,7 @@ def start_batch_word_count(lines: DataFrame, run: StreamRun, interval: str | Non
             partial.unpersist()
 
     return start_foreach_batch(lines.select("received_at", "value"), count_batch,
-                               run.checkpoint("batches"), interval=interval)
+                               run.checkpoint("batches"), interval=interval, reused=False)
 
 
 def batch_word_count(spark: SparkSession, root: str, channel: str = "socket",
@@ -120,11 +120,10 @@ def start_daily_word_count(lines: DataFrame, stop: DataFrame, run: StreamRun,
                            interval: str | None = "1 minute"):
     """Per arrival day (UTC), counts of tokens not in the stop list; returns the query."""
     table = run.table("days")
-    small = small_enough_to_broadcast(stop)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         words = tokens(batch, keep=[utc_day(F.col("received_at")).alias("day")])
-        kept = drop_stop_words(words, stop, checked_small=small)
+        kept = drop_stop_words(words, stop)
         table.write(kept.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count")), batch_id)
 
     return start_foreach_batch(lines.select("received_at", "value"), count_batch,
