@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from shoplens.llm.landing import landed
+from shoplens.operators.skew import splittable
 
 
 def _mark(edges: DataFrame) -> tuple:
@@ -25,10 +26,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     while now != before:
         both = edges.unionAll(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-        larger = (both.join(least, "node").where("root > node")
+        larger = (both.join(splittable(least, "node"), "node").where("root > node")
                   .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
-        smaller = (larger.join(least, "node")
+        smaller = (larger.join(splittable(least, "node"), "node")
                    .select(F.explode(F.array(F.struct("node", F.col("least").alias("root")),
                                              F.struct(F.col("root").alias("node"), F.col("least").alias("root")))))
                    .select("col.*").where("node > root").distinct())

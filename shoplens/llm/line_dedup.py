@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplens.llm.components import component_roots
 from shoplens.llm.landing import landed
+from shoplens.operators.skew import splittable
 
 CROWD = 64
 
@@ -87,7 +88,7 @@ def line_classes(docs: DataFrame, edits: int = 1, min_chars: int = 20) -> DataFr
               .select("doc_id", "text_hash", "line", F.coalesce("root", "line_hash").alias("class")))
     member = landed(member, "line-classes")
     first = member.groupBy("class").agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first"))
-    return member.join(first, "class").select(
+    return member.join(splittable(first, "class"), "class").select(
         "doc_id", "text_hash", "line", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"),
         (F.struct("doc_id", "text_hash", "line") != F.col("first")).alias("repeated"))
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from shoplens.llm.landing import landed
 from shoplens.llm.suffix_sort import suffix_array
 from shoplens.llm.textbytes import TextSlice, running_sum, span_hashes, text_slices
+from shoplens.operators.skew import splittable
 
 GRAM = 128
 SHARD_BYTES = 4 << 20
@@ -159,7 +160,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     stretches = landed(source.mapInArrow(_find_stretches(length), STRETCH), "stretches")
     again = (stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.min("stretch").alias("a"), F.max("stretch").alias("b"))
              .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("differ")))
-    shared = landed(stretches.join(again, "anchor"), "shared-stretches")
+    shared = landed(stretches.join(splittable(again, "anchor"), "anchor"), "shared-stretches")
     kinds = (shared.where("differ").groupBy("anchor", "stretch")
              .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "start", "strings")).alias("one")))
     whole = (shared.where("NOT differ").select("doc_id", "text_hash", "start", "strings")
