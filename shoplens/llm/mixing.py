@@ -98,7 +98,8 @@ def mix(places: DataFrame, block_words: int = 128, shard_blocks: int = 4096) ->
                  .withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
                  .select("number", "block", "start", (low - F.col("start")).alias("first_word"),
                          (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) - low).alias("words")))
-    return slots.join(stretches, ["number", "block"])
+    # Slots come out of a few short rows, which would pass for a table small enough to broadcast.
+    return slots.hint("merge").join(stretches, ["number", "block"])
 
 
 def taken(places: DataFrame, **how) -> DataFrame:

@@ -65,6 +65,25 @@ class Words:
         return Words(np.zeros(0, np.int64), np.zeros(1, np.int64), self.features[ranges(self.bounds[distinct], count)],
                      np.concatenate([[0], np.cumsum(count)]))
 
+    def texts_with(self, chosen: np.ndarray) -> np.ndarray:
+        """In how many of the chosen texts each feature occurs."""
+        out = np.zeros(2 * BUCKETS, np.int64)
+        for i in np.flatnonzero(chosen):
+            words = np.unique(self.which[self.first[i]:self.first[i + 1]])
+            out[np.unique(self.only(words).features)] += 1
+        return out
+
+    def suspicious(self, odds: np.ndarray, label: np.ndarray, chance: np.random.Generator) -> tuple[Words, np.ndarray, np.ndarray]:
+        """Windows to learn from, with their words and labels: each text's most suspicious one, and random clean ones."""
+        places, owner = self.windows()
+        suspicion = np.append(np.maximum.reduceat(odds[self.features], self.bounds[:-1]), 0)
+        order = np.lexsort([chance.random(len(owner)), -suspicion[places].max(axis=1), owner])
+        top = order[np.flatnonzero(np.diff(owner[order], prepend=-1))]
+        others = chance.permutation(len(owner))
+        rows = np.concatenate([top, others[label[owner[others]] == 0][:2 * len(top)]])
+        used = np.unique(places[rows][places[rows] >= 0])
+        return self.only(used), np.where(places[rows] >= 0, np.searchsorted(used, places[rows]), -1), label[owner[rows]]
+
     def inputs(self, vectors: np.ndarray) -> np.ndarray:
         """Input vector of each distinct word."""
         return np.add.reduceat(vectors[self.features], self.bounds[:-1]) if len(self.features) else np.zeros((0, vectors.shape[1]), np.float32)
@@ -210,34 +229,20 @@ class ToxicityModel:
         if labels.nunique() < 2:
             raise ValueError("labelled texts of both kinds are needed")
         model, chance = cls(seed), np.random.default_rng(seed)
-        data = pa.array(texts, pa.string()).cast(pa.large_binary())
-        raw = b"".join(x.as_py() or b"" for x in data)
-        bounds = np.concatenate([[0], np.cumsum([len(x.as_py() or b"") for x in data])])
-        words = Words.of(TextSlice(0, np.frombuffer(raw, np.uint8), bounds))
-        label = labels.to_numpy(np.float32)
-        owner = np.repeat(np.arange(len(label)), np.diff(words.first))
-        pairs = np.unique(owner * len(words.bounds) + words.which)
-        text, word = pairs // len(words.bounds), pairs % len(words.bounds)
-        count = np.diff(words.bounds)[word]
-        features = words.features[ranges(words.bounds[word], count)]
-        seen = np.unique(np.repeat(text, count) * (2 * BUCKETS) + features)
-        text, feature = seen // (2 * BUCKETS), seen % (2 * BUCKETS)
-        toxic = np.bincount(feature, label[text], 2 * BUCKETS)
-        clean = np.bincount(feature, 1 - label[text], 2 * BUCKETS)
-        odds = np.log((toxic + 0.5) / (label.sum() + 1)) - np.log((clean + 0.5) / ((1 - label).sum() + 1))
-        odds[toxic + clean < 3] = 0
-        odds = np.where(odds > 1, odds, 0)
+        parts = [(Words.of(part), labels.to_numpy(np.float32)[part.first:part.first + len(part)])
+                 for part in text_slices(pa.array(texts, pa.string()))]
+        toxic, clean = (sum(words.texts_with(label == kind) for words, label in parts) for kind in (1, 0))
+        odds = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((clean + 0.5) / ((1 - labels).sum() + 1))
+        odds = np.where((odds > 1) & (toxic + clean >= 3), odds, 0)
         model.w["vectors"][:, 0] = odds / 4
-        suspicion = np.append(np.maximum.reduceat(odds[words.features], words.bounds[:-1]), 0)
-        places, owner = words.windows()
-        weight = suspicion[places].max(axis=1)
-        order = np.lexsort([chance.random(len(owner)), -weight, owner])
-        top = order[np.flatnonzero(np.diff(owner[order], prepend=-1))]
-        others = chance.permutation(len(owner))
-        others = others[label[owner[others]] == 0][:2 * len(top)]
-        rows = np.concatenate([top, others])
-        model.train(words, places[rows], label[owner[rows]], epochs, seed)
-        output = np.nan_to_num(model.outputs(words), neginf=-10)
+        chosen = [words.suspicious(odds, label, chance) for words, label in parts if len(words.which)]
+        features, places, kinds = zip(*chosen)
+        offset = np.cumsum([0, *(len(words.bounds) - 1 for words in features)])
+        bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(words.bounds) for words in features]))])
+        every = Words(np.zeros(0, np.int64), np.zeros(1, np.int64), np.concatenate([words.features for words in features]), bounds)
+        model.train(every, np.concatenate([np.where(x >= 0, x + o, -1) for x, o in zip(places, offset)]), np.concatenate(kinds), epochs, seed)
+        output = np.nan_to_num(np.concatenate([model.outputs(words) for words, _ in parts]), neginf=-10)
+        label = labels.to_numpy(np.float32)
         slope, shift = 1.0, 0.0
         for _ in range(300):  # one-dimensional logistic regression of the label on the highest output
             error = _gates(slope * output + shift) - label
