@@ -219,7 +219,7 @@ class ToxicityModel:
         return _gates(np.clip(slope * self.outputs(Words.of(texts)) + shift, -30, 30))
 
     @classmethod
-    def fit(cls, texts: pd.Series, labels: pd.Series, epochs: int = 6, seed: int = 1) -> ToxicityModel:
+    def fit(cls, texts: pd.Series, labels: pd.Series, epochs: int = 3, seed: int = 1) -> ToxicityModel:
         """Learn from whole texts of which only some windows bear out the label.
 
         Features that stand out in toxic texts give the vectors a start and
@@ -233,7 +233,8 @@ class ToxicityModel:
                  for part in text_slices(pa.array(texts, pa.string()))]
         toxic, clean = (sum(words.texts_with(label == kind) for words, label in parts) for kind in (1, 0))
         odds = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((clean + 0.5) / ((1 - labels).sum() + 1))
-        odds = np.where((odds > 1) & (toxic + clean >= 3), odds, 0)
+        odds -= 1.5 * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))  # what chance may have added
+        odds = np.where(odds > 1, odds, 0)
         model.w["vectors"][:, 0] = odds / 4
         chosen = [words.suspicious(odds, label, chance) for words, label in parts if len(words.which)]
         features, places, kinds = zip(*chosen)
