@@ -87,7 +87,9 @@ def mix(places: DataFrame, block_words: int = 128, shard_blocks: int = 4096) ->
     order = Window.orderBy("number")
     sources = (sources.withColumn("before", F.coalesce(F.sum("slots").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .withColumn("all", F.sum("slots").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-    runs = sources.where("slots > 0").withColumn("run", F.explode(F.expr(f"sequence(0, (slots - 1) div {SLOT_RUN})"))).repartition("number", "run")
+    # A fixed number of partitions: these few rows become many, so they must not be gathered in one task.
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = sources.where("slots > 0").withColumn("run", F.explode(F.expr(f"sequence(0, (slots - 1) div {SLOT_RUN})"))).repartition(tasks, "number", "run")
     slots = runs.withColumn("k", F.explode(F.expr(f"sequence(run * {SLOT_RUN}, least(slots, (run + 1) * {SLOT_RUN}) - 1)")))
     at = permuted(F.col("before") + F.col("k"), F.col("all"), F.lit("slots"))
     slots = slots.select("number", permuted(F.col("k") % F.col("blocks"), F.col("blocks"), F.col("number")).alias("block"),
