@@ -24,6 +24,7 @@ WINDOW, STRIDE = 64, 32
 BUCKETS = 1 << 15
 INPUTS, STATES = 8, 8
 GRAM = 4
+DECAY = 0.003
 
 LETTERS = np.zeros(256, dtype=bool)
 LETTERS[128:] = True
@@ -201,11 +202,15 @@ class ToxicityModel:
         return grad
 
     def train(self, words: Words, places: np.ndarray, labels: np.ndarray, epochs: int, seed: int) -> None:
-        """Adam on shuffled batches of windows."""
+        """Adam on shuffled batches of windows.
+
+        Feature vectors decay, so features seen a few times say little, and the
+        weights are averaged over all steps but those of the first third.
+        """
         chance = np.random.default_rng(seed)
-        mean, spread = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
-        step = 0
-        for _ in range(epochs):
+        mean, spread, average = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(3))
+        step = averaged = 0
+        for epoch in range(epochs):
             order = chance.permutation(len(labels))
             for low in range(0, len(order), 128):
                 rows, step = order[low:low + 128], step + 1
@@ -213,13 +218,19 @@ class ToxicityModel:
                     mean[name] = 0.9 * mean[name] + 0.1 * g
                     spread[name] = 0.99 * spread[name] + 0.01 * g * g
                     self.w[name] -= 0.01 * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(spread[name] / (1 - 0.99 ** step)) + 1e-7)
+                self.w["vectors"] *= 1 - DECAY
+                if epoch >= epochs // 3:
+                    averaged += 1
+                    for name, total in average.items():
+                        total += (self.w[name] - total) / averaged
+        self.w = average
 
     def score(self, texts: TextSlice) -> np.ndarray:
         slope, shift = self.line
         return _gates(np.clip(slope * self.outputs(Words.of(texts)) + shift, -30, 30))
 
     @classmethod
-    def fit(cls, texts: pd.Series, labels: pd.Series, epochs: int = 6, seed: int = 1) -> ToxicityModel:
+    def fit(cls, texts: pd.Series, labels: pd.Series, epochs: int = 3, seed: int = 1) -> ToxicityModel:
         """Learn from whole texts of which only some windows bear out the label.
 
         Features that stand out in toxic texts give the vectors a start and
@@ -252,7 +263,7 @@ class ToxicityModel:
         return model
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1500) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> DataFrame:
     """The columns of ``docs`` with ``held_out`` and ``score`` (0 to 1, higher: more toxic) added.
 
     The network learns from at most ``rows_per_class`` documents of each value
