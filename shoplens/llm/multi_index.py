@@ -117,8 +117,9 @@ def nearest(items: DataFrame, queries: DataFrame, k: int = 20, centres: int = 64
         rows[first, second] = n
     # The rows of a first centroid meet its visitors in tasks of a bounded size.
     parts = F.element_at(F.lit([max(1, -(-int(n) // block_rows)) for n in rows.sum(axis=1)]), F.col("first") + 1)
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, but much work for each row
-    visits = (queries.repartition(tasks, "id").mapInPandas(_visit_all(books, rows.ravel(), max(int(share * total), 50 * k)),
+    # Few bytes, but much work for each row. The queries are already partitioned by id: another expression moves them.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = (queries.repartition(tasks, F.xxhash64("id")).mapInPandas(_visit_all(books, rows.ravel(), max(int(share * total), 50 * k)),
                                   "id long, vector array<double>, first int, seconds array<int>")
               .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))))
     found = (visits.groupBy("first", "part").cogroup(indexed.withColumn("part", block(parts)).groupBy("first", "part"))
