@@ -6,6 +6,9 @@ a place that its length and number limit. So lines only meet if they share such
 a segment, and meeting pairs are verified by banded edit distance. Where many
 lines share one, it is cut out and the rest divided again: lines that still
 agree differ in ever less text, so no large group is ever compared pairwise.
+
+A changed word is many edits, so long lines are joined by words as well, with
+each word as one letter. How many words may differ grows with their number.
 """
 
 from __future__ import annotations
@@ -17,23 +20,46 @@ from shoplens.llm.landing import landed
 from shoplens.operators.skew import splittable
 
 CROWD = 64
+# Blanks part words; in scripts without them each character counts as a word.
+BETWEEN_WORDS = r"\s+|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF])"
+WORD_EDITS = {12: 1, 48: 2, 192: 3}  # from so many words on, so many may differ
+
 
+def _segments(text: str, edits: int, group: Column, words: bool = False) -> Column:
+    """All (key, start, chars) under which a text, or array of words, meets others.
 
-def _segments(text: str, edits: int, group: Column) -> Column:
-    """All (key, start, chars) under which a text meets others: its own segments and where shorter texts' may stand."""
-    size, parts, out = F.length(text), edits + 1, {}
+    These are its own segments and where shorter texts' may stand.
+    """
+    size, parts, out = F.size(text) if words else F.length(text), edits + 1, {}
+    part = F.slice if words else F.substring
     for less in range(edits + 1):
         shorter = size - less
         for i in range(parts):
             start = F.floor(shorter * i / parts).cast("int")
             chars = F.floor(shorter * (i + 1) / parts).cast("int") - start
             for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1):
-                piece = F.substring(F.col(text), start + shift + 1, chars)
+                piece = part(F.col(text), start + shift + 1, chars)
                 out[less, i, shift] = F.struct(F.xxhash64(group, shorter, F.lit(i), piece).alias("key"),
                                                (start + shift).alias("start"), chars.alias("chars"))
     return F.array(*out.values())
 
 
+def _word_bands() -> list[tuple[int, Column]]:
+    """Each number of words that may differ, and which rows with ``words`` it is for.
+
+    A line meets shorter ones of the band below its own size too.
+    """
+    ends = [*list(WORD_EDITS)[1:], None]
+    return [(edits, (F.size("words") >= least) & (F.lit(True) if end is None else F.size("words") < end + edits))
+            for (least, edits), end in zip(WORD_EDITS.items(), ends)]
+
+
+def _as_letters(words: str) -> Column:
+    """A string with one character for each word, out of a million."""
+    letter = lambda word: F.lpad(F.hex(F.xxhash64(word).bitwiseAND(F.lit(0xFFFFF)) + 0x10000), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, letter), "")), "UTF-32")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
                         F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
@@ -71,19 +97,27 @@ def line_classes(docs: DataFrame, edits: int = 1, min_chars: int = 20) -> DataFr
     """One row per line that is not blank: doc_id, text_hash, line (from 0), first_doc_id, first_line, repeated.
 
     Lines are alike if equal or, from ``min_chars`` characters on, if linked by
-    steps of at most ``edits`` edits. The first of a class has the smallest
+    steps of at most ``edits`` edits or, in long lines, of as many changed,
+    added or missing words as ``WORD_EDITS`` allows the shorter one. The first of a class has the smallest
     doc_id and line; all others are ``repeated``. Repeated rows of one document
     count as one. ``text_hash`` tells texts with the same doc_id apart.
     """
-    lines = _lines(docs)
-    keys = F.when(F.length("text") >= min_chars, F.array_distinct(F.transform(
-        _segments("text", edits, F.lit(0).cast("long")), lambda x: x["key"])))
-    known = landed(lines.select("doc_id", "text_hash", "line", "line_hash", keys.alias("keys")), "lines")
+    lines, whole = _lines(docs), F.lit(0).cast("long")
+    key = lambda segments: F.transform(segments, lambda x: x["key"])
+    by_words = [F.when(band, key(_segments("words", n, whole, words=True))).otherwise(F.array().cast("array<bigint>"))
+                for n, band in _word_bands()]
+    keys = F.when(F.length("text") >= min_chars, F.array_distinct(F.concat(key(_segments("text", edits, whole)), *by_words)))
+    known = landed(lines.withColumn("words", F.split("text", BETWEEN_WORDS)).select("doc_id", "text_hash", "line", "line_hash", keys.alias("keys")), "lines")
     keyed = known.select("line_hash", F.explode("keys").alias("key"))
-    shared = (keyed.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("key"))
+    shared = keyed.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("key")
+    shared = landed(shared, "shared-keys")  # its size is then known: if few are shared, the others are not shuffled again
     meeting = landed(keyed.join(shared, "key").select("line_hash").distinct(), "meeting-lines")
     texts = lines.select("line_hash", "text").join(meeting, "line_hash").groupBy("line_hash").agg(F.min("text").alias("text"))
-    roots = component_roots(_links(landed(texts, "line-texts"), edits))
+    texts = landed(texts.withColumn("words", F.split("text", BETWEEN_WORDS)), "line-texts")
+    links = _links(texts, edits)
+    for n, band in _word_bands():
+        links = links.unionAll(_links(landed(texts.where(band).select("line_hash", _as_letters("words").alias("text")), "line-words"), n))
+    roots = component_roots(links)
     member = (known.join(roots.withColumnRenamed("node", "line_hash"), "line_hash", "left")
               .select("doc_id", "text_hash", "line", F.coalesce("root", "line_hash").alias("class")))
     member = landed(member, "line-classes")

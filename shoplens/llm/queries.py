@@ -33,7 +33,7 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every document with the first line it equals but for one edit at most."""
+    """Every line of every document with the first line it equals but for one edit or, if long, a few words."""
     return line_classes(_table(spark, folder, "documents")).drop("text_hash")
 
 

@@ -141,6 +141,19 @@ def test_lines_within_one_edit_are_one_class(spark):
     assert kept == {1: "\n".join([lines[0], *lines[3:]]), 3: None, 4: ""}
 
 
+def test_long_lines_may_differ_in_words(spark):
+    words = [f"word{i}" for i in range(60)]
+    def line(size, *changed):
+        return " ".join("replacement" if i in changed else x for i, x in enumerate(words[:size]))
+    other = "这是为测试编写的一个没有空格的很长的句子它只在两个字上有所不同因此应当被视为同一行文字而不是两行不同的文字对吧"
+    # The sentence in other is made up for this test.
+    lines = [line(12), line(12, 5), line(11), line(30, 3), line(30, 3, 9, 20), line(60), line(60, 0, 31), line(60, 7, 8, 40, 50, 51),
+             " ".join(words[:20] + words[21:30] + ["end"]), other, other.replace("测", "考").replace("同一", "同样"), line(10, 2), line(10, 6)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    firsts = {r.doc_id: r.first_doc_id for r in line_classes(docs).collect()}
+    assert firsts == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8, 9: 9, 10: 9, 11: 11, 12: 12}
+
+
 def test_many_lines_that_share_a_half_are_divided_again(spark):
     numbered = [f"All of these lines begin alike and end in {i:04d}" for i in range(0, 3000, 20)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*numbered, numbered[7][:-1] + "5"])], "doc_id long, text string")
