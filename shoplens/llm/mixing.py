@@ -115,18 +115,25 @@ def taken(places: DataFrame, **how) -> DataFrame:
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """The mix as documents: each row of ``docs`` as often as it is drawn, cut to the words drawn that time.
 
-    Texts without words are drawn once. The columns are those of ``docs``.
+    Words that do not stand together in a document come out as rows of their
+    own, so no text joins separate passages. Texts without words are drawn
+    once. The columns are those of ``docs``.
     """
     places = placed(docs)
-    drawn = (mix(places, **how).groupBy("number", "start", "copy")
-             .agg(F.sum("words").alias("words"), F.min("first_word").alias("first_word"),
-                  F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("parts")))
+    in_order = Window.partitionBy("number", "start", "copy").orderBy("block")
+    drawn = (mix(places, **how).withColumn("run", F.col("block") - F.row_number().over(in_order))
+             .groupBy("number", "start", "copy", "run").agg(F.sum("words").alias("words"), F.min("first_word").alias("first_word"))
+             .groupBy("number", "start", "copy")
+             .agg(F.sum("words").alias("words"), F.collect_list(F.struct("first_word", "words")).alias("parts")))
     rows = (places.alias("p").join(drawn.alias("w"), (F.col("p.number") == F.col("w.number")) & (F.col("p.start") == F.col("w.start"))
                                    & (F.col("p.size") > 0), "left")
             .where("p.size = 0 OR w.words IS NOT NULL")
             .select(row_id("p.doc_id").alias("row_id"), "p.text_hash", (F.coalesce("w.words", F.lit(0)) == F.col("p.size")).alias("whole"), "w.parts"))
     words = F.regexp_extract_all("row.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    cut = F.ltrim(F.array_join(F.flatten(F.transform("parts", lambda x: F.slice(words, x["first_word"].cast("int") + 1, x["words"].cast("int")))), ""))
-    text = F.when(F.col("whole"), F.col("row.text")).otherwise(cut)
+    passage = lambda found, x: F.ltrim(F.array_join(F.slice(found, x["first_word"].cast("int") + 1, x["words"].cast("int")), ""))
+    # The words are an argument of the outer function, so they are found once and not for each passage.
+    cut = F.flatten(F.transform(F.array(words), lambda found: F.transform("parts", lambda x: passage(found, x))))
+    texts = F.when(F.col("whole"), F.array("row.text")).otherwise(cut)
     return (keyed_rows(docs).dropDuplicates(["row_id", "text_hash"]).join(rows, ["row_id", "text_hash"])
-            .select(*(text.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns)))
+            .select("row", F.explode(texts).alias("passage"))
+            .select(*(F.col("passage").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns)))

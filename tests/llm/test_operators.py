@@ -129,6 +129,14 @@ def test_the_mix_meets_its_targets(docs, rows):
     assert words == found["taken"].sum()
 
 
+def test_the_mix_never_joins_separate_passages(spark):
+    texts = {i: " ".join(f"{i}-{k}" for k in range(200)) for i in range(12)}
+    docs = spark.createDataFrame([(i, x, "abc"[i % 3]) for i, x in texts.items()], "doc_id long, text string, source string")
+    mixed = mixed_documents(docs, block_words=8).collect()
+    assert any(r.text != texts[r.doc_id] for r in mixed)
+    assert all(f" {r.text} " in f" {texts[r.doc_id]} " for r in mixed)
+
+
 def test_lines_within_one_edit_are_one_class(spark):
     lines = ["The same line in two documents.", "The same line in two documents!", "The same line in two documents",
              "Another line that stands alone here", "short", "shorn"]
