@@ -6,7 +6,9 @@ neighbouring strings with one anchor form a stretch, and only stretches whose
 anchor occurs again can hold a repeat. Stretches that are equal as a whole are
 settled by their hashes. The different ones are brought together by anchor and
 ordered by a suffix array built by induced sorting; a string that shares its
-first ``length`` bytes with its neighbour in that order is a repeat.
+first ``length`` bytes with its neighbour in that order is a repeat. An anchor
+with more different stretches than one shard takes is divided into its single
+strings, which meet by their hashes, so no task has to hold a whole anchor.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from shoplens.llm.landing import landed
 from shoplens.llm.suffix_sort import suffix_array
-from shoplens.llm.textbytes import TextSlice, running_sum, span_hashes, text_slices
+from shoplens.llm.textbytes import TextSlice, ranges as number_ranges, running_sum, span_hashes, text_slices
 from shoplens.operators.skew import splittable
 
 GRAM = 128
@@ -128,6 +130,22 @@ def _sort_shards(length: int):
     return run
 
 
+def _single_strings(length: int):
+    """Place and hash of every string of the stretches."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for low in range(0, len(frame), 1000):
+                some = frame.iloc[low:low + 1000]
+                size = some["bytes"].str.len().to_numpy().astype(np.int64)
+                count, first = size - length + 1, np.cumsum(size) - size
+                at, row = number_ranges(first, count), np.repeat(np.arange(len(some)), count)
+                total = running_sum(np.frombuffer(b"".join(some["bytes"]), np.uint8))
+                yield pd.DataFrame({"doc_id": some["doc_id"].astype("Int64").array[row], "text_hash": some["text_hash"].to_numpy()[row],
+                                    "begin": some["start"].to_numpy()[row] + at - first[row],
+                                    "string": span_hashes(total, at, at + length).view(np.int64)})
+    return run
+
+
 def _without(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Merge each text's repeated ranges and keep the bytes outside them."""
     for frame in frames:
@@ -163,20 +181,33 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     shared = landed(stretches.join(splittable(again, "anchor"), "anchor"), "shared-stretches")
     kinds = (shared.where("differ").groupBy("anchor", "stretch")
              .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "start", "strings")).alias("one")))
+    kinds = landed(kinds, "different-stretches")
+    crowded = landed(kinds.groupBy("anchor").agg(F.sum(F.col("one.strings") + length - 1).alias("held"))
+                     .where(F.col("held") > SHARD_BYTES).select("anchor"), "crowded-anchors")
     whole = (shared.where("NOT differ").select("doc_id", "text_hash", "start", "strings")
              .unionAll(shared.where("differ").join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"])
                        .select("doc_id", "text_hash", "start", "strings"))
              .select("doc_id", "text_hash", F.col("start").alias("begin"),
                      (F.col("start") + F.col("strings") + length - 1).alias("finish")))
-    wanted = (kinds.select("anchor", "one.*").groupBy("doc_id", "text_hash")
-              .agg(F.collect_list(F.struct("start", "strings", "anchor")).alias("wanted")))
     same = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.text_hash") == F.col(f"{b}.text_hash"))
-    cut = (source.alias("s").join(wanted.alias("w"), same("s", "w"))
-           .select("s.doc_id", "s.text_hash", F.encode("s.text", "UTF-8").alias("bytes"), "w.wanted")
-           .mapInPandas(_cut_out(length), "doc_id long, text_hash long, start long, anchor long, bytes binary"))
-    partly = (cut.repartition("anchor").sortWithinPartitions("anchor")
+
+    def cut(some: DataFrame) -> DataFrame:
+        wanted = (some.select("anchor", "one.*").groupBy("doc_id", "text_hash")
+                  .agg(F.collect_list(F.struct("start", "strings", "anchor")).alias("wanted")))
+        return (source.alias("s").join(wanted.alias("w"), same("s", "w"))
+                .select("s.doc_id", "s.text_hash", F.encode("s.text", "UTF-8").alias("bytes"), "w.wanted")
+                .mapInPandas(_cut_out(length), "doc_id long, text_hash long, start long, anchor long, bytes binary"))
+
+    partly = (cut(kinds.join(crowded, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor")
               .mapInPandas(_sort_shards(length), "doc_id long, text_hash long, begin long, finish long"))
-    ranges = landed(whole.unionAll(partly), "repeats").groupBy("doc_id", "text_hash").agg(
+    found = whole.unionAll(partly)
+    if not crowded.isEmpty():
+        strings = landed(cut(kinds.join(crowded, "anchor")).mapInPandas(
+            _single_strings(length), "doc_id long, text_hash long, begin long, string long"), "single-strings")
+        twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+        found = found.unionAll(strings.join(splittable(twice, "string"), "string")
+                               .select("doc_id", "text_hash", "begin", (F.col("begin") + length).alias("finish")))
+    ranges = landed(found, "repeats").groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("begin", "finish")).alias("ranges"))
     return (source.alias("s").join(ranges.alias("r"), same("s", "r"), "left")
             .select("s.doc_id", F.encode("s.text", "UTF-8").alias("bytes"), "r.ranges")

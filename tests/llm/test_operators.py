@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.llm import repeated_text
 from shoplens.llm.exact_search import exact_top_k
 from shoplens.llm.line_dedup import line_classes, without_repeated_lines
 from shoplens.llm.mixing import mixed_documents, placed, taken
@@ -91,6 +92,30 @@ def test_repeated_strings_are_removed_wherever_they_stand(docs, rows):
     assert Counter((r.doc_id, bytes(r.kept)) for r in remove_repeats(docs).collect()) == expected
 
 
+def test_no_task_sorts_more_of_an_anchor_than_a_shard_takes(spark, monkeypatch):
+    chance = random.Random(5)
+    letters = lambda n: "".join(chance.choices("abcdefgh", k=n))
+    passage, most = letters(900), 5000
+    texts = [letters(300) + passage + letters(300) for _ in range(40)]
+    sort_shards = repeated_text._sort_shards
+
+    def watched(length):
+        def run(frames):
+            def small(frame):
+                assert frame["bytes"].str.len().groupby(frame["anchor"]).sum().le(most).all()
+                return frame
+            return sort_shards(length)(map(small, frames))
+        return run
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", most)
+    monkeypatch.setattr(repeated_text, "_sort_shards", watched)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places = Counter(x[i:i + 400] for x in texts for i in range(len(x) - 399))
+    for r in remove_repeats(docs).collect():
+        text = texts[r.doc_id]
+        gone = {k for i in range(len(text) - 399) if places[text[i:i + 400]] > 1 for k in range(i, i + 400)}
+        assert bytes(r.kept).decode() == "".join(c for k, c in enumerate(text) if k not in gone)
+
+
 @pytest.mark.parametrize("letters", [1, 2, 4, 255])
 def test_suffix_array_orders_all_suffixes(letters):
     text = np.random.default_rng(letters).integers(0, letters + 1, 600).astype(np.uint8)
