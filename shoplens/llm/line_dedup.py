@@ -79,6 +79,7 @@ def _links(texts: DataFrame, edits: int) -> DataFrame:
         pairs = (few.alias("a").join(few.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.line_hash") > F.col("b.line_hash")))
                  .where(F.levenshtein("a.text", "b.text", edits) >= 0)
                  .select(F.col("a.line_hash").alias("node"), F.col("b.line_hash").alias("root")).distinct())
+        pairs = landed(pairs, "line-pairs")
         links = pairs if links is None else links.unionAll(pairs)
         crowded = keyed.where(F.col("n") > CROWD)
         if crowded.isEmpty():
