@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplens.session import run_dir
 
@@ -27,3 +27,9 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def row_id(doc_id: str) -> Column:
     """The doc_id as a join key: a null one gets the smallest number."""
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself wrote in this run and needs no more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoplens.llm.exact_dedup import exact_copies
 from shoplens.llm.exact_search import exact_top_k
 from shoplens.llm.line_dedup import line_classes
 from shoplens.llm.mixing import placed, taken
@@ -14,6 +17,8 @@ from shoplens.llm.quality import quality_scores
 from shoplens.llm.repeated_text import remove_repeats
 from shoplens.llm.toxicity import toxicity_scores
 from shoplens.llm.url_filter import judge_urls
+from shoplens.llm.vector_codes import coded_vectors
+from shoplens.operators.skew import splittable
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +87,21 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; 0.5 or more counts as toxic."""
     return toxicity_scores(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A 4-bit code for each eighth of every vector, and how far the coded vectors are from the real ones."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    codes, books = coded_vectors(vectors)
+    digest = sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    label = F.coalesce(F.concat(F.lit("="), "label"), F.lit("none")).alias("label")
+    codes = codes.withColumn("label", label)
+    errors = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    return codes.join(splittable(errors, "label"), "label").select(
+        F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of those with the same text."""
+    return exact_copies(_table(spark, folder, "documents"))

@@ -7,14 +7,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def usable(vectors: DataFrame, drop_zero: bool = False) -> DataFrame:
-    """Columns id and vector (array of double) of the rows that can take part.
+def usable(vectors: DataFrame, drop_zero: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Columns id, vector (array of double) and ``keep`` of the rows that can take part.
 
     Null vectors, null ids, vectors with a null or non-finite component and
     those of another length than most are left out, and zero ones on request.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    rows = vectors.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<double>").alias("vector")).where(
+    rows = vectors.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<double>").alias("vector"),
+                          *keep).where(
         F.col("id").isNotNull() & (F.size("vector") > 0) & F.forall("vector", finite))
     if drop_zero:
         rows = rows.where(F.exists("vector", lambda x: x != 0))
