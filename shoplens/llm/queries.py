@@ -18,6 +18,7 @@ from shoplens.llm.repeated_text import remove_repeats
 from shoplens.llm.toxicity import toxicity_scores
 from shoplens.llm.url_filter import judge_urls
 from shoplens.llm.vector_codes import coded_vectors
+from shoplens.llm.whitening import whitened_vectors
 from shoplens.operators.skew import splittable
 
 
@@ -102,6 +103,11 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight whitened components of every vector that explain most."""
+    return whitened_vectors(_vectors(spark, folder), 8, 1024, 100_000).withColumnRenamed("id", "vec_id")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of those with the same text."""
     return exact_copies(_table(spark, folder, "documents"))

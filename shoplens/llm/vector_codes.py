@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from shoplens.llm.landing import delete_folder, landed
-from shoplens.llm.vectors import usable
+from shoplens.llm.vectors import element_sums, usable
 from shoplens.session import run_dir
 
 ENTRIES = 16
@@ -63,7 +63,7 @@ def loosened(near: np.ndarray, low: np.ndarray, moves: np.ndarray, carried: int)
     most = np.full((len(near), 1), moves.max())
     low = low - np.hstack([-moves[near[:, :1]], moves[near[:, 1:]], most])
     low[:, 0] *= 1 + SLACK
-    low[:, 1:] = np.maximum(low[:, 1:] - SLACK * (low[:, 1:] + 2 * most), 0)
+    low[:, 1:] = np.maximum(low[:, 1:] * (1 - SLACK) - 2 * SLACK * most, 0)
     # Let each bound hold for all later entries too; then any of them can be the outer one.
     low[:, 1:] = np.minimum.accumulate(low[:, :0:-1], axis=1)[:, ::-1]
     return near[:, :carried], low[:, :carried + 1]
@@ -139,15 +139,6 @@ def _coded(books: np.ndarray, moves: np.ndarray | None, carried: int):
     return run
 
 
-def _totals(state: DataFrame, length: int) -> np.ndarray:
-    added = (state.where("sums IS NOT NULL").select(F.posexplode("sums").alias("at", "part"))
-             .groupBy("at").agg(F.sum("part").alias("sum")).collect())
-    totals = np.zeros(length, np.int64)
-    for row in added:
-        totals[row["at"]] = row["sum"]
-    return totals
-
-
 def coded_vectors(vectors: DataFrame, positions: int = 8, rounds: int = 6, scale: int = 4096) -> tuple[DataFrame, np.ndarray]:
     """Columns id, label, code (an entry's index for each position) and error, and the codebooks.
 
@@ -173,7 +164,7 @@ def coded_vectors(vectors: DataFrame, positions: int = 8, rounds: int = 6, scale
         state = spark.read.schema(STATE).parquet(f"{folder}/{turn}")
         if turn:
             delete_folder(spark, f"{folder}/{turn - 1}")
-        totals = _totals(state, books.size + books[:, :, 0].size + len(first) + 1)
+        totals = element_sums(state.where("sums IS NOT NULL"), "sums")
         sums = totals[:-len(first) - 1].reshape(*books.shape[:2], -1)
         number = sums[:, :, -1:]
         new = np.where(number > 0, sums[:, :, :-1] // np.maximum(number, 1), books)

@@ -23,6 +23,12 @@ def usable(vectors: DataFrame, drop_zero: bool = False, keep: tuple[str, ...] =
     return rows.where(F.size("vector") == length)
 
 
+def element_sums(arrays: DataFrame, column: str) -> np.ndarray:
+    """The arrays of long in ``column`` added up element by element; empty without any."""
+    added = arrays.select(F.posexplode(column).alias("at", "part")).groupBy("at").agg(F.sum("part").alias("sum")).collect()
+    return np.array([row["sum"] for row in sorted(added)], np.int64)
+
+
 def one_per_id(queries: DataFrame) -> DataFrame:
     """A repeated query id is searched once, with its smallest vector."""
     return queries.groupBy("id").agg(F.min("vector").alias("vector"))
