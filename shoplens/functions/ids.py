@@ -24,12 +24,15 @@ def id_tokens(ids: Column) -> Column:
     return F.coalesce(F.filter(tokens, lambda t: t != ""), F.array().cast("array<string>"))
 
 
+def integer_id(token: Column) -> Column:
+    """A trimmed token as BIGINT; one that is not an integer fails the job rather than losing an id."""
+    return F.when(token.rlike(INTEGER_TEXT), token.cast("bigint")).otherwise(
+        F.raise_error(F.concat(F.lit("not an integer id: "), token)).cast("bigint"))
+
+
 def id_list(ids: Column) -> Column:
     """The ids of a list as ``array<bigint>``, in order, repeats kept; NULL or '' gives [].
 
     A token that is not an integer fails the job rather than losing ids.
     """
-    def to_long(t: Column) -> Column:
-        return F.when(t.rlike(INTEGER_TEXT), t.cast("bigint")).otherwise(
-            F.raise_error(F.concat(F.lit("not an integer id: "), t)).cast("bigint"))
-    return F.transform(id_tokens(ids), to_long)
+    return F.transform(id_tokens(ids), integer_id)

@@ -50,3 +50,13 @@ def hour_bucket_text(text: Column) -> Column:
 def seconds_between(end: Column, start: Column) -> Column:
     """Signed whole seconds from ``start`` to ``end`` (BIGINT)."""
     return F.timestamp_diff("SECOND", start, end)
+
+
+def utc_date(timestamp: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
+
+
+def utc_hour(timestamp: Column) -> Column:
+    """The start of a timestamp's UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(timestamp) / 3600) * 3600)

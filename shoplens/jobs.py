@@ -6,7 +6,8 @@ function returns a DataFrame (stream jobs run to completion first).
 
 from __future__ import annotations
 
-from shoplens.plans import activity, categories, columns, orders, words
+from shoplens.plans import (activity, categories, columns, orders, recommendations, sessions, users,
+                            words)
 from shoplens.streaming import category_counts, turnover, word_counts
 
 BATCH_JOBS = {
@@ -71,6 +72,19 @@ BATCH_JOBS = {
     "stop_word_hits": words.stop_word_hits,
     "distinct_words_approx": words.distinct_words_approx,
     "frequent_words_approx": words.frequent_words_approx,
+    "action_log_profile": activity.action_log_profile,
+    "turnover_spikes": orders.turnover_spikes,
+    "trending_words": words.trending_words,
+    "similar_products": recommendations.similar_products,
+    "product_recommendations": recommendations.product_recommendations,
+    "unpaid_orders": recommendations.unpaid_orders,
+    "sampled_sessions": sessions.sampled_sessions,
+    "search_conversions": sessions.search_conversions,
+    "peak_concurrent_sessions": sessions.peak_concurrent_sessions,
+    "user_portraits": users.user_portraits,
+    "user_retention": users.user_retention,
+    "user_segments": users.user_segments,
+    "likely_buyers": users.likely_buyers,
 }
 
 STREAM_JOBS = {

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.ids import INTEGER_TEXT
+from shoplens.functions.ids import integer_id
 
 CLICK, ORDER, PAY = 0, 1, 2
 
@@ -34,9 +34,14 @@ def action_events(actions: DataFrame, keep: list[str], columns=CATEGORY_COLUMNS)
                            .alias("kind", "ids"))
     pieces = lists.select(*keep, "kind", F.explode(F.split("ids", ",")).alias("piece"))
     tokens = pieces.select(*keep, "kind", F.trim("piece").alias("token")).where(F.col("token") != "")
-    item = F.when(F.col("token").rlike(INTEGER_TEXT), F.col("token").cast("bigint")).otherwise(
-        F.raise_error(F.concat(F.lit("not an integer id: "), F.col("token"))).cast("bigint"))
-    return tokens.select(*keep, item.alias("item_id"), F.col("kind").cast("int").alias("kind"))
+    return tokens.select(*keep, integer_id(F.col("token")).alias("item_id"), F.col("kind").cast("int").alias("kind"))
+
+
+def listed_items(actions: DataFrame, column: str, keep: list[str], id_name: str = "item_id") -> DataFrame:
+    """One row per id of the comma-separated ``column``: the ``keep`` columns plus ``id_name``."""
+    pieces = actions.select(*keep, F.explode(F.split(column, ",")).alias("piece"))
+    tokens = pieces.select(*keep, F.trim("piece").alias("token")).where(F.col("token") != "")
+    return tokens.select(*keep, integer_id(F.col("token")).alias(id_name))
 
 
 def count_events(events: DataFrame, keys: list[str], weight: Column | None = None,

@@ -10,6 +10,7 @@ from shoplens.functions.text import normalized_keyword
 from shoplens.functions.times import HOUR_FORMAT, parse_time
 from shoplens.operators.sessions import (banded_histogram, consecutive_pairs, has_list, is_click,
                                         session_stats)
+from shoplens.operators.profile import column_profile
 from shoplens.operators.ranking import top_k
 from shoplens.sources.tables import read_table
 
@@ -187,3 +188,8 @@ def page_jump_rates(spark: SparkSession, root: str) -> DataFrame:
     return (jumps.join(views, "from_page")
             .select("from_page", "to_page", "jumps", "from_views",
                     (F.col("jumps") / F.col("from_views")).cast("double").alias("rate")))
+
+
+def action_log_profile(spark: SparkSession, root: str) -> DataFrame:
+    """What every column of the action log holds: rows, NULLs, blanks, distinct values, least and greatest."""
+    return column_profile(_actions(spark, root))

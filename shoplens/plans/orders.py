@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.orders import PRICE_TYPE, TURNOVER_TYPE, encode_order
 from shoplens.functions.text import format_amount
+from shoplens.functions.times import utc_hour
 from shoplens.operators.orders import (bad_messages, first_delivery, partition_lag, turnover,
                                        valid_orders, with_order)
 from shoplens.operators.ranking import top_k
@@ -164,3 +165,26 @@ def per_batch_turnover_report(spark: SparkSession, root: str) -> DataFrame:
               .select("province_id", "turnover", F.explode(F.sequence("batch", F.col("next") - 1)).alias("batch")))
     line = F.concat(F.col("province_id").cast("string"), F.lit("--->"), format_amount(F.col("turnover")))
     return totals.join(seconds, "batch").select("batch_time", "province_id", "turnover", line.alias("line"))
+
+
+def turnover_spikes(spark: SparkSession, root: str, hours: int = 24, deviations: float = 3.0) -> DataFrame:
+    """Hours in which a province's turnover exceeds the mean of the ``hours`` before by ``deviations`` deviations.
+
+    Only an hour with orders can stand out, so hours without any are never made
+    up as rows: those missing from a window count as zeros in its mean and
+    deviation. An hour is judged if the whole window lies within the log.
+    """
+    sums = turnover(valid_orders(_messages(spark, root), ["timestamp"]).select(
+        "province_id", "price", utc_hour(F.col("timestamp")).alias("hour")), ["province_id", "hour"])
+    number = F.floor(F.unix_seconds("hour") / 3600)
+    before = Window.partitionBy("province_id").orderBy(number).rangeBetween(-hours, -1)
+    seen = sums.withColumn("seen", F.collect_list(F.col("turnover").cast("double")).over(before))
+    total = F.aggregate("seen", F.lit(0.0), lambda acc, x: acc + x)
+    mean = seen.withColumn("mean_before", total / hours)
+    squares = F.aggregate("seen", F.lit(0.0), lambda acc, x: acc + F.pow(x - F.col("mean_before"), F.lit(2)))
+    zeros = (hours - F.size("seen")) * F.pow("mean_before", F.lit(2))
+    judged = mean.withColumn("sd_before", F.sqrt((squares + zeros) / hours))
+    first = sums.agg(F.min("hour")).scalar()
+    return (judged.where((F.unix_seconds("hour") >= F.unix_seconds(first) + hours * 3600)
+                         & (F.col("turnover").cast("double") > F.col("mean_before") + deviations * F.col("sd_before")))
+            .select("province_id", "hour", "turnover", "mean_before", "sd_before"))

@@ -3,10 +3,11 @@ counts, stop-word hits, and one-pass sketches for distinct and frequent words.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.ranking import top_k
+from shoplens.operators.ranking import top_k, top_k_per_group
+from shoplens.functions.times import utc_date
 from shoplens.functions.tokens import normalized_piece, white_space_pieces
 from shoplens.operators.words import (drop_stop_words, stop_list, tokens,
                                       word_count)
@@ -82,3 +83,22 @@ def frequent_words_approx(spark: SparkSession, root: str, report_share: float =
     items = sketch.select("n", F.explode("top").alias("t"))
     return (items.where(F.col("t.count") >= F.col("n") * report_share)
             .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("count")))
+
+
+def trending_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per day after the first, the ``k`` words of both feeds that rose most against the day before.
+
+    Words are counted per day first; the day before is then looked up among a
+    word's few daily counts. The score weighs the rise against what chance
+    alone would make of counts of that size.
+    """
+    lines = read_table(spark, root, "text_lines", spread_rows=True)
+    words = tokens(lines.select(utc_date(F.col("received_at")).alias("day"), "value"), ["day"])
+    counts = word_count(drop_stop_words(words, _stop(spark, root)), ["day"])
+    last = F.lag(F.struct("day", "count")).over(Window.partitionBy("word").orderBy("day"))
+    before = F.when(last["day"] == F.date_sub("day", 1), last["count"]).otherwise(0)
+    first = read_table(spark, root, "text_lines").agg(F.min("received_at").alias("first")).select(utc_date(F.col("first")))
+    rising = (counts.withColumn("before", before).where((F.col("day") > first.scalar()) & (F.col("count") > F.col("before")))
+              .withColumn("score", F.pow(F.col("count") - F.col("before"), F.lit(2)) / (F.col("count") + F.col("before"))))
+    return top_k_per_group(rising, ["day"], k, "word", metrics=("score",)).select(
+        "day", "rank", "word", "count", "before", "score")
