@@ -13,35 +13,46 @@ each word as one letter. How many words may differ grows with their number.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplens.llm.components import component_roots
 from shoplens.llm.landing import landed
 from shoplens.operators.skew import splittable
 
-CROWD = 64
-# Blanks part words; in scripts without them each character counts as a word.
-BETWEEN_WORDS = r"\s+|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF])"
+CROWD = 64  # lines that are compared in pairs; more are divided first
+COPIES = 32  # that dividing may make of a line, by sharing segments with many in ever other orders
+# In scripts that put no blanks between words each character counts as one.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF]"
 WORD_EDITS = {12: 1, 48: 2, 192: 3}  # from so many words on, so many may differ
 
 
-def _segments(text: str, edits: int, group: Column, words: bool = False) -> Column:
-    """All (key, start, chars) under which a text, or array of words, meets others.
+def _places(edits: int) -> Column:
+    """Which segments to look for: each of a text's own, and where those of shorter texts may stand."""
+    found = [(edits + 1, less, part, shift) for less in range(edits + 1) for part in range(edits + 1)
+             for shift in range(max(-part, less - (edits - part)), min(part, less + (edits - part)) + 1)]
+    return F.array(*(F.struct(*(F.lit(x).alias(name) for name, x in zip(("parts", "less", "part", "shift"), place))) for place in found))
+
+
+def _segments(rows: DataFrame, text: str, places: Column, words: bool = False) -> DataFrame:
+    """A row for each place, with the key under which a text, or array of words, meets others there.
 
-    These are its own segments and where shorter texts' may stand.
+    ``start`` and ``chars`` tell where the segment stands. Columns of ``rows``
+    besides ``text`` stay; ``group`` sets apart texts that must not meet.
     """
-    size, parts, out = F.size(text) if words else F.length(text), edits + 1, {}
-    part = F.slice if words else F.substring
-    for less in range(edits + 1):
-        shorter = size - less
-        for i in range(parts):
-            start = F.floor(shorter * i / parts).cast("int")
-            chars = F.floor(shorter * (i + 1) / parts).cast("int") - start
-            for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1):
-                piece = part(F.col(text), start + shift + 1, chars)
-                out[less, i, shift] = F.struct(F.xxhash64(group, shorter, F.lit(i), piece).alias("key"),
-                                               (start + shift).alias("start"), chars.alias("chars"))
-    return F.array(*out.values())
+    size, cut = (F.size(text), F.slice) if words else (F.length(text), F.substring)
+    shorter = size - F.col("less")
+    begin, end = (F.floor(shorter * (F.col("part") + x) / F.col("parts")).cast("int") for x in (0, 1))
+    placed = (rows.select("*", F.inline(places))
+              .select("*", shorter.alias("shorter"), (begin + F.col("shift")).alias("start"), (end - begin).alias("chars")))
+    piece = cut(F.col(text), F.col("start") + 1, F.col("chars"))
+    return placed.where("chars > 0").withColumn("key", F.xxhash64("group", "shorter", "part", piece)).drop(
+        "parts", "less", "part", "shift", "shorter", "group")
+
+
+def _words(text: str) -> Column:
+    return F.when(F.col(text).rlike(UNSPACED), F.split(text, rf"\s+|(?<={UNSPACED})")).otherwise(F.split(text, r"\s+"))
 
 
 def _word_bands() -> list[tuple[int, Column]]:
@@ -66,32 +77,61 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.length(F.trim("text")) > 0).withColumn("line_hash", F.xxhash64("text")))
 
 
+def _near(a: str, b: str, edits: int) -> Column:
+    return F.levenshtein(a, b, edits) >= 0
+
+
+def _pairs(rows: DataFrame, edits: int) -> DataFrame:
+    """Links among the rows (key, line_hash, text, near, n) of each key, but for two that are both ``near`` a third.
+
+    The rows of a crowded key are dealt into blocks, and each two blocks are compared by themselves.
+    """
+    blocks = F.ceil(F.col("n") / CROWD)
+    sides = (rows.select("key", "line_hash", "text", "near", F.pmod("line_hash", blocks).alias("block"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, but long to compare
+    dealt = sides.repartition(tasks, "key", "low", "high")
+    a, b = dealt.alias("a"), dealt.alias("b")
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("key", "low", "high")]
+    return (a.join(b, same[0] & same[1] & same[2] & (F.col("a.line_hash") > F.col("b.line_hash")) & ~(F.col("a.near") & F.col("b.near"))
+                   & ((F.col("a.low") == F.col("a.high")) | (F.col("a.block") != F.col("b.block"))))
+            .where(_near("a.text", "b.text", edits))
+            .select(F.col("a.line_hash").alias("node"), F.col("b.line_hash").alias("root")))
+
+
+def _compared_with_one(rows: DataFrame, edits: int) -> DataFrame:
+    """``rows`` of keys that several texts have, with ``lead`` (one of the key's), ``near`` it or not, and n."""
+    leads = (rows.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("line_hash", "text")).alias("one")).where("n > 1")
+             .select("key", "n", F.col("one.line_hash").alias("lead"), F.col("one.text").alias("lead_text")))
+    return (rows.join(splittable(leads, "key"), "key")
+            .withColumn("near", _near("text", "lead_text", edits)).drop("lead_text"))
+
+
 def _links(texts: DataFrame, edits: int) -> DataFrame:
-    """Pairs (node, root) of line hashes whose texts are within ``edits`` edits."""
+    """Pairs (node, root) of line hashes that connect all texts linked by steps of at most ``edits`` edits."""
     rows = texts.select("line_hash", "text", F.col("text").alias("rest"), F.lit(0).cast("long").alias("group"))
-    links = None
+    found, level = [], 0
+
+    def star(compared: DataFrame) -> DataFrame:
+        return compared.where("near AND line_hash != lead").select(F.col("line_hash").alias("node"), F.col("lead").alias("root"))
     while True:
-        keyed = (rows.select("line_hash", "text", "rest", F.explode(_segments("rest", edits, F.col("group"))).alias("at"))
-                 .select("line_hash", "text", "rest", "at.*"))
-        sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        keyed = landed(keyed.join(sizes, "key"), "line-segments")
-        few = keyed.where(F.col("n") <= CROWD).select("key", "line_hash", "text")
-        pairs = (few.alias("a").join(few.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.line_hash") > F.col("b.line_hash")))
-                 .where(F.levenshtein("a.text", "b.text", edits) >= 0)
-                 .select(F.col("a.line_hash").alias("node"), F.col("b.line_hash").alias("root")).distinct())
-        pairs = landed(pairs, "line-pairs")
-        links = pairs if links is None else links.unionAll(pairs)
-        crowded = keyed.where(F.col("n") > CROWD)
-        if crowded.isEmpty():
-            return links
+        compared = landed(_compared_with_one(_segments(rows, "rest", _places(edits)), edits), "line-segments")
+        found.append(star(compared))
+        mixed = compared.groupBy("key").agg(F.every("near").alias("done")).where("NOT done").select("key")
+        left = landed(compared.join(splittable(mixed, "key"), "key"), "mixed-segments")
+        level += 1
+        few = F.lit(True) if (edits + 1) ** level >= COPIES else F.col("n") <= CROWD
+        found.append(landed(_pairs(left.where(few), edits).distinct(), "line-pairs"))
         rest = F.concat(F.expr("substring(rest, 1, start)"), F.expr("substring(rest, start + chars + 1)"))
-        done = F.length("rest") <= edits + 1  # lines that differ in so little are few: compare them all
-        last = crowded.where(done).select("key", "line_hash", "text")
-        links = links.unionAll(
-            last.alias("a").join(last.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.line_hash") > F.col("b.line_hash")))
-            .where(F.levenshtein("a.text", "b.text", edits) >= 0)
-            .select(F.col("a.line_hash").alias("node"), F.col("b.line_hash").alias("root")))
-        rows = crowded.where(~done).select("line_hash", "text", rest.alias("rest"), F.col("key").alias("group"))
+        crowded = left.where(~few).select("key", "line_hash", "text", rest.alias("rest"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionAll, found)
+        # Texts with no more than ``edits`` characters left are alike unless these stand in different places.
+        short = landed(_compared_with_one(crowded.where(F.length("rest") <= edits), edits), "short-rests")
+        apart = short.where("NOT near").select("key").distinct()
+        found += [star(short), _pairs(short.join(apart, "key"), edits)]
+        rows = crowded.where("rest != ''").select("line_hash", "text", "rest", F.col("key").alias("group"))
 
 
 def line_classes(docs: DataFrame, edits: int = 1, min_chars: int = 20) -> DataFrame:
@@ -103,18 +143,18 @@ def line_classes(docs: DataFrame, edits: int = 1, min_chars: int = 20) -> DataFr
     doc_id and line; all others are ``repeated``. Repeated rows of one document
     count as one. ``text_hash`` tells texts with the same doc_id apart.
     """
-    lines, whole = _lines(docs), F.lit(0).cast("long")
-    key = lambda segments: F.transform(segments, lambda x: x["key"])
-    by_words = [F.when(band, key(_segments("words", n, whole, words=True))).otherwise(F.array().cast("array<bigint>"))
-                for n, band in _word_bands()]
-    keys = F.when(F.length("text") >= min_chars, F.array_distinct(F.concat(key(_segments("text", edits, whole)), *by_words)))
-    known = landed(lines.withColumn("words", F.split("text", BETWEEN_WORDS)).select("doc_id", "text_hash", "line", "line_hash", keys.alias("keys")), "lines")
-    keyed = known.select("line_hash", F.explode("keys").alias("key"))
+    lines = _lines(docs)
+    known = landed(lines.select("doc_id", "text_hash", "line", "line_hash"), "lines")
+    long = lines.where(F.length("text") >= min_chars).select("line_hash", "text", F.lit(0).alias("group"))
+    by_words = F.concat(*(F.when(band, _places(n)).otherwise(F.slice(_places(n), 1, 0)) for n, band in _word_bands()))
+    keyed = landed(_segments(long, "text", _places(edits)).select("line_hash", "key").unionAll(
+        _segments(long.select("line_hash", "group", _words("text").alias("words")), "words", by_words, words=True)
+        .select("line_hash", "key")), "line-keys")
     shared = keyed.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("key")
     shared = landed(shared, "shared-keys")  # its size is then known: if few are shared, the others are not shuffled again
     meeting = landed(keyed.join(shared, "key").select("line_hash").distinct(), "meeting-lines")
     texts = lines.select("line_hash", "text").join(meeting, "line_hash").groupBy("line_hash").agg(F.min("text").alias("text"))
-    texts = landed(texts.withColumn("words", F.split("text", BETWEEN_WORDS)), "line-texts")
+    texts = landed(texts.withColumn("words", _words("text")), "line-texts")
     links = _links(texts, edits)
     for n, band in _word_bands():
         links = links.unionAll(_links(landed(texts.where(band).select("line_hash", _as_letters("words").alias("text")), "line-words"), n))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -12,7 +13,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm import repeated_text
+from shoplens.llm import line_dedup, repeated_text
+from shoplens.llm.components import component_roots
 from shoplens.llm.exact_search import exact_top_k
 from shoplens.llm.line_dedup import line_classes, without_repeated_lines
 from shoplens.llm.mixing import mixed_documents, placed, taken
@@ -258,3 +260,39 @@ def test_empty_tables_give_empty_results(docs):
         assert result.count() == 0
     vectors = none.select(F.col("doc_id").alias("id"), F.array(F.lit(1.0)).alias("vector"))
     assert exact_top_k(vectors, vectors).count() == 0 and nearest(vectors, vectors).count() == 0
+
+
+def test_crowded_templates_need_few_links(spark):
+    """Lines of one template are linked to one of them, not to each other."""
+    words = [f"word{i}" for i in range(30)]
+    one = [" ".join([*words[:7], f"number{n}", *words[8:]]) for n in range(400)]
+    both = [" ".join([*words[:20], f"left{n % 20}", *words[21:29], f"right{n // 20}"]) for n in range(400)]
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate(one + both)], "line_hash long, text string")
+    letters = texts.select("line_hash", line_dedup._as_letters(F.split("text", " ")).alias("text"))
+    links = line_dedup._links(letters, 1)
+    assert links.count() < 20 * 800
+    classes = component_roots(links)
+    assert {r.root for r in classes.collect()} == {0, 400} and classes.count() == 798
+
+
+def test_line_links_connect_what_all_pairs_connect(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD", 3)
+    chance = random.Random(11)
+    for edits, letters in ((1, "ab"), (2, "abc"), (3, "abcdefgh")):
+        texts = sorted({"".join(chance.choices(letters, k=chance.randint(4 + 2 * edits, 7 + 2 * edits))) for _ in range(60)})
+
+        def distance(a, b):
+            row = list(range(len(b) + 1))
+            for i, x in enumerate(a, 1):
+                row, last = [i], row
+                for j, y in enumerate(b, 1):
+                    row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (x != y)))
+            return row[-1]
+        group = list(range(len(texts)))
+        for i, j in itertools.combinations(range(len(texts)), 2):
+            if group[i] != group[j] and distance(texts[i], texts[j]) <= edits:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+        df = spark.createDataFrame(list(enumerate(texts)), "line_hash long, text string")
+        roots = {r.node: r.root for r in component_roots(line_dedup._links(df, edits)).collect()}
+        assert [roots.get(i, i) for i in range(len(texts))] == group
