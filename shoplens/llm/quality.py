@@ -59,22 +59,31 @@ class QualityModel:
 
     @classmethod
     def fit(cls, texts: pd.Series, labels: pd.Series) -> QualityModel:
-        if not len(texts):
-            raise ValueError("no labelled texts to learn from")
-        counts = np.concatenate([_term_counts(part) for part in text_slices(pa.array(texts, pa.string()))])
-        weight = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-        model = cls(weight, np.eye(TERMS, dtype=np.float32), np.zeros((0, 0)), labels.to_numpy(np.float32))
-        terms = model.vector(counts)
-        _, directions = np.linalg.eigh(terms.T @ terms)
+        """Three passes over slices of the texts, so that their term counts are never held all at once."""
+        column = pa.array(texts, pa.string())
+        counts = lambda: (_term_counts(part) for part in text_slices(column))
+        with_term = sum((part > 0).sum(axis=0) for part in counts())
+        weight = np.log((1 + len(texts)) / (1 + with_term)).astype(np.float32) + 1
+        model = cls(weight, np.zeros((0, 0)), np.zeros((0, 0)), labels.to_numpy(np.float32))
+        products = np.zeros((TERMS, TERMS), np.float32)
+        for part in counts():
+            terms = model.terms(part)
+            products += terms.T @ terms
+        _, directions = np.linalg.eigh(products)
         model.directions = np.ascontiguousarray(directions[:, -DIRECTIONS:])
-        model.vectors = model.vector(counts)
+        model.vectors = np.concatenate([model.vector(part) for part in counts()])
         return model
 
+    def terms(self, counts: np.ndarray) -> np.ndarray:
+        """Unit vectors of weighted term counts."""
+        terms = np.log1p(counts)
+        terms *= self.weight
+        terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
+        return terms
+
     def vector(self, counts: np.ndarray) -> np.ndarray:
         """Unit vectors in the latent space; a text without words is the zero vector."""
-        terms = np.log1p(counts) * self.weight
-        terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
-        latent = terms @ self.directions
+        latent = self.terms(counts) @ self.directions
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def score(self, texts: TextSlice) -> np.ndarray:
@@ -94,9 +103,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, rows_per_class: int = 300
     """The columns of ``docs`` but with ``held_out`` and ``score`` (0 to 1, higher: better) added.
 
     The model learns from at most ``rows_per_class`` documents of each value of
-    ``labels.quality``. Columns of ``docs`` by those two names are replaced.
+    ``labels.quality``; without any, every score is 0.5. Columns of ``docs`` by
+    those two names are replaced. An empty table gives an empty result.
     """
     sample = labelled_texts(docs, labels, "quality", rows_per_class)
+    if sample.empty:
+        return scored(docs, lambda texts: np.full(len(texts), 0.5))
     model = docs.sparkSession.sparkContext.broadcast(QualityModel.fit(sample["text"], sample["label"]))
     return scored(docs, lambda texts: model.value.score(texts))
 

@@ -267,8 +267,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, rows_per_class: int = 30
     """The columns of ``docs`` with ``held_out`` and ``score`` (0 to 1, higher: more toxic) added.
 
     The network learns from at most ``rows_per_class`` documents of each value
-    of ``labels.toxic``. A text without words scores near 0.
+    of ``labels.toxic``. A text without words scores near 0. If all labels are
+    alike, every score is that label, and 0 without any. An empty table gives
+    an empty result.
     """
     sample = labelled_texts(docs, labels, "toxic", rows_per_class)
+    if sample["label"].nunique() < 2:
+        only = float(sample["label"].max()) if len(sample) else 0.0
+        return scored(docs, lambda texts: np.full(len(texts), only))
     model = docs.sparkSession.sparkContext.broadcast(ToxicityModel.fit(sample["text"], sample["label"]))
     return scored(docs, lambda texts: model.value.score(texts))

@@ -253,6 +253,14 @@ def test_models_on_documents_they_did_not_learn_from(spark, score, column, limit
     assert ((test["score"] >= limit) == (test[column] == 1)).mean() > 0.97
 
 
+@pytest.mark.parametrize("score, without", [(quality_scores, 0.5), (toxicity_scores, 0.0)])
+def test_scores_without_labels_or_documents(spark, docs, score, without):
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert {r.score for r in score(docs, labels).collect()} == {without}
+    known = spark.createDataFrame([(i, 1, 1) for i in range(9)], labels.schema)
+    assert score(docs.limit(0), known).collect() == []
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for result in (ngram_classes(none), one_of_each(none), remove_repeats(none), pack(token_pieces(none)), taken(placed(none)),
