@@ -184,8 +184,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     kinds = landed(kinds, "different-stretches")
     crowded = landed(kinds.groupBy("anchor").agg(F.sum(F.col("one.strings") + length - 1).alias("held"))
                      .where(F.col("held") > SHARD_BYTES).select("anchor"), "crowded-anchors")
+    twice = landed(kinds.where("n > 1").select("anchor", "stretch"), "repeated-stretches")  # if small, it is broadcast
     whole = (shared.where("NOT differ").select("doc_id", "text_hash", "start", "strings")
-             .unionAll(shared.where("differ").join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"])
+             .unionAll(shared.where("differ").join(twice, ["anchor", "stretch"])
                        .select("doc_id", "text_hash", "start", "strings"))
              .select("doc_id", "text_hash", F.col("start").alias("begin"),
                      (F.col("start") + F.col("strings") + length - 1).alias("finish")))
