@@ -116,10 +116,12 @@ def _links(texts: DataFrame, edits: int) -> DataFrame:
     def star(compared: DataFrame) -> DataFrame:
         return compared.where("near AND line_hash != lead").select(F.col("line_hash").alias("node"), F.col("lead").alias("root"))
     while True:
-        compared = landed(_compared_with_one(_segments(rows, "rest", _places(edits)), edits), "line-segments")
+        keyed = _segments(rows, "rest", _places(edits))
+        compared = landed(_compared_with_one(keyed, edits).select("key", "line_hash", "lead", "near"), "line-segments")
         found.append(star(compared))
-        mixed = compared.groupBy("key").agg(F.every("near").alias("done")).where("NOT done").select("key")
-        left = landed(compared.join(splittable(mixed, "key"), "key"), "mixed-segments")
+        # Texts are only written for keys that need more than one comparison; those are few.
+        mixed = landed(compared.where("NOT near").select("key").distinct(), "mixed-keys")
+        left = landed(_compared_with_one(keyed.join(mixed, "key"), edits), "mixed-segments")
         level += 1
         few = F.lit(True) if (edits + 1) ** level >= COPIES else F.col("n") <= CROWD
         found.append(landed(_pairs(left.where(few), edits).distinct(), "line-pairs"))
