@@ -1,7 +1,7 @@
 """Comma-separated id lists, as the action log stores ordered and paid ids.
 
 A list is well formed when every comma-separated token, with surrounding
-spaces trimmed, is empty or an integer ('1,2,', ',1, 2', '' and NULL are well
+spaces trimmed, is empty or an integer that fits a BIGINT ('1,2,', ',1, 2', '' and NULL are well
 formed; '1,x' is not). Tokens are checked one by one, so lists of any length do.
 """
 
@@ -15,7 +15,7 @@ INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 def ids_valid(ids: Column) -> Column:
     """True if every token of the list is empty or an integer after trimming (NULL is valid)."""
-    return F.forall(id_tokens(ids), lambda token: token.rlike(INTEGER_TEXT))
+    return F.forall(id_tokens(ids), lambda token: token.rlike(INTEGER_TEXT) & token.try_cast("bigint").isNotNull())
 
 
 def id_tokens(ids: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.ids import integer_id
+from shoplens.functions.ids import INTEGER_TEXT, integer_id
 
 CLICK, ORDER, PAY = 0, 1, 2
 
@@ -20,9 +20,12 @@ CATEGORY_COLUMNS = ("click_category_id", "order_category_ids", "pay_category_ids
 PRODUCT_COLUMNS = ("click_product_id", "order_product_ids", "pay_product_ids")
 
 
-def action_events(actions: DataFrame, keep: list[str], columns=CATEGORY_COLUMNS) -> DataFrame:
+def action_events(actions: DataFrame, keep: list[str], columns=CATEGORY_COLUMNS, strict: bool = True) -> DataFrame:
     """One row per event: the ``keep`` columns plus ``item_id`` and ``kind``.
 
+    A token that is not an integer fails the job; unless ``strict``, it gives a
+    NULL id and is kept as ``bad_token``, for the caller to judge.
+
     Each action first becomes three rows (clicked id as text, ordered-id list,
     paid-id list; the position is the kind), each of which is split at commas
     and exploded. Both steps are plain generators, so the whole expansion,
@@ -34,7 +37,12 @@ def action_events(actions: DataFrame, keep: list[str], columns=CATEGORY_COLUMNS)
                            .alias("kind", "ids"))
     pieces = lists.select(*keep, "kind", F.explode(F.split("ids", ",")).alias("piece"))
     tokens = pieces.select(*keep, "kind", F.trim("piece").alias("token")).where(F.col("token") != "")
-    return tokens.select(*keep, integer_id(F.col("token")).alias("item_id"), F.col("kind").cast("int").alias("kind"))
+    kind = F.col("kind").cast("int").alias("kind")
+    if strict:
+        return tokens.select(*keep, integer_id(F.col("token")).alias("item_id"), kind)
+    item = F.when(F.col("token").rlike(INTEGER_TEXT), F.col("token").try_cast("bigint"))
+    return (tokens.select(*keep, "token", item.alias("item_id"), kind)
+            .select(*keep, "item_id", "kind", F.when(F.col("item_id").isNull(), F.col("token")).alias("bad_token")))
 
 
 def listed_items(actions: DataFrame, column: str, keep: list[str], id_name: str = "item_id") -> DataFrame:
@@ -69,6 +77,9 @@ def weighted_counts(per_user: DataFrame, multiplicity: DataFrame, keys: list[str
     one row per id here and the join by user cannot be skewed by it.
     """
     joined = per_user.join(multiplicity, "user_id", "inner")
+    if "bad_token" in per_user.columns:
+        joined = joined.withColumn(id_name, F.when(F.col("bad_token").isNull(), F.col(id_name))
+                                   .otherwise(integer_id(F.col("bad_token"))))
     p = F.col("profiles")
     return (joined.groupBy(*keys, id_name)
             .agg(F.sum(F.col("click_count") * p).cast("bigint").alias("click_count"),
@@ -81,12 +92,13 @@ def cohort_item_counts(actions: DataFrame, multiplicity: DataFrame, keys: list[s
     """Event counts per ``keys + id`` over actions joined to profile multiplicities.
 
     Events are first totalled per user (a map-side partial aggregate, then one
-    shuffle of the partial counts), so no raw action row is shuffled.
+    shuffle of the partial counts), so no raw action row is shuffled. A bad id
+    only fails the job if its user is in the join.
     """
     keys = list(keys or [])
     users = actions.where(F.col("user_id").isNotNull())
-    events = action_events(users, ["user_id", *keys], columns)
-    per_user = count_events(events, ["user_id", *keys], id_name=id_name)
+    events = action_events(users, ["user_id", *keys], columns, strict=False)
+    per_user = count_events(events, ["user_id", *keys, "bad_token"], id_name=id_name)
     return weighted_counts(per_user, multiplicity, keys, id_name)
 
 

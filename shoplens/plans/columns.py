@@ -131,21 +131,23 @@ def pad_codes(spark: SparkSession, root: str) -> DataFrame:
 def clean_actions(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw actions into (typed clean rows, failing rows unchanged).
 
-    A row is kept when its user is known, its action time parses strictly and
-    every id-list token is empty or an integer.
+    A row is kept when its user is known, its log date is one, its action time
+    parses strictly and every id-list token is empty or an integer.
     """
-    t = parse_time(F.col("action_time"))
-    ok = F.col("user_id").isNotNull() & t.isNotNull()
+    ok = (F.col("user_id").isNotNull() & F.try_to_date("date", "yyyy-MM-dd").isNotNull()
+          & parse_time(F.col("action_time")).isNotNull())
     for c in LIST_COLUMNS:
         ok = ok & ids_valid(F.col(c))
-    flagged = df.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    clean = flagged.where("_ok").select(
+    return typed_actions(df.where(F.coalesce(ok, F.lit(False)))), df.where(~F.coalesce(ok, F.lit(False)))
+
+
+def typed_actions(df: DataFrame) -> DataFrame:
+    """Well-formed action rows with typed dates, times and id lists."""
+    return df.select(
         F.to_date("date").alias("date"), "user_id", "session_id", "page_id",
         parse_time(F.col("action_time")).alias("action_time"), "search_keyword",
         F.when(F.col("click_category_id") != 0, F.col("click_category_id")).alias("click_category_id"),
         "click_product_id", *[id_list(F.col(c)).alias(c) for c in LIST_COLUMNS], "city_id")
-    bad = flagged.where(~F.col("_ok")).drop("_ok")
-    return clean, bad
 
 
 def cleaned_visit_actions(spark: SparkSession, root: str, output: str | None = None,

@@ -1,18 +1,9 @@
 """Structured Streaming jobs.
 
-Three output shapes are used, chosen by what each job must keep:
-
-* snapshots: complete-mode results of a small key set (province totals),
-  written whole each batch;
-* changelogs: update-mode results of a large key set (word and category
-  counts), one folder of changed rows per batch; the current totals are the
-  latest row per key;
-* partials: stateless per-batch aggregates (per 5-second batch, per day, per
-  window), one folder per batch; totals are sums of the partials, so late rows
-  of any age are counted without keeping state.
-
-Every batch writes into its own ``batch=<id>`` folder with overwrite, so a
-batch replayed after a failure replaces its own output and nothing is counted
-twice. Checkpoints record source offsets and state; a job restarted on the
-same checkpoint resumes where it stopped.
+All of them are running aggregates: per province, word or category since the
+start, or per day, window or 5-second batch as well, so that late rows of any age
+count where they belong. The totals are kept in Spark's checkpointed state, one
+row for each row of the result, and are read from there. Each batch may print or
+serve the totals that it changed. A job restarted on the same checkpoint resumes
+where it stopped, without losing or repeating any input.
 """

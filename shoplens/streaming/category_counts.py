@@ -1,7 +1,6 @@
 """Running click, order and payment counts per category over the action stream.
 
-State holds one row per category (or per category for the cohort); each batch
-emits only the changed totals (update mode) to a changelog.
+The state holds one row per category.
 """
 
 from __future__ import annotations
@@ -11,30 +10,25 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplens.operators.cohort import profile_multiplicity
-from shoplens.operators.events import action_events, cohort_item_counts, count_events
+from shoplens.operators.events import action_events, count_events
 from shoplens.sources.streams import read_table_stream
 from shoplens.sources.tables import read_table
-from shoplens.streaming.runner import StreamRun, await_all, start_foreach_batch
+from shoplens.streaming.runner import StreamRun, await_all, start_running
 
-COUNTS_SCHEMA = T.StructType([T.StructField("category_id", T.LongType()),
-                              T.StructField("click_count", T.LongType()),
-                              T.StructField("order_count", T.LongType()),
-                              T.StructField("pay_count", T.LongType())])
+CATEGORY_STATE = "category_id bigint, click_count bigint, order_count bigint, pay_count bigint"
 
 
 def start_category_counts(actions: DataFrame, run: StreamRun, interval: str | None = "5 seconds"):
     """Start running category counts over every action row; returns the query."""
     counts = count_events(action_events(actions, []), [], id_name="category_id")
-    changes = run.table("changes")
-    return start_foreach_batch(counts, lambda b, i: changes.write(b, i), run.checkpoint("counts"),
-                               output_mode="update", interval=interval, reused=False)
+    return start_running(counts, run.checkpoint("counts"), interval)
 
 
 def current_category_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return run.table("changes").latest_per_key(spark, COUNTS_SCHEMA, ["category_id"])
+    """The running counts as of a run's last batch."""
+    return run.totals(spark, "counts", CATEGORY_STATE)
 
 
 def streaming_category_counts(spark: SparkSession, root: str, run: StreamRun | None = None) -> DataFrame:
@@ -67,25 +61,18 @@ def _frozen_cohort(spark: SparkSession, multiplicity: DataFrame, run: StreamRun)
 
 def start_cohort_category_counts(actions: DataFrame, multiplicity: DataFrame, run: StreamRun,
                                  interval: str | None = "5 seconds"):
-    """Start cohort category counts as additive per-batch partials.
-
-    Each batch runs the batch operator: events are totalled per user before
-    the join to profile multiplicities, so a hot user is collapsed on the map
-    side, and the partial counts are summed on read. The multiplicities are
-    written once into the run's folder when the job first starts and read
-    from there by every batch (and after a restart), so the profile table is
-    not re-aggregated per batch and all batches see the same cohort. Profiles
-    added later count from the next run on.
-    """
-    partials = run.table("partials")
-    spark = actions.sparkSession
-    cohort = _frozen_cohort(spark, multiplicity, run)
-
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        partials.write(cohort_item_counts(batch, cohort, id_name="category_id"), batch_id)
+    """Start running category counts of the cohort's actions; an action counts once per profile of its user.
 
-    return start_foreach_batch(actions, count_batch, run.checkpoint("partials"), interval=interval,
-                               reused=False)
+    The multiplicities are written once into the run's folder when the job
+    first starts and read from there (after a restart too), so all batches see
+    the same cohort. Profiles added later count from the next run on. Rows are
+    joined before they are expanded into events: ids of users outside the
+    cohort are never read.
+    """
+    cohort = _frozen_cohort(actions.sparkSession, multiplicity, run)
+    events = action_events(actions.join(cohort, "user_id"), ["profiles"])
+    counts = count_events(events, [], F.col("profiles"), id_name="category_id")
+    return start_running(counts, run.checkpoint("counts"), interval)
 
 
 def streaming_cohort_category_counts(spark: SparkSession, root: str, min_age: int = 20,
@@ -95,6 +82,4 @@ def streaming_cohort_category_counts(spark: SparkSession, root: str, min_age: in
     mult = profile_multiplicity(read_table(spark, root, "user_profiles"), min_age, max_age)
     await_all([start_cohort_category_counts(read_table_stream(spark, root, "visit_actions"), mult, run,
                                             interval=None)])
-    return run.table("partials").summed(spark, COUNTS_SCHEMA, ["category_id"],
-                                        {"click_count": "bigint", "order_count": "bigint",
-                                         "pay_count": "bigint"})
+    return current_category_counts(spark, run)

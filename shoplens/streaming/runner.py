@@ -1,128 +1,29 @@
-"""Batch-keyed output tables and helpers to run a stream to completion."""
+"""Running streams and reading the totals they keep.
+
+A stream's running totals live in Spark's own state store under its checkpoint.
+Spark cleans up old versions of it, so a run that has processed any number of
+batches keeps a bounded number of files, and readers see the totals of the last
+finished batch.
+"""
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shoplens.session import run_dir
 
-BATCH_COLUMN = "batch_id"
-
-
-@dataclass
-class BatchTable:
-    """A Parquet table with one ``batch_id=<n>`` folder per micro-batch."""
-
-    path: str
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows into its own folder.
-
-        The folder belongs to this table alone: a batch replayed after a
-        failure replaces the folder its own earlier attempt wrote, which is
-        what makes the output exactly-once. Nothing outside the table's
-        ``batch_id=<n>`` folders is ever replaced.
-        """
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
-
-    def _read(self, spark: SparkSession, schema) -> DataFrame:
-        full = T.StructType(list(schema.fields)).add(BATCH_COLUMN, "long")
-        try:
-            return spark.read.schema(full).option("basePath", self.path).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            # No batch has written yet (the stream had no input).
-            return spark.createDataFrame([], full)
-
-    def all(self, spark: SparkSession, schema) -> DataFrame:
-        """Every batch's rows with their ``batch_id``."""
-        return self._read(spark, schema)
-
-    def batch_ids(self, spark: SparkSession, schema) -> list[int]:
-        """Ids of the batches written so far, from the file listing (no data is read)."""
-        files = self._read(spark, schema).inputFiles()
-        found = {int(m.group(1)) for f in files for m in [re.search(rf"{BATCH_COLUMN}=(\d+)", f)] if m}
-        return sorted(found)
-
-    def latest(self, spark: SparkSession, schema) -> DataFrame:
-        """Rows of the newest batch (the current snapshot); only that folder is scanned."""
-        rows = self._read(spark, schema)
-        ids = self.batch_ids(spark, schema)
-        if not ids:
-            return rows.drop(BATCH_COLUMN)
-        return rows.where(F.col(BATCH_COLUMN) == F.lit(ids[-1])).drop(BATCH_COLUMN)
-
-    # Compaction: a merged copy of all batches up to some id, kept beside the
-    # batch folders, so that reads merge that copy with the newer batches
-    # only. Batch folders are left in place.
-
-    @property
-    def compacted_path(self) -> str:
-        return f"{self.path}_compacted"
-
-    def _base(self, spark: SparkSession, schema) -> tuple[DataFrame | None, int]:
-        """The newest compacted copy and the last batch id it covers (-1 if none)."""
-        base = BatchTable(self.compacted_path)
-        ids = base.batch_ids(spark, schema)
-        if not ids:
-            return None, -1
-        return base._read(spark, schema).where(F.col(BATCH_COLUMN) == F.lit(ids[-1])), ids[-1]
-
-    def _since_base(self, spark: SparkSession, schema) -> DataFrame:
-        base, upto = self._base(spark, schema)
-        rows = self._read(spark, schema).where(F.col(BATCH_COLUMN) > F.lit(upto))
-        return rows if base is None else base.unionByName(rows)
-
-    def latest_per_key(self, spark: SparkSession, schema, keys: list[str]) -> DataFrame:
-        """Newest row of each key across batches (the current state of a changelog)."""
-        rows = self._since_base(spark, schema)
-        values = [c for c in schema.fieldNames() if c not in keys and c != BATCH_COLUMN]
-        latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")
-        return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-    def summed(self, spark: SparkSession, schema, keys: list[str], sums: dict[str, str]) -> DataFrame:
-        """Totals per key of additive per-batch partials (``sums``: column -> type)."""
-        rows = self._since_base(spark, schema)
-        return rows.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
-
-    def compact(self, spark: SparkSession, schema, keys: list[str],
-                sums: dict[str, str] | None = None) -> int:
-        """Write the merged state of all batches so far; returns the last batch id covered.
-
-        ``sums`` merges additive partials; without it the newest row per key
-        wins (a changelog). Later reads merge this copy with newer batches only.
-        """
-        ids = self.batch_ids(spark, schema)
-        if not ids:
-            return -1
-        upto = ids[-1]
-        covered = self._read(spark, schema).where(F.col(BATCH_COLUMN) <= F.lit(upto))
-        base, done = self._base(spark, schema)
-        covered = covered.where(F.col(BATCH_COLUMN) > F.lit(done))
-        rows = covered if base is None else base.unionByName(covered)
-        if sums is None:
-            values = [c for c in schema.fieldNames() if c not in keys]
-            merged = (rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v"))
-                      .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]))
-        else:
-            merged = rows.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
-        BatchTable(self.compacted_path).write(merged.select(*schema.fieldNames()), upto)
-        return upto
-
 
 @dataclass
 class StreamRun:
-    """Where one run of a stream job keeps its checkpoint and outputs."""
+    """Where one run of a stream job keeps its checkpoints and outputs."""
 
     root: str
 
@@ -133,8 +34,26 @@ class StreamRun:
     def checkpoint(self, name: str = "main") -> str:
         return os.path.join(self.root, "checkpoints", name)
 
-    def table(self, name: str) -> BatchTable:
-        return BatchTable(os.path.join(self.root, name))
+    def totals(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
+        """The state of the running aggregate ``name``, as of its last finished batch.
+
+        ``columns`` (names and types) lists the aggregate's keys and then what
+        its functions keep, in order; those whose name starts with ``_`` are
+        left out of the result. A stream that has had no input yet has no rows.
+        """
+        schema = StructType.fromDDL(columns)
+        wanted = [c for c in schema.names if not c.startswith("_")]
+        try:
+            state = spark.read.format("statestore").load(self.checkpoint(name))
+        except PySparkException as error:
+            if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+                raise
+            return spark.createDataFrame([], schema).select(*wanted)
+        # Functions of one kind keep values of one name, so fields are told apart by their places.
+        keys = len(state.schema["key"].dataType)
+        named = state.select(F.col("key").cast(StructType(schema.fields[:keys])).alias("key"),
+                             F.col("value").cast(StructType(schema.fields[keys:])).alias("value"))
+        return named.select("key.*", "value.*").select(*wanted)
 
 
 def trigger_options(interval: str | None) -> dict:
@@ -142,28 +61,24 @@ def trigger_options(interval: str | None) -> dict:
     return {"availableNow": True} if interval is None else {"processingTime": interval}
 
 
-def start_foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                        output_mode: str = "append", interval: str | None = None,
-                        name: str | None = None, reused: bool = True) -> StreamingQuery:
-    """Start ``df`` with a ``foreachBatch`` handler.
+def start_running(totals: DataFrame, checkpoint: str, interval: str | None = None, output_mode: str = "update",
+                  publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Start a running aggregate whose totals stay in the state store.
 
-    When the handler reads the batch more than once (``reused``), the batch
-    is persisted around it so that it is computed once.
+    ``publish`` gets each batch's changed totals (all of them in complete
+    mode) and the batch's number. The batch is computed whole before, even if
+    ``publish`` only looks at some rows.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        if not reused:
-            handler(batch, batch_id)
-            return
         batch.persist()
         try:
-            handler(batch, batch_id)
+            batch.write.format("noop").mode("overwrite").save()
+            publish(batch, batch_id)
         finally:
             batch.unpersist()
-    writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(run).trigger(**trigger_options(interval)))
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    writer = totals.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = writer.format("noop") if publish is None else writer.foreachBatch(run)
+    return writer.trigger(**trigger_options(interval)).start()
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

@@ -2,14 +2,13 @@
 
 ``start_province_turnover`` is the long-running service: every batch (1 s by
 default) it totals valid orders per province in Spark's checkpointed state,
-prints all totals as ``province--->total`` under the batch time, upserts the
-formatted totals into the hash ``order:turnover:province`` and keeps a snapshot
-of the totals. A second query on the same source lands bad messages in a
-quarantine table. Both resume from their checkpoints after a stop.
-
-The event-time jobs (per second, sliding windows) are stateless per batch:
-each batch's partial totals per window are written, and the result is their
-sum, so late messages of any age are counted exactly.
+prints all totals as ``province--->total`` under the batch time and upserts the
+formatted totals into the hash ``order:turnover:province``. A second query on the
+same source lands bad messages in a quarantine table. Both resume from their
+checkpoints after a stop.
+
+The event-time jobs (per second, sliding windows) total per window as well, so
+late messages of any age are counted exactly.
 """
 
 from __future__ import annotations
@@ -25,17 +24,12 @@ from shoplens.functions.text import format_amount
 from shoplens.operators.orders import with_order
 from shoplens.sources.sinks import hash_sink, print_report
 from shoplens.sources.streams import read_table_stream, read_topics
-from shoplens.streaming.runner import StreamRun, await_all, start_foreach_batch, trigger_options
+from shoplens.streaming.runner import StreamRun, await_all, start_running, trigger_options
 
 HASH_NAME = "order:turnover:province"
 
-# One row per province and batch: the total, its served hash value and its
-# printed report line, written once per batch.
-SNAPSHOT_SCHEMA = T.StructType([T.StructField("batch_time", T.StringType()),
-                                T.StructField("province_id", T.IntegerType()),
-                                T.StructField("turnover", TURNOVER_TYPE),
-                                T.StructField("value", T.StringType()),
-                                T.StructField("line", T.StringType())])
+# What the state holds for a province: the key, the sum, and whether nothing was summed.
+PROVINCE_STATE = "province_id int, turnover decimal(28,2), _empty boolean"
 QUARANTINE_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()),
                                   T.StructField("offset", T.LongType()),
                                   T.StructField("value", T.StringType())])
@@ -55,10 +49,9 @@ def served_pairs(totals: DataFrame) -> DataFrame:
 
 
 def report_lines(totals: DataFrame) -> DataFrame:
-    """Totals with their served value and ``province--->total`` report line."""
-    value = format_amount(F.col("turnover"))
-    return totals.select("province_id", "turnover", value.alias("value"),
-                         F.concat(F.col("province_id").cast("string"), F.lit("--->"), value).alias("line"))
+    """Totals with their ``province--->total`` report line."""
+    return totals.select("province_id", "turnover", F.concat(F.col("province_id").cast("string"), F.lit("--->"),
+                                                             format_amount(F.col("turnover"))).alias("line"))
 
 
 def start_province_turnover(messages: DataFrame, run: StreamRun, interval: str | None = "1 second",
@@ -68,25 +61,19 @@ def start_province_turnover(messages: DataFrame, run: StreamRun, interval: str |
 
     ``messages`` is a stream with the topic message columns (a Kafka source
     or landed files). ``client_factory`` makes hash clients on executors;
-    without it the served values are only kept in the ``snapshots`` table.
-    With ``all_keys`` every total is printed and upserted each batch
-    (complete mode); otherwise only the totals that changed (update mode,
-    for large key sets), and ``snapshots`` becomes a changelog to be read
-    with ``latest_per_key``.
+    without it nothing is upserted. With ``all_keys`` every total is printed and
+    upserted each batch; otherwise only the totals that changed, which suits
+    large key sets. ``current_totals`` reads all of them at any time.
     """
-    snapshots = run.table("snapshots")
-
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch_time = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-        lines = report_lines(batch)
         if report:
-            print_report(lines, batch_time)
+            print_report(report_lines(batch), batch_time)
         if client_factory is not None:
             hash_sink(served_pairs(batch), hash_name, "field", "value", client_factory)
-        snapshots.write(lines.select(F.lit(batch_time).alias("batch_time"), "*"), batch_id)
 
-    totals_query = start_foreach_batch(running_totals(messages), publish, run.checkpoint("totals"),
-                                       output_mode="complete" if all_keys else "update", interval=interval)
+    totals_query = start_running(running_totals(messages), run.checkpoint("totals"), interval,
+                                 "complete" if all_keys else "update", publish)
     bad = (with_order(messages).where(~F.col("order.valid"))
            .select("partition", "offset", F.col("value").cast("string").alias("value")))
     quarantine_query = (bad.writeStream.format("parquet").option("path", f"{run.root}/quarantine")
@@ -95,6 +82,11 @@ def start_province_turnover(messages: DataFrame, run: StreamRun, interval: str |
     return [totals_query, quarantine_query]
 
 
+def current_totals(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The running turnover of each province as of a run's last batch."""
+    return run.totals(spark, "totals", PROVINCE_STATE)
+
+
 def _consume(spark: SparkSession, root: str, run: StreamRun | None, client_factory=None,
              report: bool = True) -> StreamRun:
     run = run or StreamRun.fresh(spark, "province_turnover")
@@ -108,21 +100,14 @@ def province_turnover(spark: SparkSession, root: str, run: StreamRun | None = No
                       client_factory=None) -> DataFrame:
     """Consume the landed order topic as a stream; return the final totals."""
     run = _consume(spark, root, run, client_factory)
-    return run.table("snapshots").latest(spark, SNAPSHOT_SCHEMA).select("province_id", "turnover")
+    return current_totals(spark, run)
 
 
 def turnover_hash(spark: SparkSession, root: str, run: StreamRun | None = None,
                   client_factory=None) -> DataFrame:
     """Consume the landed order topic as a stream; return the served hash contents."""
     run = _consume(spark, root, run, client_factory, report=False)
-    served = run.table("snapshots").latest(spark, SNAPSHOT_SCHEMA)
-    return served.select(F.col("province_id").cast("string").alias("field"), "value")
-
-
-def turnover_reports(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Every printed report of a run: batch id and time, province, total, line."""
-    return run.table("snapshots").all(spark, SNAPSHOT_SCHEMA).select(
-        "batch_id", "batch_time", "province_id", "turnover", "line")
+    return served_pairs(current_totals(spark, run))
 
 
 def quarantined(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -130,31 +115,8 @@ def quarantined(spark: SparkSession, run: StreamRun) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{run.root}/quarantine")
 
 
-def _windowed_partials(messages: DataFrame, run: StreamRun, window: F.Column, name: str,
-                       interval: str | None) -> list:
-    orders = with_order(messages).where(F.col("order.valid")).select(
-        "timestamp", F.col("order.province_id").alias("province_id"),
-        F.col("order.price").alias("price"))
-    table = run.table(name)
-
-    def write_partials(batch: DataFrame, batch_id: int) -> None:
-        partial = (batch.select(window.alias("w"), "province_id", "price")
-                   .groupBy("w", "province_id")
-                   .agg(F.count(F.lit(1)).alias("orders"),
-                        F.sum("price").cast(TURNOVER_TYPE).alias("turnover"))
-                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "province_id", "orders", "turnover"))
-        table.write(partial, batch_id)
-
-    return [start_foreach_batch(orders, write_partials, run.checkpoint(name), interval=interval,
-                                reused=False)]
-
-
-PARTIAL_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
-                               T.StructField("window_end", T.TimestampType()),
-                               T.StructField("province_id", T.IntegerType()),
-                               T.StructField("orders", T.LongType()),
-                               T.StructField("turnover", TURNOVER_TYPE)])
+WINDOW_STATE = ("window struct<start:timestamp,end:timestamp>, province_id int, orders bigint, "
+                "turnover decimal(28,2), _empty boolean")
 
 
 def windowed_turnover(spark: SparkSession, root: str, duration: str, slide: str | None = None,
@@ -162,10 +124,13 @@ def windowed_turnover(spark: SparkSession, root: str, duration: str, slide: str
     """Orders and exact turnover per event-time window and province, late messages included."""
     run = run or StreamRun.fresh(spark, "windowed_turnover")
     window = F.window("timestamp", duration, slide) if slide else F.window("timestamp", duration)
-    messages = read_table_stream(spark, root, "order_messages")
-    await_all(_windowed_partials(messages, run, window, "windows", None))
-    return run.table("windows").summed(spark, PARTIAL_SCHEMA, ["window_start", "window_end", "province_id"],
-                                       {"orders": "bigint", "turnover": "decimal(28,2)"})
+    orders = with_order(read_table_stream(spark, root, "order_messages")).where(F.col("order.valid"))
+    totals = (orders.groupBy(window.alias("window"), F.col("order.province_id").alias("province_id"))
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("order.price").alias("turnover")))
+    await_all([start_running(totals, run.checkpoint("windows"))])
+    return run.totals(spark, "windows", WINDOW_STATE).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "province_id", "orders", "turnover")
 
 
 def sliding_window_turnover(spark: SparkSession, root: str) -> DataFrame:
@@ -188,39 +153,24 @@ def start_turnover_service(spark: SparkSession, servers: str, run: StreamRun, to
     return start_province_turnover(messages, run, interval=interval, client_factory=client_factory)
 
 
-FIRST_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()),
-                             T.StructField("first", T.StructType([
-                                 T.StructField("timestamp", T.TimestampType()),
-                                 T.StructField("partition", T.IntegerType()),
-                                 T.StructField("offset", T.LongType()),
-                                 T.StructField("province_id", T.IntegerType()),
-                                 T.StructField("price", T.DecimalType(18, 2))]))])
+FIRST_STATE = ("order_id string, first struct<timestamp:timestamp,partition:int,offset:bigint,"
+               "province_id:int,price:decimal(18,2)>")
 
 
 def start_deduplicated_turnover(messages: DataFrame, run: StreamRun, interval: str | None = "1 second"):
-    """Stream job: the first delivery of each order id, kept as per-batch partial minima.
+    """Stream job: the first delivery of each order id, by timestamp, partition and offset.
 
-    Each batch writes, per order id, its earliest (timestamp, partition,
-    offset) message; the first delivery overall is the minimum over batches,
-    so redeliveries in later batches, late or not, are never counted twice.
+    The state keeps the least of them, so redeliveries in later batches, late
+    or not, are never counted twice.
     """
-    firsts = run.table("firsts")
-
-    def keep_first(batch: DataFrame, batch_id: int) -> None:
-        orders = batch.where(F.col("order.valid")).select(
-            "timestamp", "partition", "offset", F.col("order.order_id").alias("order_id"),
-            F.col("order.province_id").alias("province_id"), F.col("order.price").alias("price"))
-        pick = F.min(F.struct("timestamp", "partition", "offset", "province_id", "price"))
-        firsts.write(orders.groupBy("order_id").agg(pick.alias("first")), batch_id)
-
-    return start_foreach_batch(with_order(messages), keep_first, run.checkpoint("firsts"),
-                               interval=interval, reused=False)
+    orders = with_order(messages).where(F.col("order.valid")).select("timestamp", "partition", "offset", "order.*")
+    first = F.min(F.struct("timestamp", "partition", "offset", "province_id", "price"))
+    return start_running(orders.groupBy("order_id").agg(first.alias("first")), run.checkpoint("firsts"), interval)
 
 
 def deduplicated_turnover(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Orders and turnover per province of a deduplicating run, each order id once."""
-    rows = run.table("firsts").all(spark, FIRST_SCHEMA)
-    first = rows.groupBy("order_id").agg(F.min("first").alias("first"))
+    first = run.totals(spark, "firsts", FIRST_STATE)
     return (first.groupBy(F.col("first.province_id").alias("province_id"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum("first.price").cast(TURNOVER_TYPE).alias("turnover")))

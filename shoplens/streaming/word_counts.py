@@ -1,39 +1,32 @@
 """Word counts over the text feeds as streams.
 
-* running counts (``start_running_word_count``): Spark's checkpointed state
-  keeps one total per word; each batch emits the changed totals (update mode,
-  so a large vocabulary is not rewritten every batch) and prints ten of them.
+* running counts (``start_running_word_count``): one total per word; each batch
+  prints ten of those it changed.
 * per-batch counts (``start_batch_word_count``) start from zero in each
-  5-second batch of ``received_at`` and keep no state.
-* per-day counts (``start_daily_word_count``) add each batch's partial counts
-  per arrival day; late lines go to their own day.
+  5-second batch of ``received_at``.
+* per-day counts (``start_daily_word_count``): late lines go to their own day.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shoplens.operators.words import drop_stop_words, stop_list, tokens
+from shoplens.functions.times import utc_date
+from shoplens.operators.words import drop_stop_words, stop_list, tokens, word_count
 from shoplens.sources.streams import message_values, read_socket, read_table_stream, read_topics
 from shoplens.sources.tables import read_table
 from shoplens.streaming.aggregates import running_count
-from shoplens.streaming.runner import StreamRun, await_all, start_foreach_batch
+from shoplens.streaming.runner import StreamRun, await_all, start_running
 
-COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
-                             T.StructField("count", T.LongType())])
-BATCH_SCHEMA = T.StructType([T.StructField("batch_start", T.TimestampType()),
-                             T.StructField("word", T.StringType()),
-                             T.StructField("count", T.LongType())])
-DAY_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
-                           T.StructField("word", T.StringType()),
-                           T.StructField("count", T.LongType())])
+COUNT_STATE = "word string, count bigint"
+BATCH_STATE = "batch_start timestamp, word string, count bigint"
+DAY_STATE = "day date, word string, count bigint"
 
 
-def utc_day(ts) -> F.Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+def _shown(rows: int):
+    """Print some of a batch's changed counts; None prints nothing."""
+    return (lambda batch, batch_id: batch.show(rows, truncate=False)) if rows else None
 
 
 def _without_stop_words(words: DataFrame, stop: DataFrame | None) -> DataFrame:
@@ -46,20 +39,12 @@ def start_running_word_count(lines: DataFrame, run: StreamRun, stop: DataFrame |
                              interval: str | None = "5 seconds", show: int = 10):
     """Running count per token over a stream of ``value`` lines; returns the query."""
     counts = running_count(_without_stop_words(tokens(lines), stop), "word")
-    changes = run.table("changes")
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        if show:
-            batch.show(show, truncate=False)
-        changes.write(batch, batch_id)
-
-    return start_foreach_batch(counts, emit, run.checkpoint("counts"), output_mode="update",
-                               interval=interval)
+    return start_running(counts, run.checkpoint("counts"), interval, publish=_shown(show))
 
 
 def current_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Current running totals of a run (newest total of each word)."""
-    return run.table("changes").latest_per_key(spark, COUNT_SCHEMA, ["word"])
+    """Current running totals of a run."""
+    return run.totals(spark, "counts", COUNT_STATE)
 
 
 def _channel_lines(spark: SparkSession, root: str, channel: str | None) -> DataFrame:
@@ -91,21 +76,13 @@ def running_word_count_filtered(spark: SparkSession, root: str, channel: str = "
 def start_batch_word_count(lines: DataFrame, run: StreamRun, interval: str | None = "5 seconds",
                            batch_length: str = "5 seconds", show: int = 10):
     """Counts per token and 5-second batch of ``received_at``, from zero each batch."""
-    table = run.table("batches")
+    words = tokens(lines, keep=[F.window("received_at", batch_length).start.alias("batch_start")])
+    return start_running(word_count(words, ["batch_start"]), run.checkpoint("batches"), interval, publish=_shown(show))
 
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        words = tokens(batch, keep=[F.window("received_at", batch_length).start.alias("batch_start")])
-        partial = words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
-        partial.persist()
-        try:
-            if show:
-                partial.show(show, truncate=False)
-            table.write(partial, batch_id)
-        finally:
-            partial.unpersist()
 
-    return start_foreach_batch(lines.select("received_at", "value"), count_batch,
-                               run.checkpoint("batches"), interval=interval, reused=False)
+def batch_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The counts of every batch of a run."""
+    return run.totals(spark, "batches", BATCH_STATE)
 
 
 def batch_word_count(spark: SparkSession, root: str, channel: str = "socket",
@@ -113,21 +90,14 @@ def batch_word_count(spark: SparkSession, root: str, channel: str = "socket",
     """Word counts per 5-second batch of the plain text feed."""
     run = run or StreamRun.fresh(spark, "batch_word_count")
     await_all([start_batch_word_count(_channel_lines(spark, root, channel), run, interval=None)])
-    return run.table("batches").summed(spark, BATCH_SCHEMA, ["batch_start", "word"], {"count": "bigint"})
+    return batch_counts(spark, run)
 
 
 def start_daily_word_count(lines: DataFrame, stop: DataFrame, run: StreamRun,
                            interval: str | None = "1 minute"):
     """Per arrival day (UTC), counts of tokens not in the stop list; returns the query."""
-    table = run.table("days")
-
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        words = tokens(batch, keep=[utc_day(F.col("received_at")).alias("day")])
-        kept = drop_stop_words(words, stop)
-        table.write(kept.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count")), batch_id)
-
-    return start_foreach_batch(lines.select("received_at", "value"), count_batch,
-                               run.checkpoint("days"), interval=interval, reused=False)
+    words = drop_stop_words(tokens(lines, keep=[utc_date(F.col("received_at")).alias("day")]), stop)
+    return start_running(word_count(words, ["day"]), run.checkpoint("days"), interval)
 
 
 def daily_word_count(spark: SparkSession, root: str, run: StreamRun | None = None) -> DataFrame:
@@ -135,15 +105,16 @@ def daily_word_count(spark: SparkSession, root: str, run: StreamRun | None = Non
     run = run or StreamRun.fresh(spark, "daily_word_count")
     stop = stop_list(read_table(spark, root, "stop_words"))
     await_all([start_daily_word_count(_channel_lines(spark, root, None), stop, run, interval=None)])
-    return run.table("days").summed(spark, DAY_SCHEMA, ["day", "word"], {"count": "bigint"})
+    return run.totals(spark, "days", DAY_STATE)
 
 
 def start_topic_word_count(spark: SparkSession, servers: str, topics: str | list[str], run: StreamRun,
                            starting_offsets: str = "latest", interval: str = "1 second",
-                           min_partitions: int | None = None):
+                           min_partitions: int | None = None,
+                           max_offsets_per_trigger: int | None = None):
     """Service: running counts over a Kafka text topic (newest offset first, 1 s batches)."""
-    lines = message_values(read_topics(spark, servers, topics, starting_offsets,
-                                       min_partitions=min_partitions))
+    lines = message_values(read_topics(spark, servers, topics, starting_offsets, max_offsets_per_trigger,
+                                       min_partitions))
     return start_running_word_count(lines, run, interval=interval)
 
 
@@ -155,3 +126,9 @@ def start_socket_word_count(spark: SparkSession, host: str, port: int, run: Stre
     the checkpointed state but lines sent while the job was down are lost.
     """
     return start_running_word_count(read_socket(spark, host, port), run, stop=stop, interval=interval)
+
+
+def start_socket_batch_word_count(spark: SparkSession, host: str, port: int, run: StreamRun,
+                                  interval: str = "5 seconds"):
+    """Service: counts from zero in each 5-second batch of a TCP text feed."""
+    return start_batch_word_count(read_socket(spark, host, port), run, interval=interval)

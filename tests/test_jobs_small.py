@@ -143,3 +143,24 @@ def test_running_sum_is_exact(spark):
     assert {r.k: r.total for r in running_sum(df, "k", "v").collect()} == \
         {1: decimal.Decimal("0.30"), 2: decimal.Decimal("1.25")}
     assert {r.k: r["count"] for r in running_count(df, "k").collect()} == {1: 3, 2: 1}
+
+
+def test_only_bad_ids_of_the_cohort_fail_its_counts(spark, cohort_tables):
+    actions, users = cohort_tables
+    expected = {tuple(r) for r in cohort_category_counts(actions, users, "2017-10-15", "2017-10-18", 20, 40).collect()}
+    outside = spark.createDataFrame([action("2017-10-16", 3, None, "7,x"), action("2017-10-16", 9, None, "9" * 30)], VISIT_ACTIONS)
+    more = actions.unionAll(outside)
+    assert {tuple(r) for r in cohort_category_counts(more, users, "2017-10-15", "2017-10-18", 20, 40).collect()} == expected
+    for bad in ("7,x", "9" * 30):
+        inside = actions.unionAll(spark.createDataFrame([action("2017-10-16", 1, None, bad)], VISIT_ACTIONS))
+        with pytest.raises(Exception, match="not an integer id|CAST_INVALID_INPUT"):
+            cohort_category_counts(inside, users, "2017-10-15", "2017-10-18", 20, 40).collect()
+
+
+def test_rows_that_cannot_be_typed_go_to_quarantine(spark):
+    from shoplens.plans.columns import clean_actions
+    rows = [action("2017-10-15", 1, 7, "1, 2,"), action("2017-10-15", 1, 7, "9" * 30), action("2017-10-15", 1, 7, "x")]
+    rows.append(("no date", *rows[0][1:]))
+    clean, bad = clean_actions(spark.createDataFrame(rows, VISIT_ACTIONS))
+    assert [r.order_category_ids for r in clean.collect()] == [[1, 2]]
+    assert sorted(map(str, bad.collect())) == sorted(map(str, spark.createDataFrame(rows[1:], VISIT_ACTIONS).collect()))

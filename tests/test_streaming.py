@@ -7,17 +7,17 @@ import datetime
 import decimal
 import functools
 import json
+import os
 from pyspark import cloudpickle
 
 from shoplens.sources.sinks import hash_sink
 from shoplens.sources.streams import read_files_stream
 from shoplens.sources.tables import ORDER_MESSAGES, TEXT_LINES, VISIT_ACTIONS
-from shoplens.streaming.category_counts import (COUNTS_SCHEMA, current_category_counts, start_category_counts,
+from shoplens.streaming.category_counts import (current_category_counts, start_category_counts,
                                                 start_cohort_category_counts)
 from shoplens.streaming.runner import StreamRun, await_all
-from shoplens.streaming.turnover import (HASH_NAME, SNAPSHOT_SCHEMA, quarantined, start_province_turnover,
-                                        turnover_reports)
-from shoplens.streaming.word_counts import (BATCH_SCHEMA, current_counts, start_batch_word_count,
+from shoplens.streaming.turnover import HASH_NAME, current_totals, quarantined, start_province_turnover
+from shoplens.streaming.word_counts import (batch_counts, current_counts, start_batch_word_count,
                                             start_running_word_count)
 from tests import fakes
 from tests.helpers import bag
@@ -43,7 +43,7 @@ def counts(df):
 
 def test_running_word_count_with_stop_list_resumes(spark, scratch):
     landing, run = f"{scratch}/in", StreamRun(f"{scratch}/run")
-    stop = spark.createDataFrame([(w,) for w in ". ? @ # $ ! , = * %".split()], "word string")
+    stop = spark.createDataFrame([(w,) for w in [".", "?", "@", "#", "$", "!", ",", "=", "*", "%"]], "word string")
 
     def consume():
         stream = read_files_stream(spark, landing, TEXT_LINES).select("value")
@@ -71,7 +71,7 @@ def test_batch_word_count_starts_from_zero_each_batch(spark, scratch):
     land(spark, landing, lines(2, ["b  c ?"]), TEXT_LINES)
     stream = read_files_stream(spark, landing, TEXT_LINES, max_files_per_trigger=1)
     await_all([start_batch_word_count(stream, run, interval=None, show=0)])
-    got = run.table("batches").summed(spark, BATCH_SCHEMA, ["batch_start", "word"], {"count": "bigint"})
+    got = batch_counts(spark, run)
     b1, b2 = (T0 + datetime.timedelta(seconds=10 * n) for n in (1, 2))
     expected = [(b1, "a", 3), (b1, "b", 1), (b1, "!", 1), (b1, "hi,", 1),
                 (b2, "b", 1), (b2, "", 1), (b2, "c", 1), (b2, "?", 1)]
@@ -97,13 +97,8 @@ def test_turnover_serves_hash_and_resumes_without_loss_or_double_count(spark, sc
     assert consume() == {"1": "201", "2": "199.5"}
     land(spark, landing, [order("a", 1, 100.5, 4), order("d", 3, 1234.5, 5)], ORDER_MESSAGES)
     assert consume() == {"1": "301.5", "2": "199.5", "3": "1,234.5"}
-    snapshot = run.table("snapshots").latest(spark, SNAPSHOT_SCHEMA)
-    totals = {r.province_id: r.turnover for r in snapshot.collect()}
+    totals = {r.province_id: r.turnover for r in current_totals(spark, run).collect()}
     assert totals == {1: decimal.Decimal("301.50"), 2: decimal.Decimal("199.50"), 3: decimal.Decimal("1234.50")}
-    reports = turnover_reports(spark, run)
-    assert reports.select("batch_id").distinct().count() == 2
-    assert [r.line for r in reports.where("batch_id = 1").orderBy("province_id").collect()] == \
-        ["1--->301.5", "2--->199.5", "3--->1,234.5"]
     assert [(r.offset, r.value) for r in quarantined(spark, run).collect()] == [(3, "ping")]
 
 
@@ -142,9 +137,7 @@ def test_streaming_cohort_counts_weight_duplicate_profiles(spark, scratch):
     mult = spark.createDataFrame([(1, 1), (5, 2)], "user_id long, profiles long")
     stream = read_files_stream(spark, landing, VISIT_ACTIONS, max_files_per_trigger=1)
     await_all([start_cohort_category_counts(stream, mult, run, interval=None)])
-    got = run.table("partials").summed(spark, COUNTS_SCHEMA, ["category_id"],
-                                       {"click_count": "bigint", "order_count": "bigint",
-                                        "pay_count": "bigint"})
+    got = current_category_counts(spark, run)
     assert bag(got.collect()) == bag([(7, 1, 0, 0), (6, 2, 0, 0), (9, 0, 2, 0), (0, 0, 0, 2)])
 
 
@@ -166,27 +159,20 @@ def test_deduplicated_turnover_counts_each_order_once_across_restarts(spark, scr
                          3: (1, decimal.Decimal("1.00"))}
 
 
-def test_compacted_changelog_and_partials_read_the_same(spark, scratch):
-    from pyspark.sql import types as T
-    from shoplens.streaming.runner import BatchTable
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    changes, partials = BatchTable(f"{scratch}/changes"), BatchTable(f"{scratch}/partials")
-    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1), ("b", 5)], [("a", 4)]]
-    for i, rows in enumerate(batches[:3]):
-        changes.write(spark.createDataFrame(rows, schema), i)
-        partials.write(spark.createDataFrame(rows, schema), i)
-    assert changes.compact(spark, schema, ["k"]) == 2
-    assert partials.compact(spark, schema, ["k"], {"n": "bigint"}) == 2
-    changes.write(spark.createDataFrame(batches[3], schema), 3)
-    partials.write(spark.createDataFrame(batches[3], schema), 3)
-    assert partials.compact(spark, schema, ["k"], {"n": "bigint"}) == 3
-    assert {tuple(r) for r in changes.latest_per_key(spark, schema, ["k"]).collect()} == \
-        {("a", 4), ("b", 5), ("c", 1)}
-    assert {tuple(r) for r in partials.summed(spark, schema, ["k"], {"n": "bigint"}).collect()} == \
-        {("a", 8), ("b", 7), ("c", 1)}
-
-
-def test_turnover_in_update_mode_keeps_a_changelog(spark, scratch):
+def test_more_batches_add_no_folders(spark, scratch):
+    landing, run = f"{scratch}/in", StreamRun(f"{scratch}/run")
+
+    def folders_after(batches):
+        for i in range(batches):
+            land(spark, landing, lines(i, ["a b"]), TEXT_LINES)
+        stream = read_files_stream(spark, landing, TEXT_LINES, max_files_per_trigger=1).select("value")
+        await_all([start_running_word_count(stream, run, interval=None, show=0)])
+        return sum(len(folders) for _, folders, _ in os.walk(run.root))
+    assert folders_after(2) == folders_after(8)
+    assert counts(current_counts(spark, run)) == {"a": 10, "b": 10}
+
+
+def test_turnover_in_update_mode_keeps_all_totals(spark, scratch):
     landing, run = f"{scratch}/in", StreamRun(f"{scratch}/run")
 
     def consume():
@@ -197,10 +183,7 @@ def test_turnover_in_update_mode_keeps_a_changelog(spark, scratch):
     consume()
     land(spark, landing, [order("b", 1, 100.5, 2)], ORDER_MESSAGES)
     consume()
-    snapshots = run.table("snapshots")
-    assert [r.province_id for r in snapshots.latest(spark, SNAPSHOT_SCHEMA).collect()] == [1]
-    current = snapshots.latest_per_key(spark, SNAPSHOT_SCHEMA, ["province_id"])
-    assert {r.province_id: r.value for r in current.collect()} == {1: "201", 2: "199.5"}
+    assert {r.province_id: float(r.turnover) for r in current_totals(spark, run).collect()} == {1: 201.0, 2: 199.5}
 
 
 def test_console_sink_runs_a_running_count(spark, scratch):
@@ -215,10 +198,8 @@ def test_console_sink_runs_a_running_count(spark, scratch):
     assert query.lastProgress["numInputRows"] == 1
 
 
-def test_tables_of_a_stream_without_input_read_empty(spark, scratch):
-    from shoplens.streaming.runner import BatchTable
-    empty = BatchTable(f"{scratch}/never_written")
-    assert empty.latest(spark, SNAPSHOT_SCHEMA).count() == 0
-    assert empty.batch_ids(spark, SNAPSHOT_SCHEMA) == []
-    assert empty.compact(spark, SNAPSHOT_SCHEMA, ["province_id"]) == -1
-    assert empty.latest_per_key(spark, SNAPSHOT_SCHEMA, ["province_id"]).count() == 0
+def test_a_stream_without_input_has_no_totals(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    run = StreamRun(f"{scratch}/run")
+    await_all(start_province_turnover(read_files_stream(spark, f"{scratch}/in", ORDER_MESSAGES), run, interval=None))
+    assert current_totals(spark, run).collect() == [] and current_totals(spark, run).columns == ["province_id", "turnover"]
