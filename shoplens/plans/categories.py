@@ -58,13 +58,13 @@ def ranked_categories(spark: SparkSession, root: str, **params) -> DataFrame:
     return rank_all(category_metrics(spark, root, **params), "category_id")
 
 
-def top_categories(spark: SparkSession, root: str, start: str = COHORT_START,
+def top_categories(spark: SparkSession, root: str | None, start: str = COHORT_START,
                    end: str = COHORT_END, min_age: int = MIN_AGE, max_age: int = MAX_AGE,
                    k: int = 10, preview_rows: int = 10) -> DataFrame:
     """The ``k`` leading categories of the cohort.
 
     Both tables are read from the session catalog by name with named columns
-    (they are registered as views over ``root`` first). ``preview_rows`` of
+    (they are registered as views over ``root`` first, if one is given). ``preview_rows`` of
     the kept action rows are printed as a check of the join (0 skips it).
     They come from the whole date range: as many active users of the cohort
     are found first, and then their rows are read with a pushed filter, so the
@@ -175,9 +175,9 @@ def write_cohort_actions(spark: SparkSession, root: str, output: str | None = No
     return spark.read.parquet(output)
 
 
-def table_preview(spark: SparkSession, root: str, table: str = "visit_actions",
+def table_preview(spark: SparkSession, root: str | None, table: str = "visit_actions",
                   n: int = 20, show: bool = True) -> DataFrame:
-    """Up to ``n`` rows of a catalog table (registered over ``root``), printed when ``show``.
+    """Up to ``n`` rows of a catalog table (registered over ``root``, if given), printed when ``show``.
 
     A connectivity and content check: which rows come back is left to Spark
     (the first splits it reads), so nothing beyond ``n`` rows is scanned.

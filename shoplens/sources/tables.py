@@ -114,9 +114,12 @@ def read_table(spark: SparkSession, root: str, name: str, spread_rows: bool = Fa
     return spread(df) if spread_rows else df
 
 
-def register_tables(spark: SparkSession, root: str, names: list[str]) -> None:
-    """Expose the tables under ``root`` in the session catalog as temporary views."""
-    for name in names:
+def register_tables(spark: SparkSession, root: str | None, names: list[str]) -> None:
+    """Expose the tables under ``root`` in the session catalog as temporary views.
+
+    Without a ``root`` the catalog's own tables of these names are used as they are.
+    """
+    for name in names if root else []:
         read_table(spark, root, name).createOrReplaceTempView(name)
 
 

@@ -69,3 +69,33 @@ def test_command_line_lists_and_runs_jobs(spark, capsys, tmp_path):
     out = str(tmp_path / "out")
     assert main(["run", "top_provinces_by_turnover", data_dir("odd"), "--param", "k=3", "--output", out]) == 0
     assert spark.read.parquet(out).count() == 3
+
+
+def test_command_line_starts_each_service(spark, monkeypatch, tmp_path):
+    import shoplens.__main__ as command
+    started = []
+    for module, name in ((command.turnover, "start_turnover_service"), (command.word_counts, "start_topic_word_count"),
+                         (command.word_counts, "start_socket_word_count"),
+                         (command.word_counts, "start_socket_batch_word_count")):
+        monkeypatch.setattr(module, name, lambda *args, _name=name, **options: started.append((_name, args[1:], options)))
+    monkeypatch.setattr(command, "build_session", lambda master: type("Session", (), {
+        "streams": type("Streams", (), {"awaitAnyTermination": staticmethod(lambda: None)})})())
+    folder = str(tmp_path)
+    command.main(["serve", "turnover", "broker:9092", folder, "--most-offsets", "500"])
+    command.main(["serve", "topic-words", "broker:9092", folder, "--topic", "news"])
+    command.main(["serve", "words", "feed:7777", folder])
+    command.main(["serve", "batch-words", "feed:7777", folder])
+    assert [name for name, _, _ in started] == ["start_turnover_service", "start_topic_word_count", "start_socket_word_count",
+                                                "start_socket_batch_word_count"]
+    assert started[0][1][0] == "broker:9092" and started[0][2]["max_offsets_per_trigger"] == 500
+    assert started[1][1][1] == "news" and started[2][1][:2] == ("feed", 7777)
+    assert all(folder in [getattr(x, "root", None) for x in args] for _, args, _ in started)
+
+
+def test_jobs_read_tables_of_the_catalog(spark):
+    from shoplens.plans.categories import table_preview
+    spark.range(3).createOrReplaceTempView("own_table")
+    try:
+        assert table_preview(spark, None, "own_table", show=False).count() == 3
+    finally:
+        spark.catalog.dropTempView("own_table")
