@@ -22,7 +22,7 @@ from shoplens.llm.landing import landed
 from shoplens.operators.skew import splittable
 
 CROWD = 64  # lines that are compared in pairs; more are divided first
-COPIES = 32  # that dividing may make of a line, by sharing segments with many in ever other orders
+COPIES = 4  # that dividing may make of a line, by sharing segments with many in ever other orders
 # In scripts that put no blanks between words each character counts as one.
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF]"
 WORD_EDITS = {12: 1, 48: 2, 192: 3}  # from so many words on, so many may differ
