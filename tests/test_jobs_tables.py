@@ -6,6 +6,7 @@ from __future__ import annotations
 import collections
 import decimal
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,7 +170,8 @@ def test_stream_results_do_not_depend_on_batching(spark, tmp_path):
                               interval=None),
         start_running_word_count(read_files_stream(spark, str(tmp_path / "lines"), TEXT_LINES, 1)
                                  .select("value"), run_w, interval=None, show=0)])
-    assert len(run_a.table("changes").batch_ids(spark, VISIT_ACTIONS)) == 5
+    commits = os.listdir(os.path.join(run_a.checkpoint("counts"), "commits"))
+    assert len([name for name in commits if name.isdigit()]) == 5
     batch_counts = count_events(action_events(actions, []), [], id_name="category_id")
     assert bag(current_category_counts(spark, run_a).collect()) == bag(batch_counts.collect())
     assert bag(current_counts(spark, run_w).collect()) == bag(word_count(tokens(lines)).collect())
