@@ -21,38 +21,46 @@ from shoplens.llm.components import component_roots
 from shoplens.llm.landing import landed
 from shoplens.operators.skew import splittable
 
-CROWD = 64  # lines that are compared in pairs; more are divided first
+PIECES = 8  # of a text that are looked for in another before the two are compared
+HALVINGS = 3  # of two texts, at most, before their edit distance is taken
+CROWD = 1024  # lines that are compared in pairs; more are divided first
 COPIES = 4  # that dividing may make of a line, by sharing segments with many in ever other orders
 # In scripts that put no blanks between words each character counts as one.
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF]"
 WORD_EDITS = {12: 1, 48: 2, 192: 3}  # from so many words on, so many may differ
 
 
-def _places(edits: int) -> Column:
+def _places(edits: int, words: bool = False) -> Column:
     """Which segments to look for: each of a text's own, and where those of shorter texts may stand."""
-    found = [(edits + 1, less, part, shift) for less in range(edits + 1) for part in range(edits + 1)
+    found = [(words, edits + 1, less, part, shift) for less in range(edits + 1) for part in range(edits + 1)
              for shift in range(max(-part, less - (edits - part)), min(part, less + (edits - part)) + 1)]
-    return F.array(*(F.struct(*(F.lit(x).alias(name) for name, x in zip(("parts", "less", "part", "shift"), place))) for place in found))
+    return F.array(*(F.struct(*(F.lit(x).alias(name) for name, x in zip(("by_word", "parts", "less", "part", "shift"), place))) for place in found))
 
 
-def _segments(rows: DataFrame, text: str, places: Column, words: bool = False) -> DataFrame:
-    """A row for each place, with the key under which a text, or array of words, meets others there.
+def _segments(rows: DataFrame, text: str, places: Column, words: str | None = None) -> DataFrame:
+    """A row for each place, with the key under which a text, or its array ``words``, meets others there.
 
     ``start`` and ``chars`` tell where the segment stands. Columns of ``rows``
     besides ``text`` stay; ``group`` sets apart texts that must not meet.
     """
-    size, cut = (F.size(text), F.slice) if words else (F.length(text), F.substring)
-    shorter = size - F.col("less")
+    def either(of_text: Column, of_words) -> Column:
+        return F.when(F.col("by_word"), of_words()).otherwise(of_text) if words else of_text
+    shorter = F.col("size") - F.col("less")
     begin, end = (F.floor(shorter * (F.col("part") + x) / F.col("parts")).cast("int") for x in (0, 1))
-    placed = (rows.select("*", F.inline(places))
+    placed = (rows.select("*", F.inline(places)).withColumn("size", either(F.length(text), lambda: F.size(words)))
               .select("*", shorter.alias("shorter"), (begin + F.col("shift")).alias("start"), (end - begin).alias("chars")))
-    piece = cut(F.col(text), F.col("start") + 1, F.col("chars"))
-    return placed.where("chars > 0").withColumn("key", F.xxhash64("group", "shorter", "part", piece)).drop(
-        "parts", "less", "part", "shift", "shorter", "group")
+    at = F.col("start") + 1, F.col("chars")
+    key = either(F.xxhash64("group", "shorter", "part", F.substring(F.col(text), *at)),
+                 lambda: F.xxhash64("group", "shorter", "part", F.slice(words, *at)))
+    return placed.where("chars > 0").withColumn("key", key).drop(
+        "by_word", "parts", "less", "part", "shift", "size", "shorter", "group")
 
 
 def _words(text: str) -> Column:
-    return F.when(F.col(text).rlike(UNSPACED), F.split(text, rf"\s+|(?<={UNSPACED})")).otherwise(F.split(text, r"\s+"))
+    # Most lines have single blanks only; cutting at those is several times faster than by a pattern.
+    odd = reduce(lambda x, y: x | y, (F.contains(F.col(text), F.lit(blank)) for blank in ("  ", "\t", "\r", "\f", "\x0B")))
+    return (F.when((F.octet_length(text) > F.length(text)) & F.col(text).rlike(UNSPACED), F.split(text, rf"\s+|(?<={UNSPACED})"))
+            .when(odd, F.split(text, r"\s+")).otherwise(F.split(text, " ")))
 
 
 def _word_bands() -> list[tuple[int, Column]]:
@@ -77,8 +85,32 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.length(F.trim("text")) > 0).withColumn("line_hash", F.xxhash64("text")))
 
 
-def _near(a: str, b: str, edits: int) -> Column:
-    return F.levenshtein(a, b, edits) >= 0
+def _possible(a: str, b: str, edits: int) -> Column:
+    """False if more pieces of one text are missing in the other than ``edits`` edits can break."""
+    width = F.ceil(F.length(a) / PIECES).cast("int")
+    missing = ((~F.contains(F.col(b), F.substring(a, width * i + 1, width))).cast("int") for i in range(PIECES))
+    return reduce(lambda x, y: x + y, missing) <= edits
+
+
+def _within(rows: DataFrame, a: str, b: str, edits: int) -> DataFrame:
+    """``rows`` with a column ``near``: whether the texts ``a`` and ``b`` are within ``edits`` edits.
+
+    The edit distance takes time in the square of the length, so halves that
+    both texts begin or end with are left out first. Don't filter by ``near``
+    directly: the filter would repeat all steps many times.
+    """
+    rows = rows.withColumn("left", F.when(_possible(a, b, edits), F.col(a))).withColumn("right", F.col(b))
+    for _ in range(HALVINGS):
+        first, second = F.substring("left", F.lit(1), F.col("half")), F.substring("left", F.col("half") + 1, F.length("left"))
+        rest = F.length("left") - F.col("half")
+        rows = (rows.withColumn("half", F.floor(F.length("left") / 2).cast("int"))
+                .withColumn("same", F.when(F.startswith("right", first), 1).when(F.endswith("right", second), 2).otherwise(0))
+                .withColumns({
+                    "left": F.when(F.col("same") == 1, second).when(F.col("same") == 2, first).otherwise(F.col("left")),
+                    "right": F.when(F.col("same") == 1, F.substring("right", F.col("half") + 1, F.length("right")))
+                    .when(F.col("same") == 2, F.substring("right", F.lit(1), F.length("right") - rest)).otherwise(F.col("right"))}))
+    return (rows.withColumn("near", F.coalesce(F.levenshtein("left", "right", edits) >= 0, F.lit(False)))
+            .drop("left", "right", "half", "same"))
 
 
 def _pairs(rows: DataFrame, edits: int) -> DataFrame:
@@ -94,18 +126,19 @@ def _pairs(rows: DataFrame, edits: int) -> DataFrame:
     dealt = sides.repartition(tasks, "key", "low", "high")
     a, b = dealt.alias("a"), dealt.alias("b")
     same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("key", "low", "high")]
-    return (a.join(b, same[0] & same[1] & same[2] & (F.col("a.line_hash") > F.col("b.line_hash")) & ~(F.col("a.near") & F.col("b.near"))
-                   & ((F.col("a.low") == F.col("a.high")) | (F.col("a.block") != F.col("b.block"))))
-            .where(_near("a.text", "b.text", edits))
-            .select(F.col("a.line_hash").alias("node"), F.col("b.line_hash").alias("root")))
+    met = (a.join(b, same[0] & same[1] & same[2] & (F.col("a.line_hash") > F.col("b.line_hash")) & ~(F.col("a.near") & F.col("b.near"))
+                  & ((F.col("a.low") == F.col("a.high")) | (F.col("a.block") != F.col("b.block"))))
+           .select(F.col("a.line_hash").alias("node"), F.col("b.line_hash").alias("root"), F.col("a.text").alias("text"),
+                   F.col("b.text").alias("other")))
+    likely = _within(met.where(_possible("text", "other", edits)), "text", "other", edits)
+    return likely.groupBy("node", "root").agg(F.bool_or("near").alias("near")).where("near").select("node", "root")
 
 
 def _compared_with_one(rows: DataFrame, edits: int) -> DataFrame:
     """``rows`` of keys that several texts have, with ``lead`` (one of the key's), ``near`` it or not, and n."""
     leads = (rows.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("line_hash", "text")).alias("one")).where("n > 1")
              .select("key", "n", F.col("one.line_hash").alias("lead"), F.col("one.text").alias("lead_text")))
-    return (rows.join(splittable(leads, "key"), "key")
-            .withColumn("near", _near("text", "lead_text", edits)).drop("lead_text"))
+    return _within(rows.join(splittable(leads, "key"), "key"), "text", "lead_text", edits).drop("lead_text")
 
 
 def _links(texts: DataFrame, edits: int) -> DataFrame:
@@ -124,7 +157,7 @@ def _links(texts: DataFrame, edits: int) -> DataFrame:
         left = landed(_compared_with_one(keyed.join(mixed, "key"), edits), "mixed-segments")
         level += 1
         few = F.lit(True) if (edits + 1) ** level >= COPIES else F.col("n") <= CROWD
-        found.append(landed(_pairs(left.where(few), edits).distinct(), "line-pairs"))
+        found.append(landed(_pairs(left.where(few), edits), "line-pairs"))
         rest = F.concat(F.expr("substring(rest, 1, start)"), F.expr("substring(rest, start + chars + 1)"))
         crowded = left.where(~few).select("key", "line_hash", "text", rest.alias("rest"))
         if crowded.isEmpty():
@@ -147,11 +180,10 @@ def line_classes(docs: DataFrame, edits: int = 1, min_chars: int = 20) -> DataFr
     """
     lines = _lines(docs)
     known = landed(lines.select("doc_id", "text_hash", "line", "line_hash"), "lines")
-    long = lines.where(F.length("text") >= min_chars).select("line_hash", "text", F.lit(0).alias("group"))
-    by_words = F.concat(*(F.when(band, _places(n)).otherwise(F.slice(_places(n), 1, 0)) for n, band in _word_bands()))
-    keyed = landed(_segments(long, "text", _places(edits)).select("line_hash", "key").unionAll(
-        _segments(long.select("line_hash", "group", _words("text").alias("words")), "words", by_words, words=True)
-        .select("line_hash", "key")), "line-keys")
+    long = lines.where(F.length("text") >= min_chars).select("line_hash", "text", _words("text").alias("words"), F.lit(0).alias("group"))
+    places = F.concat(_places(edits), *(F.when(band, _places(n, words=True)).otherwise(F.slice(_places(n), 1, 0))
+                                        for n, band in _word_bands()))
+    keyed = landed(_segments(long, "text", places, "words").select("line_hash", "key"), "line-keys")
     shared = keyed.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("key")
     shared = landed(shared, "shared-keys")  # its size is then known: if few are shared, the others are not shuffled again
     meeting = landed(keyed.join(shared, "key").select("line_hash").distinct(), "meeting-lines")
