@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from pyspark.storagelevel import StorageLevel
 
 STARTS = 6
 MOST_STARTS = 40
+TASK_POINTS = 1_000_000
 
 
 def clustered(rows: DataFrame, columns: list[str], k: int, seed: int = 1) -> DataFrame:
@@ -19,14 +22,20 @@ def clustered(rows: DataFrame, columns: list[str], k: int, seed: int = 1) -> Dat
     runs over these points until its centres rest, from several starts, and the
     start with the least squared distance wins. A start only counts if each
     cluster has a point (as many as there are points, if fewer than ``k``).
+
+    Each task reports to the driver in every round of k-means, so the points
+    are first packed into one task per ``TASK_POINTS``.
     """
     assemble = VectorAssembler(inputCols=columns, outputCol="_point")
-    points = assemble.transform(rows.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("_weight")))
-    points = points.select("_point", "_weight").persist(StorageLevel.MEMORY_AND_DISK)
+    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("_weight")).persist(StorageLevel.MEMORY_AND_DISK)
+    points = None
     try:
-        wanted = min(k, points.count())
+        number = counted.count()
+        wanted = min(k, number)
         if wanted < 2:
             return rows.withColumn("cluster", F.lit(0))
+        packed = counted.repartition(ceil(number / TASK_POINTS))
+        points = assemble.transform(packed).select("_point", "_weight").persist(StorageLevel.MEMORY_AND_DISK)
         best = None
         for start in range(MOST_STARTS):
             # Random points as first centres are all different; the other way picks them far apart.
@@ -42,4 +51,6 @@ def clustered(rows: DataFrame, columns: list[str], k: int, seed: int = 1) -> Dat
             raise RuntimeError(f"no start of k-means filled {wanted} clusters")
         return best[1].transform(assemble.transform(rows)).drop("_point")
     finally:
-        points.unpersist()
+        counted.unpersist()
+        if points is not None:
+            points.unpersist()

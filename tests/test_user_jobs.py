@@ -133,6 +133,17 @@ def test_few_points_fill_as_many_clusters_as_they_can(spark, different, clusters
     assert len({(r.x, r.cluster) for r in found}) == different
 
 
+def test_few_points_are_one_task_in_each_round_of_clustering(spark):
+    context = spark.sparkContext
+    context.setJobGroup("few-points", "clustering")
+    clustered(spark.range(2000).selectExpr("double(id % 97) AS x", "double(id % 31) AS y"), ["x", "y"], 5)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("few-points") for s in tracker.getJobInfo(job).stageIds]
+    rounds = [s.numTasks for s in stages if s and "KMeans" in s.name]
+    assert len(rounds) > 10 and set(rounds) == {1}
+
+
 def test_likely_buyers_rank_as_well_as_sessions_do(spark):
     root = data_dir("sf0.1")
     chance = {r.user_id: r.chance for r in users.likely_buyers(spark, root).collect()}
