@@ -21,7 +21,7 @@ from shoplens.llm.mixing import mixed_documents, placed, taken
 from shoplens.llm.multi_index import nearest
 from shoplens.llm.ngram_join import ngram_classes, one_of_each
 from shoplens.llm.packing import pack, token_pieces
-from shoplens.llm.quality import quality_scores
+from shoplens.llm.quality import QualityModel, quality_scores
 from shoplens.llm.repeated_text import remove_repeats
 from shoplens.llm.suffix_sort import suffix_array
 from shoplens.llm.toxicity import toxicity_scores
@@ -253,6 +253,15 @@ def test_models_on_documents_they_did_not_learn_from(spark, score, column, limit
     assert ((test["score"] >= limit) == (test[column] == 1)).mean() > 0.97
 
 
+def test_quality_is_learnt_in_a_task(spark, monkeypatch):
+    def fit(*sample):
+        raise AssertionError("fitted in the calling process")
+    monkeypatch.setattr(QualityModel, "fit", fit)
+    docs = spark.createDataFrame([(i, "some plain words here" if i % 2 else "!! 77 @@ ## 1234") for i in range(40)], "doc_id long, text string")
+    found = quality_scores(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")).collect()
+    assert len(found) == 40 and all((r.score > 0.5) == bool(r.doc_id % 2) for r in found)
+
+
 @pytest.mark.parametrize("score, without", [(quality_scores, 0.5), (toxicity_scores, 0.0)])
 def test_scores_without_labels_or_documents(spark, docs, score, without):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
