@@ -189,6 +189,24 @@ def test_long_lines_may_differ_in_words(spark):
     assert firsts == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8, 9: 9, 10: 9, 11: 11, 12: 12}
 
 
+def test_few_keys_find_lines_that_differ_in_a_blank(spark, monkeypatch):
+    sizes = {}
+
+    def counted(df, purpose, land=line_dedup.landed):
+        found = land(df, purpose)
+        sizes.setdefault(purpose, found.count())
+        return found
+    monkeypatch.setattr(line_dedup, "landed", counted)
+    lines = []
+    for size in range(12, 47):
+        words = [f"word{size}x{i}" for i in range(size)]
+        at = size * 7 % (size - 1) + 1
+        lines += [" ".join(words), " ".join(words[:at]) + " ".join(words[at:])]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id: r.first_doc_id for r in line_classes(docs).collect()} == {i: i - i % 2 for i in range(len(lines))}
+    assert sizes["line-keys"] <= 3 * len(lines)
+
+
 def test_many_lines_that_share_a_half_are_divided_again(spark):
     numbered = [f"All of these lines begin alike and end in {i:04d}" for i in range(0, 3000, 20)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*numbered, numbered[7][:-1] + "5"])], "doc_id long, text string")
